@@ -28,16 +28,15 @@ def _col(c: Column | str) -> Column:
 def parse_utc(text: Column | str) -> Column:
     """Parse ISO-8601 text to an instant; anything else, or an impossible date, is null.
 
-    The text is rewritten to ``yyyy-MM-dd HH:mm:ss`` plus an explicit offset
-    (``Z`` when none is given) and parsed with a pattern that carries the
-    offset, so the result is the same in every session time zone.
+    Text matching the pattern is rewritten to ``yyyy-MM-ddTHH:mm:ss`` plus an
+    explicit zone (``Z`` when none is given) and cast to a timestamp, which
+    rejects impossible dates and times; with the zone written out, the session
+    time zone plays no part.
     """
     s = _col(text)
     suffix = F.coalesce(F.nullif(F.substring(s, 20, 6), F.lit("")), F.lit("Z"))
-    canonical = F.concat(F.substring(s, 1, 10), F.lit(" "), F.substring(s, 12, 8), suffix)
-    return F.when(
-        s.rlike(ISO_INSTANT), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
-    )
+    canonical = F.concat(F.substring(s, 1, 10), F.lit("T"), F.substring(s, 12, 8), suffix)
+    return F.when(s.rlike(ISO_INSTANT), canonical.try_cast("timestamp"))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:
@@ -45,15 +44,24 @@ def utc_wall_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
 
 
+def _zone_shifted_micros(instant: Column | str, zone: str) -> Column:
+    """Epoch microseconds of the zone's wall clock read as if it were UTC.
+
+    ``from_utc_timestamp`` stores exactly this value, whatever the session
+    zone; only its display depends on the session, and it is never displayed.
+    """
+    return F.unix_micros(F.from_utc_timestamp(_col(instant), zone))
+
+
 def local_wall_clock(instant: Column | str, zone: str = EASTERN) -> Column:
     """Wall clock in ``zone`` at an instant, as ``TIMESTAMP_NTZ``, daylight saving included."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(instant))
+    return F.timestamp_add("MICROSECOND", _zone_shifted_micros(instant, zone), _epoch_ntz())
 
 
 def offset_minutes(instant: Column | str, zone: str = EASTERN) -> Column:
     """Local minus UTC in minutes at the instant (-300 or -240 for US Eastern)."""
-    diff = local_wall_clock(instant, zone) - utc_wall_clock(instant)
-    return diff.cast("interval minute").cast("int")
+    diff = _zone_shifted_micros(instant, zone) - F.unix_micros(_col(instant))
+    return (diff / F.lit(60_000_000)).cast("int")
 
 
 def format_offset(minutes: Column) -> Column:

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from starmend.functions.measures import is_call, ratio
 from starmend.functions.times import minutes_between, month_of_label
-from starmend.operators.reporting import center_names
-from starmend.operators.sizing import broadcast_if_small
+from starmend.operators.reporting import center_names, join_contact_center
 
 
 def interactions_by_center(report: DataFrame) -> DataFrame:
@@ -171,7 +170,9 @@ def agent_work_time(fact: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
-def call_duration_quantiles(fact: DataFrame, centers: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def call_duration_quantiles(
+    fact: DataFrame, centers: DataFrame, accuracy: int = 10_000, centers_size: int | None = None
+) -> DataFrame:
     """Approximate p50, p90 and p99 of phone call minutes per center name.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the work is
@@ -180,8 +181,8 @@ def call_duration_quantiles(fact: DataFrame, centers: DataFrame, accuracy: int =
     most ``1 / accuracy`` of the group size.
     """
     calls = _phone(fact).where(F.col("call_duration_minutes").isNotNull())
-    named = calls.select("contact_center_id", "call_duration_minutes").join(
-        center_names(centers), "contact_center_id", "left"
+    named = join_contact_center(
+        calls.select("contact_center_id", "call_duration_minutes"), centers, centers_size
     ).where(F.col("contact_center_name").isNotNull())
     q = F.percentile_approx("call_duration_minutes", [0.5, 0.9, 0.99], accuracy)
     agg = named.groupBy("contact_center_name").agg(
@@ -234,7 +235,7 @@ def agent_center_mismatch(final_fact: DataFrame, agents: DataFrame) -> DataFrame
         .withColumn("_home", F.lit(True))
     )
     matched = per_pair.join(
-        broadcast_if_small(homes),
+        homes,
         (per_pair["agent_id"] == F.col("_a")) & (per_pair["contact_center_id"] == F.col("_c")),
         "left",
     )

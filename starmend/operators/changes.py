@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,7 @@ from starmend.functions.actions import (
 from starmend.functions.times import parse_utc
 from starmend.operators.sizing import ROW_OVERHEAD, broadcast_if_bounded
 from starmend.schema import ACTION, SOURCE_FILE, StarSchemaError, TableSpec, require_columns
+from starmend.sources.locations import shared_root
 
 UNKNOWN = "Unknown"
 _ORDER = "_replay_order"
@@ -90,18 +91,12 @@ class ChangeSummary:
             )
 
 
-def summarize_changes(changes: DataFrame, spec: TableSpec) -> ChangeSummary:
-    """Rows per (file, normalised action), the invalid actions, and the longest key.
-
-    One aggregate job with a bounded result: valid rows collapse to at most three
-    groups per file; if invalid spellings are many, any sample of them still
-    shows the log is invalid.
-    """
+def _summary_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
     require_columns(changes, spec.changes_name, [ACTION, spec.key])
     norm = normalize_action(F.col(ACTION))
     valid = is_valid_action(norm)
     src = F.col(SOURCE_FILE) if SOURCE_FILE in changes.columns else F.lit(None).cast("string")
-    grouped = (
+    return (
         changes.select(
             src.alias("src"),
             F.when(valid, norm).alias("action"),
@@ -111,20 +106,42 @@ def summarize_changes(changes: DataFrame, spec: TableSpec) -> ChangeSummary:
         )
         .groupBy("src", "action", "raw", "bad")
         .agg(F.count(F.lit(1)).alias("n"), F.max("key_bytes").alias("key_bytes"))
-        .limit(_SUMMARY_GROUPS)
-        .collect()
+        .withColumn("log", F.lit(spec.changes_name))
     )
-    out = ChangeSummary(table=spec.changes_name)
-    for r in grouped:
+
+
+def summarize_many(logs: dict[str, tuple[DataFrame, TableSpec]]) -> dict[str, ChangeSummary]:
+    """:func:`summarize_changes` for several change logs in one aggregate job.
+
+    The result is bounded: valid rows collapse to at most three groups per
+    file; if invalid spellings are many, any sample of them still shows the
+    log is invalid.
+    """
+    if not logs:
+        return {}
+    parts = [_summary_rows(df, spec) for df, spec in logs.values()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    out = {name: ChangeSummary(table=spec.changes_name) for name, (_, spec) in logs.items()}
+    by_log = {spec.changes_name: out[name] for name, (_, spec) in logs.items()}
+    for r in union.limit(_SUMMARY_GROUPS).collect():
+        s = by_log[r["log"]]
         if r["bad"]:
-            out.invalid.append((r["src"], r["raw"], int(r["n"])))
+            s.invalid.append((r["src"], r["raw"], int(r["n"])))
         else:
-            out.rows_by_file_action[(r["src"], r["action"])] = int(r["n"])
-            out.max_key_bytes = max(out.max_key_bytes, int(r["key_bytes"] or 0))
-    out.invalid.sort(key=lambda t: (str(t[0]), str(t[1])))
+            s.rows_by_file_action[(r["src"], r["action"])] = int(r["n"])
+            s.max_key_bytes = max(s.max_key_bytes, int(r["key_bytes"] or 0))
+    for s in out.values():
+        s.invalid.sort(key=lambda t: (str(t[0]), str(t[1])))
     return out
 
 
+def summarize_changes(changes: DataFrame, spec: TableSpec) -> ChangeSummary:
+    """Rows per (file, normalised action), the invalid actions, and the longest key."""
+    return summarize_many({spec.name: (changes, spec)})[spec.name]
+
+
 def normalized(changes: DataFrame) -> DataFrame:
     """The change rows with ``action`` lower-cased and stripped of outer white space."""
     return changes.withColumn(ACTION, normalize_action(F.col(ACTION)))
@@ -218,15 +235,20 @@ def replay(
         ch = normalized(changes)
         if SOURCE_FILE not in ch.columns:
             ch = ch.withColumn(SOURCE_FILE, F.lit(""))
-        ch = ch.withColumn(_ORDER, F.struct(F.col(SOURCE_FILE), action_priority(F.col(ACTION))))
+        ch = ch.withColumn(_ORDER, replay_order(summary.files))
         winners = ch.groupBy(F.col(key).alias(_WKEY)).agg(F.max(_ORDER).alias(_WIN))
+        # Both joins below read the winners: materialize them once in the shared
+        # checkpoint folder, which also cuts the lineage back to the change log.
+        shared_root(winners.sparkSession)
+        winners = winners.checkpoint(eager=True)
         # At most one winner per change row: bound its size by the row count.
-        bound = summary.rows * (summary.max_key_bytes + ROW_OVERHEAD + 64)
+        bound = summary.rows * (summary.max_key_bytes + ROW_OVERHEAD + 16)
         winners = broadcast_if_bounded(winners, bound)
-        survivors = snapshot.join(winners.select(_WKEY), _null_safe(snapshot, key, _WKEY), "left_anti")
+        # Both joins use the same key-only relation, so a broadcast is built once.
+        survivors = snapshot.join(winners, _null_safe(snapshot, key, _WKEY), "left_anti")
         kept = (
-            ch.join(winners, _null_safe(ch, key, _WKEY) & (F.col(_ORDER) == F.col(_WIN)), "inner")
-            .where(F.col(ACTION) != DELETE)
+            ch.join(winners, _null_safe(ch, key, _WKEY), "inner")
+            .where((F.col(_ORDER) == F.col(_WIN)) & (F.col(ACTION) != DELETE))
         )
         types = {f.name: f.dataType for f in ch.schema.fields}
         types.update({f.name: f.dataType for f in snapshot.schema.fields})
@@ -243,6 +265,20 @@ def replay(
     return fill_unknown(out, spec) if do_fill else out
 
 
+def replay_order(files: list[str]) -> Column:
+    """Integer that orders change rows for the replay: file position, then action priority.
+
+    The file list is the sorted set of change files (metadata, one entry per
+    file), so the order is a plain ``int`` and the winner per key is a hash
+    aggregation rather than a sort of structs.
+    """
+    position = F.element_at(
+        F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))]),
+        F.col(SOURCE_FILE),
+    ) if files else F.lit(None).cast("int")
+    return F.coalesce(position, F.lit(-1)) * 4 + action_priority(F.col(ACTION))
+
+
 def parse_time_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Time text of the spec's time columns as instants; unreadable text becomes null."""
     return df.select(

@@ -14,16 +14,20 @@ from starmend.operators.changes import UNKNOWN
 from starmend.operators.sizing import broadcast_if_small
 
 
-def dimension_keys(dim: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null keys of a dimension, size-checked for broadcasting."""
+def dimension_keys(dim: DataFrame, key: str, size: int | None = None) -> DataFrame:
+    """Distinct non-null keys of a dimension, size-checked for broadcasting.
+
+    ``size`` bounds the dimension's size (its keys are smaller still); without
+    it the keys are measured.
+    """
     keys = dim.select(F.col(key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    return broadcast_if_small(keys)
+    return broadcast_if_small(keys, size=size)
 
 
-def repair_foreign_keys(fact: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def repair_foreign_keys(fact: DataFrame, references: list[tuple]) -> DataFrame:
     """Set each foreign key to ``Unknown`` where it equals no key of its dimension.
 
-    ``references`` lists ``(fact_column, dimension, dimension_key)``. Matching is
+    ``references`` lists ``(fact_column, dimension, dimension_key[, size])``. Matching is
     exact text equality; a null reference becomes ``Unknown``. Each dimension's
     distinct keys are joined once (a broadcast join when their measured size
     allows, otherwise a shuffle join that adaptive execution can split on a hot
@@ -31,8 +35,10 @@ def repair_foreign_keys(fact: DataFrame, references: list[tuple[str, DataFrame,
     """
     out = fact
     cols = fact.columns
-    for i, (column, dim, key) in enumerate(references):
-        keys = dimension_keys(dim, key).withColumnRenamed("_dim_key", f"_fk{i}")
+    for i, ref in enumerate(references):
+        column, dim, key = ref[:3]
+        size = ref[3] if len(ref) > 3 else None
+        keys = dimension_keys(dim, key, size).withColumnRenamed("_dim_key", f"_fk{i}")
         joined = out.join(keys, out[column] == F.col(f"_fk{i}"), "left")
         out = joined.select(
             *[
@@ -45,7 +51,7 @@ def repair_foreign_keys(fact: DataFrame, references: list[tuple[str, DataFrame,
     return out
 
 
-def orphan_references(fact: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+def orphan_references(fact: DataFrame, references: list[tuple]) -> DataFrame:
     """Per foreign-key column and value missing from its dimension, the rows carrying it.
 
     Values are first counted per column (a partial aggregation, so a hot value
@@ -53,9 +59,11 @@ def orphan_references(fact: DataFrame, references: list[tuple[str, DataFrame, st
     keys. Nulls are reported as a null ``missing_value``.
     """
     parts = []
-    for column, dim, key in references:
+    for ref in references:
+        column, dim, key = ref[:3]
         counts = fact.groupBy(F.col(column).alias("missing_value")).agg(F.count(F.lit(1)).alias("rows"))
-        keys = dimension_keys(dim, key)
+        # Both sides are aggregates (one row per distinct value): a plain join.
+        keys = dim.select(F.col(key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
         missing = counts.join(keys, counts["missing_value"] == keys["_dim_key"], "left_anti")
         parts.append(missing.select(F.lit(column).alias("fk_column"), "missing_value", "rows"))
     out = parts[0]

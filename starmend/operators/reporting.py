@@ -24,23 +24,28 @@ REPORT_MEASURES = ["total_interactions", "total_calls", "total_call_duration"]
 
 
 def center_names(centers: DataFrame) -> DataFrame:
-    """``contact_center_id -> contact_center_name``, repeats kept, size-checked for broadcast."""
-    return broadcast_if_small(centers.select("contact_center_id", "contact_center_name"))
+    """``contact_center_id -> contact_center_name``, repeats kept."""
+    return centers.select("contact_center_id", "contact_center_name")
 
 
 def category_departments(categories: DataFrame) -> DataFrame:
-    """``category_id -> department``, repeats kept, size-checked for broadcast."""
-    return broadcast_if_small(categories.select("category_id", "department"))
+    """``category_id -> department``, repeats kept."""
+    return categories.select("category_id", "department")
 
 
-def join_contact_center(fact: DataFrame, centers: DataFrame) -> DataFrame:
-    """Left join of fact rows to the current center name; unknown centers get a null name."""
-    return fact.join(center_names(centers), "contact_center_id", "left")
+def join_contact_center(fact: DataFrame, centers: DataFrame, size: int | None = None) -> DataFrame:
+    """Left join of fact rows to the current center name; unknown centers get a null name.
+
+    For row-level fact input the centers are broadcast when their size (the
+    bound ``size``, or a measurement) allows; a fact row whose center key is
+    present twice appears twice.
+    """
+    return fact.join(broadcast_if_small(center_names(centers), size=size), "contact_center_id", "left")
 
 
-def join_department(fact: DataFrame, categories: DataFrame) -> DataFrame:
+def join_department(fact: DataFrame, categories: DataFrame, size: int | None = None) -> DataFrame:
     """Left join of fact rows to the current department through the service category."""
-    return fact.join(category_departments(categories), "category_id", "left")
+    return fact.join(broadcast_if_small(category_departments(categories), size=size), "category_id", "left")
 
 
 def support_report(fact: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
@@ -59,7 +64,10 @@ def support_report(fact: DataFrame, centers: DataFrame, categories: DataFrame) -
         F.sum(is_call(F.col("channel"))).alias("calls"),
         F.sum("call_duration_minutes").alias("minutes"),
     )
-    enriched = join_department(join_contact_center(partial, centers), categories)
+    # Both sides are now dimension-sized; the planner picks the join strategy.
+    enriched = partial.join(center_names(centers), "contact_center_id", "left").join(
+        category_departments(categories), "category_id", "left"
+    )
     report = enriched.groupBy(*REPORT_KEYS).agg(
         F.sum("n").cast("long").alias("total_interactions"),
         F.sum("calls").cast("long").alias("total_calls"),

@@ -30,10 +30,36 @@ def measured_bytes(df: DataFrame) -> int:
     return int(row["n"]) * ROW_OVERHEAD + int(row["b"] or 0)
 
 
-def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when its measured size is within the limit, else ``df`` as is."""
+def measured_bytes_many(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Measured size of several frames, all in one job."""
+    if not frames:
+        return {}
+    parts = []
+    for name, df in frames.items():
+        width = F.lit(0)
+        for c in df.columns:
+            width = width + F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0))
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).select(
+                F.lit(name).alias("name"), "n", "b"
+            )
+        )
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {r["name"]: int(r["n"]) * ROW_OVERHEAD + int(r["b"] or 0) for r in union.collect()}
+
+
+def broadcast_if_small(df: DataFrame, limit: int | None = None, size: int | None = None) -> DataFrame:
+    """``F.broadcast(df)`` when its size is within the limit, else ``df`` as is.
+
+    ``size`` is a known upper bound on the size of ``df`` (for example the
+    measured size of the table it was selected from); without it, ``df`` is
+    measured by one aggregate job.
+    """
     cap = broadcast_limit(df.sparkSession) if limit is None else limit
-    return F.broadcast(df) if measured_bytes(df) <= cap else df
+    bound = measured_bytes(df) if size is None else size
+    return F.broadcast(df) if bound <= cap else df
 
 
 def broadcast_if_bounded(df: DataFrame, bound_bytes: int, limit: int | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmend.operators.changes import fill_unknown, replay, summarize_changes
+from starmend.operators.changes import fill_unknown, replay, summarize_many
 from starmend.plans.refresh import Replayed, check_inputs, publish_star
 from starmend.schema import SOURCE_FILE, TABLES
 from starmend.sources.files import check_format
@@ -89,7 +89,7 @@ def merge_new_files(
     check_inputs(snapshots, changes)
     states = table_states(read_log(spark, state_dir))
     pending = {n: new_changes(changes[n], states[n]) for n in TABLES}
-    summaries = {n: summarize_changes(pending[n], TABLES[n]) for n in TABLES}
+    summaries = summarize_many({n: (pending[n], TABLES[n]) for n in TABLES})
     for s in summaries.values():
         s.raise_if_invalid()
     log_rows = []

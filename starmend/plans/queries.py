@@ -151,8 +151,9 @@ def fill_unknown_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _repaired(spark: SparkSession, data_dir: str, months: str | None = None):
     """Replayed tables and the repaired fact (times still raw text)."""
     r = _replayed_fact(spark, data_dir, months)
-    t = r.tables
-    fact = repair_fact(t["interactions"], t["agents"], t["contact_centers"], t["service_categories"])
+    t = dict(r.tables)
+    fact = repair_fact(t["interactions"], t["agents"], t["contact_centers"], t["service_categories"], r.sizes)
+    t["sizes"] = r.sizes
     return t, fact
 
 
@@ -172,7 +173,8 @@ def orphan_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_contact_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired fact rows with the current center name (left join)."""
     t, fact = _repaired(spark, data_dir)
-    return _join_center(fact.select("interaction_id", "contact_center_id"), t["contact_centers"]).select(
+    size = t["sizes"].get("contact_centers")
+    return _join_center(fact.select("interaction_id", "contact_center_id"), t["contact_centers"], size).select(
         "interaction_id", "contact_center_id", "contact_center_name"
     )
 
@@ -180,7 +182,8 @@ def join_contact_center(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired fact rows with the current department via the category (left join)."""
     t, fact = _repaired(spark, data_dir)
-    return _join_department(fact.select("interaction_id", "category_id"), t["service_categories"]).select(
+    size = t["sizes"].get("service_categories")
+    return _join_department(fact.select("interaction_id", "category_id"), t["service_categories"], size).select(
         "interaction_id", "category_id", "department"
     )
 
@@ -373,7 +376,9 @@ def agent_work_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per center: approximate median, p90 and p99 of phone call minutes."""
     t, fact = _repaired(spark, data_dir)
-    return analytics.call_duration_quantiles(fact, t["contact_centers"])
+    return analytics.call_duration_quantiles(
+        fact, t["contact_centers"], centers_size=t["sizes"].get("contact_centers")
+    )
 
 
 def channel_mix_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -537,7 +542,7 @@ def report_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     and reported on, so any difference comes from the formats alone.
     """
     snapshots, changes = load_star(spark, data_dir)
-    replayed = replay_all(snapshots, changes)
+    replayed = replay_all(snapshots, changes, measure=False)
     out = new_run_folder(spark, "round-trip")
     reports = []
     for fmt in ("csv", "json", "parquet"):

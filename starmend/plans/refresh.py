@@ -11,13 +11,14 @@ their replay.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmend.functions.times import localize_text
-from starmend.operators.changes import ChangeSummary, replay, summarize_changes
+from starmend.operators.changes import ChangeSummary, replay, summarize_many
+from starmend.operators.sizing import measured_bytes_many
 from starmend.operators.integrity import repair_foreign_keys
 from starmend.operators.reporting import sort_report, support_report
 from starmend.schema import (
@@ -44,6 +45,7 @@ class Replayed:
 
     tables: dict[str, DataFrame]
     summaries: dict[str, ChangeSummary]
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 def check_inputs(snapshots: dict[str, DataFrame], changes: dict[str, DataFrame]) -> None:
@@ -59,11 +61,16 @@ def replay_all(
     snapshots: dict[str, DataFrame],
     changes: dict[str, DataFrame],
     months: str | frozenset[str] | None = None,
+    measure: bool = True,
 ) -> Replayed:
-    """Replay every table; raise on a bad column or action before building any plan."""
+    """Replay every table; raise on a bad column or action before building any plan.
+
+    With ``measure``, the three replayed dimensions are sized in one job, so
+    later joins can decide on broadcasting without measuring again.
+    """
     check_inputs(snapshots, changes)
     selected = {n: select_months(c, months) for n, c in changes.items()}
-    summaries = {n: summarize_changes(selected[n], TABLES[n]) for n in selected}
+    summaries = summarize_many({n: (selected[n], TABLES[n]) for n in selected})
     for s in summaries.values():
         s.raise_if_invalid()
     tables = {}
@@ -72,19 +79,30 @@ def replay_all(
             tables[name] = replay(snapshots[name], selected[name], spec, summaries[name])
         else:
             tables[name] = snapshots[name]
-    return Replayed(tables, summaries)
+    sizes = measured_bytes_many({d.name: tables[d.name] for d in DIMENSIONS}) if measure else {}
+    return Replayed(tables, summaries, sizes)
 
 
-def fact_references(agents: DataFrame, centers: DataFrame, categories: DataFrame):
+def fact_references(
+    agents: DataFrame, centers: DataFrame, categories: DataFrame, sizes: dict[str, int] | None = None
+):
+    """``(fact column, dimension, key, size bound or None)`` for the fact's three references."""
+    sizes = sizes or {}
     return [
-        ("agent_id", agents, AGENTS.key),
-        ("contact_center_id", centers, CONTACT_CENTERS.key),
-        ("category_id", categories, SERVICE_CATEGORIES.key),
+        ("agent_id", agents, AGENTS.key, sizes.get(AGENTS.name)),
+        ("contact_center_id", centers, CONTACT_CENTERS.key, sizes.get(CONTACT_CENTERS.name)),
+        ("category_id", categories, SERVICE_CATEGORIES.key, sizes.get(SERVICE_CATEGORIES.name)),
     ]
 
 
-def repair_fact(fact: DataFrame, agents: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
-    return repair_foreign_keys(fact, fact_references(agents, centers, categories))
+def repair_fact(
+    fact: DataFrame,
+    agents: DataFrame,
+    centers: DataFrame,
+    categories: DataFrame,
+    sizes: dict[str, int] | None = None,
+) -> DataFrame:
+    return repair_foreign_keys(fact, fact_references(agents, centers, categories, sizes))
 
 
 def localize_fact(fact: DataFrame) -> DataFrame:
@@ -104,18 +122,24 @@ def final_path(out_dir: str, table: str) -> str:
 def publish_star(
     spark: SparkSession, replayed: Replayed, out_dir: str, fmt: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Write the four final tables and return them as read back from storage."""
+    """Write the four final tables and return them as read back from storage.
+
+    The dimensions are written first and sized from what was written, so the
+    fact's repair joins read stored tables instead of replaying them again.
+    """
     final = {}
     for spec in DIMENSIONS:
         path = final_path(out_dir, spec.name)
         publish(replayed.tables[spec.name], path, fmt)
         final[spec.name] = read_published(spark, path, fmt, spec)
+    sizes = replayed.sizes or measured_bytes_many({d.name: final[d.name] for d in DIMENSIONS})
     fact = localize_fact(
         repair_fact(
             replayed.tables[INTERACTIONS.name],
             final[AGENTS.name],
             final[CONTACT_CENTERS.name],
             final[SERVICE_CATEGORIES.name],
+            sizes,
         )
     )
     path = final_path(out_dir, INTERACTIONS.name)
@@ -134,7 +158,7 @@ def refresh(
 ) -> dict[str, DataFrame]:
     """Replay, repair, localize and publish; returns the four published tables."""
     check_format(fmt)
-    return publish_star(spark, replay_all(snapshots, changes, months), out_dir, fmt)
+    return publish_star(spark, replay_all(snapshots, changes, months, measure=False), out_dir, fmt)
 
 
 def load_final(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
