@@ -38,7 +38,7 @@ from starmend.functions.actions import (
     normalize_action,
 )
 from starmend.functions.times import parse_utc
-from starmend.operators.sizing import ROW_OVERHEAD, broadcast_if_bounded
+from starmend.operators.sizing import ROW_OVERHEAD, broadcast_limit
 from starmend.schema import ACTION, SOURCE_FILE, StarSchemaError, TableSpec, require_columns
 from starmend.sources.locations import shared_root
 
@@ -237,14 +237,16 @@ def replay(
             ch = ch.withColumn(SOURCE_FILE, F.lit(""))
         ch = ch.withColumn(_ORDER, replay_order(summary.files))
         winners = ch.groupBy(F.col(key).alias(_WKEY)).agg(F.max(_ORDER).alias(_WIN))
-        # Both joins below read the winners: materialize them once in the shared
-        # checkpoint folder, which also cuts the lineage back to the change log.
-        shared_root(winners.sparkSession)
-        winners = winners.checkpoint(eager=True)
         # At most one winner per change row: bound its size by the row count.
         bound = summary.rows * (summary.max_key_bytes + ROW_OVERHEAD + 16)
-        winners = broadcast_if_bounded(winners, bound)
-        # Both joins use the same key-only relation, so a broadcast is built once.
+        if bound <= broadcast_limit(winners.sparkSession):
+            winners = F.broadcast(winners)
+        else:
+            # Too big to broadcast: both joins below read the winners, so they are
+            # materialized once in the shared checkpoint folder, which also cuts
+            # the lineage back to the change log and keeps their hash partitioning.
+            shared_root(winners.sparkSession)
+            winners = winners.checkpoint(eager=True)
         survivors = snapshot.join(winners, _null_safe(snapshot, key, _WKEY), "left_anti")
         kept = (
             ch.join(winners, _null_safe(ch, key, _WKEY), "inner")

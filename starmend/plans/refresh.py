@@ -33,6 +33,7 @@ from starmend.schema import (
     require_columns,
 )
 from starmend.sources.batches import select_months
+from starmend.sources.changefiles import load_star_csv
 from starmend.sources.files import check_format, publish, read_published
 
 FINAL_SUFFIX = "_final"
@@ -161,6 +162,32 @@ def refresh(
     return publish_star(spark, replay_all(snapshots, changes, months, measure=False), out_dir, fmt)
 
 
+def refresh_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    fmt: str = "csv",
+    months: str | None = None,
+) -> dict[str, DataFrame]:
+    """Refresh from a folder of CSV files: ``initial/<table>.csv`` and ``delta/<table>_*.csv``.
+
+    Change files of unselected months are never opened. Files are read by
+    header name, so their columns may be reordered, missing or extra; a new
+    column is kept when a file holding adds or updates brings it. Every action
+    of every selected file is checked before anything is written.
+    """
+    check_format(fmt)
+    snapshots, files = load_star_csv(spark, data_dir, months)
+    summaries = summarize_many({n: (files[n].rows, TABLES[n]) for n in TABLES})
+    for s in summaries.values():
+        s.raise_if_invalid()
+    tables = {
+        n: replay(snapshots[n], files[n].rows, spec, summaries[n], columns=files[n].kept_columns(snapshots[n].columns, summaries[n]))
+        for n, spec in TABLES.items()
+    }
+    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt)
+
+
 def load_final(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four published final tables of a refresh, read with their declared types."""
     return {n: read_published(spark, final_path(out_dir, n), fmt, s) for n, s in TABLES.items()}

@@ -77,3 +77,16 @@ def test_query_matches_reference_sql(spark, folder, name):
     expected = duck_rows(con, REFERENCE_SQL[name])
     actual = spark_rows(LIBRARY_QUERIES[name](spark, folder))
     assert_same_rows(actual, expected, name)
+
+
+@pytest.mark.parametrize("name", ["replay_interactions", "repair_foreign_keys", "support_report", "join_department"])
+def test_shuffle_join_path_gives_same_rows(spark, odd_dir, name):
+    """With broadcasting ruled out, the checkpointed winners and shuffle joins give the same rows."""
+    spark.conf.set("starmend.broadcast.maxBytes", "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        con = duck(odd_dir)
+        assert_same_rows(spark_rows(LIBRARY_QUERIES[name](spark, odd_dir)), duck_rows(con, REFERENCE_SQL[name]), name)
+    finally:
+        spark.conf.unset("starmend.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
