@@ -244,3 +244,35 @@ def agent_center_mismatch(final_fact: DataFrame, agents: DataFrame) -> DataFrame
         F.sum(F.when(F.col("_home").isNull(), F.col("n")).otherwise(0)).cast("long").alias("mismatched_rows"),
     )
     return out.where(F.col("mismatched_rows") > 0)
+
+
+def satisfaction_by_center_month(final_fact: DataFrame, centers: DataFrame) -> DataFrame:
+    """Customer satisfaction per Eastern month and center name.
+
+    Counts rated interactions (non-null ``satisfaction_rating``), their mean
+    rating and how many are low (2 or below). Ratings are additive per
+    (month, center id) first, so a hot center is absorbed by partial
+    aggregation; names are attached to the aggregated rows and centers sharing
+    a name are added together.
+    """
+    rated = final_fact.where(F.col("satisfaction_rating").isNotNull())
+    per_center = rated.groupBy(
+        month_of_label("interaction_end").alias("month"), F.col("contact_center_id")
+    ).agg(
+        F.count(F.lit(1)).alias("rated"),
+        F.sum("satisfaction_rating").alias("rating_sum"),
+        F.count_if(F.col("satisfaction_rating") <= 2).alias("low"),
+    )
+    named = per_center.join(center_names(centers), "contact_center_id", "left")
+    out = named.groupBy("month", "contact_center_name").agg(
+        F.sum("rated").cast("long").alias("rated_interactions"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("low").cast("long").alias("low_ratings"),
+    )
+    return out.select(
+        "month",
+        "contact_center_name",
+        "rated_interactions",
+        ratio("rating_sum", "rated_interactions").alias("avg_rating"),
+        "low_ratings",
+    )

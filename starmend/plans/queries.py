@@ -269,6 +269,12 @@ def agent_center_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.agent_center_mismatch(final, t["agents"])
 
 
+def satisfaction_by_center_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated interactions, mean rating and low ratings per Eastern month and center name."""
+    t, final = _final_in_memory(spark, data_dir)
+    return analytics.satisfaction_by_center_month(final, t["contact_centers"])
+
+
 # --- report and questions ---------------------------------------------------------
 
 

@@ -341,6 +341,14 @@ marked AS (
 SELECT agent_id, count(*) AS fact_rows, count(*) FILTER (WHERE mismatched) AS mismatched_rows
 FROM marked GROUP BY agent_id HAVING count(*) FILTER (WHERE mismatched) > 0"""
 
+SATISFACTION_BY_CENTER_MONTH_SQL = _with(STAR) + """
+SELECT substr(f.interaction_end, 1, 7) AS month, c.contact_center_name,
+       count(*) AS rated_interactions, avg(f.satisfaction_rating) AS avg_rating,
+       count(*) FILTER (WHERE f.satisfaction_rating <= 2) AS low_ratings
+FROM final_fact f LEFT JOIN contact_centers_replayed c ON f.contact_center_id = c.contact_center_id
+WHERE f.satisfaction_rating IS NOT NULL
+GROUP BY 1, 2"""
+
 # --- report and questions --------------------------------------------------------------------
 
 SUPPORT_REPORT_SQL = _with(STAR, _REPORT_CTE) + "SELECT * FROM report " + _REPORT_ORDER
@@ -592,6 +600,7 @@ REFERENCE_SQL = {
     "agent_monthly_workload": AGENT_MONTHLY_WORKLOAD_SQL,
     "agent_center_mismatch": AGENT_CENTER_MISMATCH_SQL,
     "support_report": SUPPORT_REPORT_SQL,
+    "satisfaction_by_center_month": SATISFACTION_BY_CENTER_MONTH_SQL,
     "stream_support_report": SUPPORT_REPORT_SQL,
     "report_selected_months": REPORT_SELECTED_MONTHS_SQL,
     "report_format_round_trip": REPORT_FORMAT_ROUND_TRIP_SQL,

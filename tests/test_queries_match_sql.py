@@ -36,6 +36,7 @@ LIBRARY_QUERIES = {
     "agent_monthly_workload": Q.agent_monthly_workload,
     "agent_center_mismatch": Q.agent_center_mismatch,
     "support_report": Q.support_report,
+    "satisfaction_by_center_month": Q.satisfaction_by_center_month,
     "report_selected_months": Q.report_selected_months,
     "report_format_round_trip": Q.report_format_round_trip,
     "business_answers": Q.business_answers,
