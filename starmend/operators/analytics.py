@@ -8,7 +8,7 @@ center), then attach names to the few aggregated rows and add up per name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmend.functions.measures import is_call, ratio
@@ -206,11 +206,13 @@ def channel_mix_by_center(fact: DataFrame, centers: DataFrame) -> DataFrame:
     return named.groupBy("contact_center_name", "channel").agg(F.sum("rows").cast("long").alias("rows"))
 
 
-def agent_monthly_workload(final_fact: DataFrame) -> DataFrame:
-    """Interactions, calls and call minutes per Eastern month and (repaired) agent."""
-    return final_fact.groupBy(
-        month_of_label("interaction_end").alias("month"), F.col("agent_id")
-    ).agg(
+def agent_monthly_workload(final_fact: DataFrame, month: Column | None = None) -> DataFrame:
+    """Interactions, calls and call minutes per Eastern month and (repaired) agent.
+
+    ``month`` defaults to the first seven characters of the labelled end time.
+    """
+    m = month_of_label("interaction_end") if month is None else month
+    return final_fact.groupBy(m.alias("month"), F.col("agent_id")).agg(
         F.count("interaction_id").alias("interactions"),
         F.sum(is_call("channel")).cast("long").alias("calls"),
         F.coalesce(F.sum("call_duration_minutes"), F.lit(0.0)).alias("call_minutes"),
@@ -246,7 +248,7 @@ def agent_center_mismatch(final_fact: DataFrame, agents: DataFrame) -> DataFrame
     return out.where(F.col("mismatched_rows") > 0)
 
 
-def satisfaction_by_center_month(final_fact: DataFrame, centers: DataFrame) -> DataFrame:
+def satisfaction_by_center_month(final_fact: DataFrame, centers: DataFrame, month: Column | None = None) -> DataFrame:
     """Customer satisfaction per Eastern month and center name.
 
     Counts rated interactions (non-null ``satisfaction_rating``), their mean
@@ -256,9 +258,8 @@ def satisfaction_by_center_month(final_fact: DataFrame, centers: DataFrame) -> D
     a name are added together.
     """
     rated = final_fact.where(F.col("satisfaction_rating").isNotNull())
-    per_center = rated.groupBy(
-        month_of_label("interaction_end").alias("month"), F.col("contact_center_id")
-    ).agg(
+    m = month_of_label("interaction_end") if month is None else month
+    per_center = rated.groupBy(m.alias("month"), F.col("contact_center_id")).agg(
         F.count(F.lit(1)).alias("rated"),
         F.sum("satisfaction_rating").alias("rating_sum"),
         F.count_if(F.col("satisfaction_rating") <= 2).alias("low"),

@@ -11,7 +11,7 @@ join would double the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmend.functions.measures import is_call
@@ -48,15 +48,20 @@ def join_department(fact: DataFrame, categories: DataFrame, size: int | None = N
     return fact.join(broadcast_if_small(category_departments(categories), size=size), "category_id", "left")
 
 
-def support_report(fact: DataFrame, centers: DataFrame, categories: DataFrame) -> DataFrame:
+def support_report(
+    fact: DataFrame, centers: DataFrame, categories: DataFrame, month: Column | None = None
+) -> DataFrame:
     """Report rows from the final (repaired, localized) tables, unsorted.
 
     ``fact.interaction_end`` is the local label text; its first seven characters
-    are the month. Null month, name and department form their own groups.
+    are the month. A caller holding the repaired fact with raw time text passes
+    ``month`` (the Eastern month of the parsed end) instead, which is the same
+    value without building the whole label. Null month, name and department
+    form their own groups.
     """
     require_columns(fact, "interactions", ["interaction_end"])
     partial = fact.groupBy(
-        month_of_label(F.col("interaction_end")).alias("month"),
+        (month_of_label(F.col("interaction_end")) if month is None else month).alias("month"),
         F.col("contact_center_id"),
         F.col("category_id"),
     ).agg(

@@ -12,15 +12,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmend.functions.measures import is_call
 from starmend.functions.times import (
     local_label,
+    local_month,
     local_wall_clock,
     minutes_between,
-    month_of_label,
     offset_minutes,
     parse_utc,
     utc_month,
@@ -188,23 +188,19 @@ def join_department(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- final tables in memory -----------------------------------------------------
+# --- final rows computed in memory --------------------------------------------------
 
 
-def _final_in_memory(spark: SparkSession, data_dir: str, months: str | None = None):
-    """Final dimensions and the final (repaired, localized) fact, without writing."""
-    t, fact = _repaired(spark, data_dir, months)
-    return t, localize_fact(fact)
+def _end_month() -> Column:
+    """Eastern month of the raw end text: the first seven characters of its label."""
+    return local_month(parse_utc("interaction_end"))
 
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final interaction's Eastern reporting month and its UTC month."""
-    _, final = _final_in_memory(spark, data_dir)
-    return final.select(
-        "interaction_id",
-        month_of_label("interaction_end").alias("month"),
-        utc_month(parse_utc("interaction_end")).alias("utc_month"),
-    )
+    _, fact = _repaired(spark, data_dir)
+    end = parse_utc("interaction_end")
+    return fact.select("interaction_id", local_month(end).alias("month"), utc_month(end).alias("utc_month"))
 
 
 def utc_eastern_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,37 +215,43 @@ def utc_eastern_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final interactions whose start and end carry different Eastern offsets."""
-    _, final = _final_in_memory(spark, data_dir)
-    both = final.where(F.col("interaction_start").isNotNull() & F.col("interaction_end").isNotNull())
-    differ = both.where(F.substring("interaction_start", -6, 6) != F.substring("interaction_end", -6, 6))
+    _, fact = _repaired(spark, data_dir)
+    timed = fact.select(
+        "interaction_id", parse_utc("interaction_start").alias("_s"), parse_utc("interaction_end").alias("_e")
+    ).where(F.col("_s").isNotNull() & F.col("_e").isNotNull())
+    differ = timed.where(offset_minutes("_s") != offset_minutes("_e"))
     return differ.select(
         "interaction_id",
-        "interaction_start",
-        "interaction_end",
-        minutes_between(parse_utc("interaction_start"), parse_utc("interaction_end")).alias("minutes"),
+        local_label("_s").alias("interaction_start"),
+        local_label("_e").alias("interaction_end"),
+        minutes_between("_s", "_e").alias("minutes"),
     )
 
 
 def flag_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final fact rows per channel spelling, with whether the report counts it as a call."""
-    _, final = _final_in_memory(spark, data_dir)
-    return final.groupBy("channel").agg(F.count(F.lit(1)).alias("rows")).select(
+    _, fact = _repaired(spark, data_dir)
+    return fact.groupBy("channel").agg(F.count(F.lit(1)).alias("rows")).select(
         "channel", is_call("channel").alias("is_call"), "rows"
     )
 
 
 def open_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final interactions with no usable end time."""
-    _, final = _final_in_memory(spark, data_dir)
-    return final.where(F.col("interaction_end").isNull()).select(
-        "interaction_id", "contact_center_id", "agent_id", "channel", "interaction_start"
+    _, fact = _repaired(spark, data_dir)
+    return fact.where(parse_utc("interaction_end").isNull()).select(
+        "interaction_id",
+        "contact_center_id",
+        "agent_id",
+        "channel",
+        local_label(parse_utc("interaction_start")).alias("interaction_start"),
     )
 
 
 def repaired_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per Eastern month, final rows and how many lost agent, center or category to 'Unknown'."""
-    _, final = _final_in_memory(spark, data_dir)
-    return final.groupBy(month_of_label("interaction_end").alias("month")).agg(
+    _, fact = _repaired(spark, data_dir)
+    return fact.groupBy(_end_month().alias("month")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("agent_id") == "Unknown").alias("unknown_agent"),
         F.count_if(F.col("contact_center_id") == "Unknown").alias("unknown_center"),
@@ -259,28 +261,28 @@ def repaired_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactions, calls and call minutes per Eastern month and agent."""
-    _, final = _final_in_memory(spark, data_dir)
-    return analytics.agent_monthly_workload(final)
+    _, fact = _repaired(spark, data_dir)
+    return analytics.agent_monthly_workload(fact, _end_month())
 
 
 def agent_center_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents whose interactions are booked to centers other than their current home."""
-    t, final = _final_in_memory(spark, data_dir)
-    return analytics.agent_center_mismatch(final, t["agents"])
+    t, fact = _repaired(spark, data_dir)
+    return analytics.agent_center_mismatch(fact, t["agents"])
 
 
 def satisfaction_by_center_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated interactions, mean rating and low ratings per Eastern month and center name."""
-    t, final = _final_in_memory(spark, data_dir)
-    return analytics.satisfaction_by_center_month(final, t["contact_centers"])
+    t, fact = _repaired(spark, data_dir)
+    return analytics.satisfaction_by_center_month(fact, t["contact_centers"], _end_month())
 
 
 # --- report and questions ---------------------------------------------------------
 
 
 def _report_in_memory(spark: SparkSession, data_dir: str, months: str | None = None) -> DataFrame:
-    t, final = _final_in_memory(spark, data_dir, months)
-    return _support_report(final, t["contact_centers"], t["service_categories"])
+    t, fact = _repaired(spark, data_dir, months)
+    return _support_report(fact, t["contact_centers"], t["service_categories"], month=_end_month())
 
 
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmend.functions.times import local_month, month_of_label, parse_utc
+from starmend.functions.times import local_month, parse_utc
 from starmend.operators.changes import fill_unknown, replay, summarize_changes
 from starmend.operators.reporting import sort_report, support_report
+from starmend.operators.sizing import measured_bytes_many
 from starmend.plans.incremental import (
     LOG_SCHEMA,
     TableState,
@@ -37,7 +38,7 @@ from starmend.plans.incremental import (
     table_states,
     version_path,
 )
-from starmend.plans.refresh import localize_fact, repair_fact
+from starmend.plans.refresh import repair_fact
 from starmend.schema import INTERACTIONS, TableSpec
 from starmend.sources.files import publish
 
@@ -53,6 +54,11 @@ def _in_months(month: Column, months: list) -> Column:
     return hit | month.isNull() if None in months else hit
 
 
+def _end_month() -> Column:
+    """Eastern reporting month of the raw end text."""
+    return local_month(parse_utc(F.col("interaction_end")))
+
+
 def _report_path(state_dir: str, version: int) -> str:
     return f"{state_dir.rstrip('/')}/report/v{version:06d}"
 
@@ -75,6 +81,7 @@ class ChangeStream:
         self.spec = spec
         self.dimensions = dimensions
         self.report_dir = report_dir
+        self._dimension_sizes: dict[str, int] | None = None
 
     # --- state --------------------------------------------------------------------
 
@@ -95,18 +102,20 @@ class ChangeStream:
 
     # --- report ---------------------------------------------------------------------
 
-    def _final_fact(self, fact: DataFrame) -> DataFrame:
+    def _repaired(self, fact: DataFrame) -> DataFrame:
         d = self.dimensions
-        return localize_fact(repair_fact(fact, d["agents"], d["contact_centers"], d["service_categories"]))
+        if self._dimension_sizes is None:
+            # The dimensions do not change while the stream runs: size them once.
+            self._dimension_sizes = measured_bytes_many(d)
+        return repair_fact(fact, d["agents"], d["contact_centers"], d["service_categories"], self._dimension_sizes)
 
     def _months(self, rows: DataFrame) -> DataFrame:
-        return rows.select(local_month(parse_utc(F.col("interaction_end"))).alias("month"))
+        return rows.select(_end_month().alias("month"))
 
     def _write_report(self, version: int, old: DataFrame | None, old_fills: bool, new: TableState, touched):
         d = self.dimensions
         new_fact = self.raw_table(new)
         filled = fill_unknown(new_fact, self.spec) if new.fills else new_fact
-        final = self._final_fact(filled)
         previous = None
         if old is not None and old_fills == new.fills:
             try:
@@ -114,17 +123,21 @@ class ChangeStream:
             except AnalysisException:
                 previous = None
         if previous is None:
-            report = support_report(final, d["contact_centers"], d["service_categories"])
+            report = support_report(
+                self._repaired(filled), d["contact_centers"], d["service_categories"], month=_end_month()
+            )
         else:
             key = self.spec.key
             k = touched.select(F.col(key).alias("_tk")).distinct()
             was = old.join(k, old[key].eqNullSafe(F.col("_tk")), "left_semi")
             now = new_fact.join(k, new_fact[key].eqNullSafe(F.col("_tk")), "left_semi")
             months = [r[0] for r in self._months(was).unionByName(self._months(now)).distinct().collect()]
+            # Only rows of the touched months are repaired and counted again.
             fresh = support_report(
-                final.where(_in_months(month_of_label(F.col("interaction_end")), months)),
+                self._repaired(filled.where(_in_months(_end_month(), months))),
                 d["contact_centers"],
                 d["service_categories"],
+                month=_end_month(),
             )
             report = previous.where(~_in_months(F.col("month"), months)).unionByName(fresh)
         report.write.mode("overwrite").parquet(_report_path(self.state_dir, version))
