@@ -20,6 +20,7 @@ from starmend.functions.actions import (
     normalize_action,
 )
 from starmend.functions.times import local_month, parse_utc
+from starmend.operators.sizing import broadcast_if_small
 from starmend.schema import ACTION, SOURCE_FILE, TableSpec
 from starmend.sources.batches import batch_month, month_selected, parse_months
 
@@ -132,10 +133,19 @@ def conflicting_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def duplicate_keys(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
     """Snapshot keys held by two or more rows (null is one key), with distinct whole rows.
 
-    Rows are first reduced per (key, whole row), spreading a hot key over
-    many tasks, then counted per key.
+    Keys held twice or more are found first from the key column alone (a
+    partial aggregation); only their rows are then reduced per whole row,
+    which spreads a hot key over many tasks, and counted per key.
     """
-    per_row = snapshot.groupBy(*snapshot.columns).agg(F.count(F.lit(1)).alias("n"))
+    key = spec.key
+    repeated = (
+        snapshot.groupBy(F.col(key).alias("_dk"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= 2)
+        .select("_dk")
+    )
+    rows = snapshot.join(broadcast_if_small(repeated), snapshot[key].eqNullSafe(F.col("_dk")), "left_semi")
+    per_row = rows.groupBy(*snapshot.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = per_row.groupBy(F.col(spec.key).alias("key_value")).agg(
         F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("distinct_rows")
     )

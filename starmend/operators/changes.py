@@ -46,8 +46,6 @@ UNKNOWN = "Unknown"
 _ORDER = "_replay_order"
 _WIN = "_replay_winner"
 _WKEY = "_replay_key"
-# At most this many distinct (file, action) groups are brought back by the check job.
-_SUMMARY_GROUPS = 10_000
 
 
 class InvalidActionError(StarSchemaError):
@@ -60,7 +58,8 @@ class ChangeSummary:
 
     table: str
     rows_by_file_action: dict[tuple[str, str], int] = field(default_factory=dict)
-    invalid: list[tuple[str | None, str | None, int]] = field(default_factory=list)
+    # (file, example spellings, rows) per file holding invalid actions.
+    invalid: list[tuple[str | None, str, int]] = field(default_factory=list)
     max_key_bytes: int = 0
 
     @property
@@ -83,7 +82,7 @@ class ChangeSummary:
     def raise_if_invalid(self) -> None:
         if self.invalid:
             shown = ", ".join(
-                f"{raw!r} in {src!r} ({n} rows)" for src, raw, n in self.invalid[:20]
+                f"{raw} in {src!r} ({n} rows)" for src, raw, n in self.invalid[:20]
             )
             raise InvalidActionError(
                 f"Invalid action(s) found in {self.table} changes: {shown}; "
@@ -100,12 +99,17 @@ def _summary_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
         changes.select(
             src.alias("src"),
             F.when(valid, norm).alias("action"),
-            F.when(~valid, F.col(ACTION)).alias("raw"),
+            F.when(~valid, F.coalesce(F.col(ACTION), F.lit("<null>"))).alias("raw"),
             (~valid).alias("bad"),
             F.octet_length(F.col(spec.key)).alias("key_bytes"),
         )
-        .groupBy("src", "action", "raw", "bad")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("key_bytes").alias("key_bytes"))
+        .groupBy("src", "action", "bad")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max("key_bytes").alias("key_bytes"),
+            F.min("raw").alias("raw_min"),
+            F.max("raw").alias("raw_max"),
+        )
         .withColumn("log", F.lit(spec.changes_name))
     )
 
@@ -113,9 +117,9 @@ def _summary_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def summarize_many(logs: dict[str, tuple[DataFrame, TableSpec]]) -> dict[str, ChangeSummary]:
     """:func:`summarize_changes` for several change logs in one aggregate job.
 
-    The result is bounded: valid rows collapse to at most three groups per
-    file; if invalid spellings are many, any sample of them still shows the
-    log is invalid.
+    The result has at most four rows per change file (three valid actions and
+    one row for every invalid spelling, with its count and two example
+    values), so it is bounded by the number of files whatever the rows hold.
     """
     if not logs:
         return {}
@@ -125,10 +129,11 @@ def summarize_many(logs: dict[str, tuple[DataFrame, TableSpec]]) -> dict[str, Ch
         union = union.unionByName(p)
     out = {name: ChangeSummary(table=spec.changes_name) for name, (_, spec) in logs.items()}
     by_log = {spec.changes_name: out[name] for name, (_, spec) in logs.items()}
-    for r in union.limit(_SUMMARY_GROUPS).collect():
+    for r in union.collect():
         s = by_log[r["log"]]
         if r["bad"]:
-            s.invalid.append((r["src"], r["raw"], int(r["n"])))
+            examples = sorted({r["raw_min"], r["raw_max"]})
+            s.invalid.append((r["src"], " / ".join(repr(e) for e in examples), int(r["n"])))
         else:
             s.rows_by_file_action[(r["src"], r["action"])] = int(r["n"])
             s.max_key_bytes = max(s.max_key_bytes, int(r["key_bytes"] or 0))

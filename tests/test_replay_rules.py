@@ -127,7 +127,8 @@ def test_invalid_action_raises_naming_it(spark, bad):
     ch = spark.createDataFrame([("C1", "a", "b", "add", F1), ("C2", "a", "b", bad, F2)], CHANGES)
     with pytest.raises(InvalidActionError) as err:
         replay(spark.createDataFrame([], SNAP), ch, CONTACT_CENTERS)
-    assert repr(bad) in str(err.value) and F2 in str(err.value)
+    shown = repr(bad) if bad is not None else "<null>"
+    assert shown in str(err.value) and F2 in str(err.value)
 
 
 def test_missing_key_or_action_column_raises(spark):
