@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmend.functions.times import localize_text
+from starmend.functions.times import localize_text, parse_utc
 from starmend.operators.changes import ChangeSummary, replay, summarize_many
 from starmend.operators.sizing import measured_bytes_many
 from starmend.operators.integrity import repair_foreign_keys
@@ -30,6 +30,7 @@ from starmend.schema import (
     REPORT_SCHEMA,
     SERVICE_CATEGORIES,
     TABLES,
+    StarSchemaError,
     require_columns,
 )
 from starmend.sources.batches import select_months
@@ -106,11 +107,43 @@ def repair_fact(
     return repair_foreign_keys(fact, fact_references(agents, centers, categories, sizes))
 
 
-def localize_fact(fact: DataFrame) -> DataFrame:
-    """The four time columns as Eastern wall clock plus offset; bad or missing values null."""
+BAD_TIME_MODES = ("null", "keep_column", "raise")
+
+
+def unreadable_time_columns(fact: DataFrame) -> dict[str, int]:
+    """Per time column, how many non-null values are not instants (one aggregate job)."""
+    cols = [c for c in INTERACTIONS.time_columns if c in fact.columns]
+    if not cols:
+        return {}
+    row = fact.agg(
+        *[F.count_if(F.col(c).isNotNull() & parse_utc(F.col(c)).isNull()).alias(c) for c in cols]
+    ).first()
+    return {c: int(row[c]) for c in cols if row[c]}
+
+
+def localize_fact(fact: DataFrame, bad_times: str = "null") -> DataFrame:
+    """The four time columns as Eastern wall clock plus offset.
+
+    ``bad_times`` says what happens to text that is not an instant:
+    ``"null"`` (default) nulls only that value; ``"keep_column"`` leaves every
+    column holding such a value as its original text; ``"raise"`` fails,
+    naming the columns and counts. The last two run one aggregate job first.
+    Absent time columns are skipped.
+    """
+    if bad_times not in BAD_TIME_MODES:
+        raise ValueError(f"bad_times must be one of {', '.join(BAD_TIME_MODES)}")
+    keep = set()
+    if bad_times != "null":
+        bad = unreadable_time_columns(fact)
+        if bad and bad_times == "raise":
+            shown = ", ".join(f"{c} ({n} values)" for c, n in sorted(bad.items()))
+            raise StarSchemaError(f"unreadable time values in interactions: {shown}")
+        keep = set(bad)
     return fact.select(
         *[
-            localize_text(F.col(c)).alias(c) if c in INTERACTIONS.time_columns else F.col(c)
+            localize_text(F.col(c)).alias(c)
+            if c in INTERACTIONS.time_columns and c not in keep
+            else F.col(c)
             for c in fact.columns
         ]
     )
@@ -121,7 +154,7 @@ def final_path(out_dir: str, table: str) -> str:
 
 
 def publish_star(
-    spark: SparkSession, replayed: Replayed, out_dir: str, fmt: str = "parquet"
+    spark: SparkSession, replayed: Replayed, out_dir: str, fmt: str = "parquet", bad_times: str = "null"
 ) -> dict[str, DataFrame]:
     """Write the four final tables and return them as read back from storage.
 
@@ -141,7 +174,8 @@ def publish_star(
             final[CONTACT_CENTERS.name],
             final[SERVICE_CATEGORIES.name],
             sizes,
-        )
+        ),
+        bad_times,
     )
     path = final_path(out_dir, INTERACTIONS.name)
     publish(fact, path, fmt)
@@ -156,10 +190,15 @@ def refresh(
     out_dir: str,
     fmt: str = "parquet",
     months: str | frozenset[str] | None = None,
+    bad_times: str = "null",
 ) -> dict[str, DataFrame]:
-    """Replay, repair, localize and publish; returns the four published tables."""
+    """Replay, repair, localize and publish; returns the four published tables.
+
+    ``months`` is a comma list of ``YYYYMM`` (a set, not a cutoff; empty means
+    every file); ``bad_times`` is passed to :func:`localize_fact`.
+    """
     check_format(fmt)
-    return publish_star(spark, replay_all(snapshots, changes, months, measure=False), out_dir, fmt)
+    return publish_star(spark, replay_all(snapshots, changes, months, measure=False), out_dir, fmt, bad_times)
 
 
 def refresh_folder(
@@ -168,6 +207,7 @@ def refresh_folder(
     out_dir: str,
     fmt: str = "csv",
     months: str | None = None,
+    bad_times: str = "null",
 ) -> dict[str, DataFrame]:
     """Refresh from a folder of CSV files: ``initial/<table>.csv`` and ``delta/<table>_*.csv``.
 
@@ -185,7 +225,7 @@ def refresh_folder(
         n: replay(snapshots[n], files[n].rows, spec, summaries[n], columns=files[n].kept_columns(snapshots[n].columns, summaries[n]))
         for n, spec in TABLES.items()
     }
-    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt)
+    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt, bad_times)
 
 
 def load_final(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

@@ -80,3 +80,19 @@ def test_eastern_month_before_utc_month(zoned):
     df = zoned.createDataFrame([("2026-03-01T01:38:00Z",)], "t string")
     assert df.select(local_month(parse_utc("t"))).first()[0] == "2026-02"
     assert df.select(F.substring(local_label(parse_utc("t")), 1, 7)).first()[0] == "2026-02"
+
+
+def test_bad_time_modes(spark):
+    from starmend.plans.refresh import localize_fact
+    from starmend.schema import StarSchemaError
+
+    df = spark.createDataFrame(
+        [("I1", "2026-01-05T10:00:00Z", "tbd"), ("I2", "2026-01-06T10:00:00Z", "2026-01-06T10:00:00Z")],
+        "interaction_id string, interaction_start string, interaction_end string",
+    )
+    nulls = {r[0]: (r[1], r[2]) for r in localize_fact(df).collect()}
+    assert nulls == {"I1": ("2026-01-05 05:00:00-05:00", None), "I2": ("2026-01-06 05:00:00-05:00", "2026-01-06 05:00:00-05:00")}
+    kept = {r[0]: (r[1], r[2]) for r in localize_fact(df, "keep_column").collect()}
+    assert kept == {"I1": ("2026-01-05 05:00:00-05:00", "tbd"), "I2": ("2026-01-06 05:00:00-05:00", "2026-01-06T10:00:00Z")}
+    with pytest.raises(StarSchemaError, match="interaction_end"):
+        localize_fact(df, "raise")
