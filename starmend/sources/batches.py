@@ -55,4 +55,4 @@ def select_months(changes: DataFrame, months: frozenset[str] | str | None) -> Da
         r[0]
         for r in changes.select(SOURCE_FILE).distinct().where(month_selected(chosen)).collect()
     ]
-    return changes.where(F.col(SOURCE_FILE).isin(*files)) if files else changes.limit(0)
+    return changes.where(F.col(SOURCE_FILE).isin(*files)) if files else changes.where(F.lit(False))
