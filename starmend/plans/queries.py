@@ -149,12 +149,11 @@ def fill_unknown_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repaired(spark: SparkSession, data_dir: str, months: str | None = None):
-    """Replayed tables and the repaired fact (times still raw text)."""
+    """The replayed tables (with dimension sizes) and the repaired fact, times still raw text."""
     r = _replayed_fact(spark, data_dir, months)
-    t = dict(r.tables)
+    t = r.tables
     fact = repair_fact(t["interactions"], t["agents"], t["contact_centers"], t["service_categories"], r.sizes)
-    t["sizes"] = r.sizes
-    return t, fact
+    return r, fact
 
 
 def repair_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,18 +171,18 @@ def orphan_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_contact_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired fact rows with the current center name (left join)."""
-    t, fact = _repaired(spark, data_dir)
-    size = t["sizes"].get("contact_centers")
-    return _join_center(fact.select("interaction_id", "contact_center_id"), t["contact_centers"], size).select(
+    r, fact = _repaired(spark, data_dir)
+    size = r.sizes.get("contact_centers")
+    return _join_center(fact.select("interaction_id", "contact_center_id"), r.tables["contact_centers"], size).select(
         "interaction_id", "contact_center_id", "contact_center_name"
     )
 
 
 def join_department(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired fact rows with the current department via the category (left join)."""
-    t, fact = _repaired(spark, data_dir)
-    size = t["sizes"].get("service_categories")
-    return _join_department(fact.select("interaction_id", "category_id"), t["service_categories"], size).select(
+    r, fact = _repaired(spark, data_dir)
+    size = r.sizes.get("service_categories")
+    return _join_department(fact.select("interaction_id", "category_id"), r.tables["service_categories"], size).select(
         "interaction_id", "category_id", "department"
     )
 
@@ -267,22 +266,22 @@ def agent_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_center_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agents whose interactions are booked to centers other than their current home."""
-    t, fact = _repaired(spark, data_dir)
-    return analytics.agent_center_mismatch(fact, t["agents"])
+    r, fact = _repaired(spark, data_dir)
+    return analytics.agent_center_mismatch(fact, r.tables["agents"])
 
 
 def satisfaction_by_center_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated interactions, mean rating and low ratings per Eastern month and center name."""
-    t, fact = _repaired(spark, data_dir)
-    return analytics.satisfaction_by_center_month(fact, t["contact_centers"], _end_month())
+    r, fact = _repaired(spark, data_dir)
+    return analytics.satisfaction_by_center_month(fact, r.tables["contact_centers"], _end_month())
 
 
 # --- report and questions ---------------------------------------------------------
 
 
 def _report_in_memory(spark: SparkSession, data_dir: str, months: str | None = None) -> DataFrame:
-    t, fact = _repaired(spark, data_dir, months)
-    return _support_report(fact, t["contact_centers"], t["service_categories"], month=_end_month())
+    r, fact = _repaired(spark, data_dir, months)
+    return _support_report(fact, r.tables["contact_centers"], r.tables["service_categories"], month=_end_month())
 
 
 def refresh_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,34 +364,34 @@ def department_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _repaired_instants(spark: SparkSession, data_dir: str):
-    t, fact = _repaired(spark, data_dir)
-    return t, parse_time_columns(fact, INTERACTIONS)
+    r, fact = _repaired(spark, data_dir)
+    return r, parse_time_columns(fact, INTERACTIONS)
 
 
 def wrap_up_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per center: phone calls ending after the agent's resolution, and the delay."""
-    t, fact = _repaired_instants(spark, data_dir)
-    return analytics.wrap_up_delay(fact, t["contact_centers"])
+    r, fact = _repaired_instants(spark, data_dir)
+    return analytics.wrap_up_delay(fact, r.tables["contact_centers"])
 
 
 def agent_work_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per center: mean agent work time of phone calls, start to resolution."""
-    t, fact = _repaired_instants(spark, data_dir)
-    return analytics.agent_work_time(fact, t["contact_centers"])
+    r, fact = _repaired_instants(spark, data_dir)
+    return analytics.agent_work_time(fact, r.tables["contact_centers"])
 
 
 def call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per center: approximate median, p90 and p99 of phone call minutes."""
-    t, fact = _repaired(spark, data_dir)
+    r, fact = _repaired(spark, data_dir)
     return analytics.call_duration_quantiles(
-        fact, t["contact_centers"], centers_size=t["sizes"].get("contact_centers")
+        fact, r.tables["contact_centers"], centers_size=r.sizes.get("contact_centers")
     )
 
 
 def channel_mix_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per center name and channel."""
-    t, fact = _repaired(spark, data_dir)
-    return analytics.channel_mix_by_center(fact, t["contact_centers"])
+    r, fact = _repaired(spark, data_dir)
+    return analytics.channel_mix_by_center(fact, r.tables["contact_centers"])
 
 
 # --- time columns of the snapshot ---------------------------------------------------
