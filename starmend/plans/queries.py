@@ -42,6 +42,7 @@ from starmend.operators.reporting import (
     support_report as _support_report,
 )
 from starmend.plans.refresh import (
+    Replayed,
     build_report,
     fact_references,
     final_path,
@@ -545,16 +546,21 @@ def publish_tables_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report built from final tables published as CSV, JSON and Parquet, per format.
 
-    The replay runs once; its result is published in each format, read back,
-    and reported on, so any difference comes from the formats alone.
+    The replay runs once and is stored; that stored replay is published in
+    each format, read back and reported on, so any difference comes from the
+    formats alone.
     """
     snapshots, changes = load_star(spark, data_dir)
     replayed = replay_all(snapshots, changes, measure=False)
     out = new_run_folder(spark, "round-trip")
+    stored = {}
+    for name, df in replayed.tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/replayed/{name}")
+        stored[name] = spark.read.parquet(f"{out}/replayed/{name}")
+    replayed = Replayed(stored, replayed.summaries)
     reports = []
     for fmt in ("csv", "json", "parquet"):
         publish_star(spark, replayed, f"{out}/{fmt}/final", fmt)
         report = build_report(spark, f"{out}/{fmt}/final", f"{out}/{fmt}/report", fmt)
         reports.append(report.select(F.lit(fmt).alias("format"), "*"))
     return _union(reports)
-
