@@ -15,6 +15,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (a Spark Connect session)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -22,21 +30,22 @@ def shared_root(spark: SparkSession) -> str:
     also made the checkpoint folder. On a cluster an unset value is an error,
     since a machine-local folder is not visible to other executors.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF)
+    sc = _context(spark)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or (sc.getConf().get(CHECKPOINT_CONF) if sc else None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc is not None and sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by all executors before running this job"
         )
     root = tempfile.mkdtemp(prefix="starmend-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
