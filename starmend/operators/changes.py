@@ -279,7 +279,7 @@ def replay_order(files: list[str]) -> Column:
     file), so the order is a plain ``int`` and the winner per key is a hash
     aggregation rather than a sort of structs.
     """
-    position = F.element_at(
+    position = F.try_element_at(
         F.create_map(*[x for i, f in enumerate(files) for x in (F.lit(f), F.lit(i))]),
         F.col(SOURCE_FILE),
     ) if files else F.lit(None).cast("int")
