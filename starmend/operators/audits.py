@@ -25,10 +25,6 @@ from starmend.schema import ACTION, SOURCE_FILE, TableSpec
 from starmend.sources.batches import batch_month, month_selected, parse_months
 
 
-def _tagged(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    return changes.withColumn("table", F.lit(spec.changes_name))
-
-
 def normalize_action_counts(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """Per raw action spelling (null included): its normalised form and row count."""
     return (

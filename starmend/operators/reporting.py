@@ -20,7 +20,6 @@ from starmend.operators.sizing import broadcast_if_small
 from starmend.schema import REPORT_SCHEMA, require_columns
 
 REPORT_KEYS = ["month", "contact_center_name", "department"]
-REPORT_MEASURES = ["total_interactions", "total_calls", "total_call_duration"]
 
 
 def center_names(centers: DataFrame) -> DataFrame:

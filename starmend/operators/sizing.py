@@ -60,9 +60,3 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None, size: int | None
     cap = broadcast_limit(df.sparkSession) if limit is None else limit
     bound = measured_bytes(df) if size is None else size
     return F.broadcast(df) if bound <= cap else df
-
-
-def broadcast_if_bounded(df: DataFrame, bound_bytes: int, limit: int | None = None) -> DataFrame:
-    """``F.broadcast(df)`` when a proven upper bound on its size is within the limit."""
-    cap = broadcast_limit(df.sparkSession) if limit is None else limit
-    return F.broadcast(df) if bound_bytes <= cap else df
