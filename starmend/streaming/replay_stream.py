@@ -141,8 +141,9 @@ class ChangeStream:
             )
             report = previous.where(~_in_months(F.col("month"), months)).unionByName(fresh)
         report.write.mode("overwrite").parquet(_report_path(self.state_dir, version))
-        stored = self.spark.read.parquet(_report_path(self.state_dir, version))
-        publish(sort_report(stored), f"{self.report_dir.rstrip('/')}/support_report", "parquet")
+        if self.report_dir:
+            stored = self.spark.read.parquet(_report_path(self.state_dir, version))
+            publish(sort_report(stored), f"{self.report_dir.rstrip('/')}/support_report", "parquet")
 
     def report(self) -> DataFrame:
         st = self.state()
