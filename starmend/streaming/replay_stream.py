@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmend.functions.actions import ADD, UPDATE, normalize_action
 from starmend.functions.times import local_month, parse_utc
 from starmend.operators.changes import fill_unknown, replay, summarize_changes
 from starmend.operators.reporting import sort_report, support_report
@@ -39,7 +40,7 @@ from starmend.plans.incremental import (
     version_path,
 )
 from starmend.plans.refresh import repair_fact
-from starmend.schema import INTERACTIONS, TableSpec
+from starmend.schema import ACTION, INTERACTIONS, TableSpec
 from starmend.sources.files import publish
 
 
@@ -130,8 +131,10 @@ class ChangeStream:
             key = self.spec.key
             k = touched.select(F.col(key).alias("_tk")).distinct()
             was = old.join(k, old[key].eqNullSafe(F.col("_tk")), "left_semi")
-            now = new_fact.join(k, new_fact[key].eqNullSafe(F.col("_tk")), "left_semi")
-            months = [r[0] for r in self._months(was).unionByName(self._months(now)).distinct().collect()]
+            # The new rows of touched keys are among the batch's adds and updates,
+            # so their months cover every month the batch can add rows to.
+            brought = touched.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE))
+            months = [r[0] for r in self._months(was).unionByName(self._months(brought)).distinct().collect()]
             # Only rows of the touched months are repaired and counted again.
             fresh = support_report(
                 self._repaired(filled.where(_in_months(_end_month(), months))),
