@@ -33,3 +33,14 @@ def test_headline_plans_have_no_python_and_no_nested_loops(spark, small_dir):
 def test_fact_scan_prunes_columns(spark, small_dir):
     text = Q.flag_calls(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "satisfaction_rating" not in text
+
+
+def test_month_selection_reaches_the_scan(spark, small_dir):
+    from starmend.sources.batches import select_months
+    from starmend.sources.tables import load_changes
+
+    chosen = select_months(load_changes(spark, small_dir, "interactions"), "202601, 202603")
+    text = plan_text(chosen)
+    assert "PushedFilters: [In(source_file" in text or "PushedFilters: [IsNotNull(source_file), In(source_file" in text
+    files = {r[0] for r in chosen.select("source_file").distinct().collect()}
+    assert files == {"interactions_delta_202601.csv", "interactions_delta_202603.csv"}
