@@ -164,8 +164,8 @@ def load_encoder(path: str) -> TrieEncoder:
     return TrieEncoder(path)
 
 
-def encode_documents(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` (array of int) and ``decoded`` (the text that the ids decode to).
+def encode_documents(docs: DataFrame, text: str = "text", tokenizer: str | None = None, decode: bool = True) -> DataFrame:
+    """``docs`` with ``token_ids`` (array of int) and, if ``decode``, ``decoded`` (the text that the ids decode to).
 
     ``tokenizer`` is the path of a word-end BPE file, by default
     ``word_bpe_49k.json`` in TOKENIZER_DIR. Null and blank texts give no ids and
@@ -180,9 +180,9 @@ def encode_documents(docs: DataFrame, text: str = "text", tokenizer: str | None
             ids = encoder.encode_all(texts)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
-            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), [encoder.decode(x) for x in ids]]
+            return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), *([[encoder.decode(x) for x in ids]] if decode else [])]
 
         return encode
 
-    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())]
+    fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), *([T.StructField("decoded", T.StringType())] if decode else [])]
     return with_python_columns(docs, text, fields, prepare)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmend.llm import bpe, contamination, copies, credentials, licenses, quality, texts, wordpieces
+from starmend.llm import bpe, contamination, copies, credentials, licenses, passages, privacy, quality, recurrent, texts, wordpieces
 from starmend.sources.tables import read_parquet_table
 
 
@@ -84,3 +84,30 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: greedy longest-match pieces, and the words they lie in."""
     return wordpieces.count_pieces(_texts(spark, folder)).select("doc_id", F.col("n_split_words").alias("n_words"), "n_pieces")
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: log probabilities by word counts and by a recurrent network.
+
+    Both learn from four fifths of the documents; the others, drawn by a checksum
+    of their id, are held out.
+    """
+    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return recurrent.score_documents(_texts(spark, folder), F.pmod(checksum, F.lit(5)) == 1)
+
+
+def private_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: personal data by kind, a digest of its places, and all spans with those of revealing terms."""
+    spans = F.col("private")
+    return privacy.find_private(_texts(spark, folder)).select(
+        "doc_id",
+        *(F.size(_of_kind(spans, kind)).cast("long").alias(f"n_{kind}") for kind in privacy.KINDS),
+        F.sha2(_span_list(_of_kind(spans, *privacy.KINDS)), 256).alias("base_sha256"),
+        _span_list(spans).alias("spans"),
+    )
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: words removed because a passage of 35 words or more recurs, and a digest of what is kept."""
+    kept = passages.remove_repeated(_texts(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

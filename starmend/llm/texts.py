@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from starmend.sources.tables import read_parquet_table
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 4_000_000
+split_words = re.compile(WORD).findall
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
