@@ -9,9 +9,9 @@ token from those of its ancestors: words that share a prefix share its work.
 from __future__ import annotations
 
 import json
+import struct
 import unicodedata
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,10 @@ from pyspark.sql import types as T
 from starmend.llm.texts import tokenizer_file, with_python_columns
 
 END = "</w>"
-CACHED_WORDS = 500_000
-WHITE = r"\t-\r \x85\xa0  -     　"
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 100_000
+SLICE = 500_000
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The vocabulary's split pattern: contractions, letter runs, single digits, runs of other visible characters.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
 
@@ -45,22 +47,28 @@ class TrieEncoder:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         vocabulary = spec["model"]["vocab"]
         self.names = {i: name for name, i in [*vocabulary.items(), *self.special.items()]}
-        self.symbols = {i: self._symbols(name) for name, i in vocabulary.items()}
+        self.lengths = {i: len(self._symbols(name)) for name, i in vocabulary.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.bytes = byte_characters()
         self.suffixes: dict = {}
-        self.edges = {token: edges for name, token in vocabulary.items() if (edges := self._edges(name))}
-        for token in self.edges:
+        self.edges: dict[int, tuple | None] = {}
+        self.pairs: dict[tuple[int | None, int], bool] = {}
+        for name, token in vocabulary.items():
             node = self.suffixes
-            for symbol in reversed(self.symbols[token]):
+            for symbol in reversed(self._symbols(name)):
                 node = node.setdefault(symbol, {})
             node[None] = token
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # token ids as 32-bit integers
 
     @staticmethod
     def _symbols(name: str) -> list[str]:
         return [*name[: -len(END) - 1], name[-len(END) - 1 :]] if name.endswith(END) and name != END else [*name]
 
+    def _edges_of(self, token: int) -> tuple | None:
+        if token not in self.edges:
+            self.edges[token] = self._edges(self.names[token])
+        return self.edges[token]
+
     def _edges(self, name: str) -> tuple[list[tuple[str, int]], list[tuple[str, int]]] | None:
         """What stands at the left and right edge while BPE builds a token, each with the rank that replaces it.
 
@@ -81,9 +89,10 @@ class TrieEncoder:
 
     def _follows(self, before: int | None, token: int) -> bool:
         """Whether ``token`` may follow ``before`` (None: begin a word): no merge crosses their border first."""
-        if before is None:
-            return True
-        right, left = self.edges[before][1], self.edges[token][0]
+        edges = self._edges_of(token)
+        if before is None or edges is None:
+            return edges is not None
+        right, left = self._edges_of(before)[1], edges[0]
         i = j = 0
         while True:
             (a, a_ends), (b, b_ends) = right[i], left[j]
@@ -107,7 +116,12 @@ class TrieEncoder:
             if None in node:
                 found.append((length, node[None]))
         for length, token in reversed(found):
-            if self._follows(last[-length] if length < len(path) else None, token):
+            pair = last[-length] if length < len(path) else None, token
+            if (fits := self.pairs.get(pair)) is None:
+                if len(self.pairs) >= CACHED_PAIRS:
+                    self.pairs.clear()
+                fits = self.pairs[pair] = self._follows(*pair)
+            if fits:
                 return token
         raise ValueError(f"no token of the vocabulary ends {''.join(path[-20:])!r}")
 
@@ -126,8 +140,8 @@ class TrieEncoder:
                     tokens, at = [], len(path)
                     while at:
                         tokens.append(last[at - 1])
-                        at -= len(self.symbols[last[at - 1]])
-                    self.words[child] = tuple(reversed(tokens))
+                        at -= self.lengths[last[at - 1]]
+                    self.words[child] = struct.pack(f"={len(tokens)}i", *reversed(tokens))
                     continue
                 path.append(symbol)
                 # last has one entry fewer than path here, so last[-length] ends just before the token.
@@ -145,18 +159,20 @@ class TrieEncoder:
         """The words of a text after composing and lower-casing its characters one by one."""
         return PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text; a special token's own string in a text counts as that token."""
         parts = [[p if p in self.special else self.pieces(p) for p in self.split_special.split(t)] if "<|" in t else [self.pieces(t)] for t in texts]
+        words = {w for text in parts for p in text if isinstance(p, list) for w in p}
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        self.add_words({w for text in parts for p in text if isinstance(p, list) for w in p}.difference(self.words))
+            self.words = {w: self.words[w] for w in words if w in self.words}
+        self.add_words(words.difference(self.words))
         found = self.words.__getitem__
-        return [list(chain.from_iterable(chain.from_iterable(map(found, p)) if isinstance(p, list) else [self.special[p]] for p in text)) for text in parts]
+        joined = (b"".join(b"".join(map(found, p)) if isinstance(p, list) else struct.pack("=i", self.special[p]) for p in text) for text in parts)
+        return [np.frombuffer(ids, np.int32) for ids in joined]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens' names joined by spaces, special tokens included, as for any vocabulary without a decoder."""
-        return " ".join(map(self.names.__getitem__, ids))
+        return " ".join(map(self.names.__getitem__, ids.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -179,10 +195,10 @@ def encode_documents(docs: DataFrame, text: str = "text", tokenizer: str | None
         def encode(texts: list[str]) -> list:
             ids = encoder.encode_all(texts)
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+            flat = np.concatenate([np.zeros(0, np.int32), *ids])
             return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)), *([[encoder.decode(x) for x in ids]] if decode else [])]
 
         return encode
 
     fields = [T.StructField("token_ids", T.ArrayType(T.IntegerType())), *([T.StructField("decoded", T.StringType())] if decode else [])]
-    return with_python_columns(docs, text, fields, prepare)
+    return with_python_columns(docs, text, fields, prepare, SLICE)

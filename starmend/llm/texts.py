@@ -42,7 +42,7 @@ def slices(batch: pa.RecordBatch, text: str, most: int = SLICE_BYTES) -> Iterato
 
 
 def with_python_columns(
-    docs: DataFrame, text: str, fields: list[T.StructField], prepare: Callable[[], Callable[[list[str]], list]]
+    docs: DataFrame, text: str, fields: list[T.StructField], prepare: Callable[[], Callable[[list[str]], list]], most: int = SLICE_BYTES
 ) -> DataFrame:
     """``docs`` with columns that a Python function computes from the column ``text``.
 
@@ -57,7 +57,7 @@ def with_python_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, arrow = prepare(), to_arrow_schema(schema)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, most):
                 values = compute([t or "" for t in part.column(text).to_pylist()])
                 old = [part.column(f.name) for f in kept]
                 made = [v if isinstance(v, pa.Array) else pa.array(v, arrow.field(f.name).type) for v, f in zip(values, fields)]

@@ -20,7 +20,8 @@ from starmend.llm.texts import tokenizer_file, with_python_columns
 
 # The split pattern published with byte-level vocabularies: a word takes one space before it along.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
+SLICE = 500_000
 
 
 class LongestMatch:
@@ -106,4 +107,4 @@ def count_pieces(docs: DataFrame, text: str = "text", vocabulary: str | None = N
         return lambda texts: automaton.count_texts(texts)[::-1]
 
     fields = [T.StructField("n_pieces", T.LongType()), T.StructField("n_split_words", T.LongType())]
-    return with_python_columns(docs, text, fields, prepare)
+    return with_python_columns(docs, text, fields, prepare, SLICE)
