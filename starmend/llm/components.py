@@ -1,4 +1,4 @@
-"""Connected components of links between rows, by repeated joins."""
+"""Connected components of links between rows, by repeated contraction."""
 
 from __future__ import annotations
 
@@ -9,21 +9,31 @@ from starmend.sources.locations import shared_root
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
+    """(node, component) for every node of ``links`` (a, b); a component is named by one of its nodes.
 
-    Each round takes the smallest label among a node and its neighbours, then
-    the label's own label, so that long chains shrink by half. Every round's
-    labels are checkpointed to the shared folder.
+    Each round moves every node to the one with the smallest random number
+    among itself and its neighbours, and rewrites the links between what is
+    left. Links shrink by a constant share each round, whatever their shape.
+    Every round is checkpointed to the shared folder.
     """
     shared_root(links.sparkSession)
-    edges = links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).where("a <> b").distinct().checkpoint()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m")).select("node", F.least("node", "m").alias("label"))
-    while True:
-        labels = labels.checkpoint()
-        near = edges.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        own = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("label").alias("old"), F.least("label", "near").alias("label"))
-        further = labels.select(F.col("node").alias("via"), F.col("label").alias("further"))
-        moved = own.join(further, F.col("label") == F.col("via"), "left").select("node", "old", F.least("label", "further").alias("label")).checkpoint()
-        if moved.where("label <> old").isEmpty():
-            return labels.withColumnRenamed("label", "component")
-        labels = moved.select("node", "label")
+    edges = links.select("a", "b").where("a <> b").distinct().checkpoint()
+    places = None
+    turn = 0
+    while not edges.isEmpty():
+        ranked = F.struct(F.xxhash64("to", F.lit(turn)).alias("rank"), F.col("to").alias("id"))
+        ends = F.explode(F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("to")) for x in "ab" for y in "ab")))
+        moves = edges.select(ends.alias("e")).select("e.*").groupBy("node").agg(F.min(ranked)["id"].alias("next")).checkpoint()
+        if places is None:
+            places = moves.withColumnRenamed("next", "component")
+        else:
+            step = moves.withColumnRenamed("node", "component")
+            places = places.join(step, "component", "left").select("node", F.coalesce("next", "component").alias("component"))
+        for side in "ab":
+            edges = edges.join(moves.withColumnRenamed("node", side), side).drop(side).withColumnRenamed("next", side)
+        edges = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+        places = places.checkpoint()
+        turn += 1
+    if places is None:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return places
