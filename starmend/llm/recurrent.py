@@ -34,6 +34,7 @@ WINDOW = 16
 LANES = 256
 ROUNDS = 2
 RATE = 0.05
+LARGEST = 4.0  # of a weight in the output layer; states lie between -1 and 1
 FREQUENT_WORDS = 400_000  # at most so many counts are sent to each task; those of other words are joined
 SLICE = 12_000_000
 
@@ -93,11 +94,12 @@ class Network:
         rows = np.arange(len(targets))
 
         def softmax(logits: np.ndarray, at: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            logits -= logits.max(1, keepdims=True)
             chosen = logits[own, at]
-            share = np.exp(logits)
-            total = share.sum(1, keepdims=True)
-            return chosen - np.log(total[:, 0]), share / total if gradient is not None else share
+            share = np.exp(logits, out=logits)  # LARGEST keeps it finite
+            total = share @ np.ones(share.shape[1], np.float32)
+            if gradient is not None:
+                share *= (1 / total)[:, None]
+            return chosen - np.log(total), share
 
         result, share = softmax(states @ C + c, group, rows)
         if gradient is not None:
@@ -249,6 +251,8 @@ def train_copy(net: Network, squares: np.ndarray, ids: np.ndarray, bounds: np.nd
         flat = np.clip(np.concatenate([grad[k].ravel() for k in Network.SHAPES]), -1, 1)
         squares += flat * flat
         net.flat -= RATE * flat / (np.sqrt(squares) + 1e-6)
+        for name in "CW":
+            np.clip(net.parts[name], -LARGEST, LARGEST, out=net.parts[name])
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> Network:
