@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starmend.llm.texts import slices, split_words
 from starmend.llm.wordhash import run_hashes, word_hashes
 from starmend.operators.sizing import broadcast_limit
-from starmend.sources.locations import shared_root
+from starmend.sources.locations import new_run_folder, shared_root
 
 WINDOW = 35
 PHRASE = 20
@@ -118,7 +118,9 @@ def repeated_runs(texts: DataFrame) -> tuple[DataFrame, int]:
     twice = drawn.groupBy("phrase").agg(F.sum("n").alias("n")).where("n > 1").select("phrase")
     held = drawn.join(twice, "phrase").groupBy("id").agg(F.collect_set("phrase").alias("phrases")).checkpoint()
     size = held.agg(F.sum(F.size("phrases") * 8 + 48)).first()[0] or 0
-    windows = _with_small(texts, held, size, "inner").select("id", "text", "phrases").mapInArrow(_windows_of, "window long, id long, start int")
+    folder = new_run_folder(texts.sparkSession, "windows")  # read twice below
+    _with_small(texts, held, size, "inner").select("id", "text", "phrases").mapInArrow(_windows_of, "window long, id long, start int").write.parquet(folder)
+    windows = texts.sparkSession.read.parquet(folder)
     again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     starts = windows.join(again, "window").groupBy("id").agg(F.sort_array(F.collect_set("start")).alias("s"))
     first = F.filter("s", lambda x, i: F.coalesce(F.get("s", i - 1) != x - 1, F.lit(True)))
