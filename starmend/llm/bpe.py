@@ -18,6 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from starmend.llm.texts import tokenizer_file, with_python_columns
 
@@ -27,7 +28,12 @@ CACHED_PAIRS = 100_000
 SLICE = 500_000
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The vocabulary's split pattern: contractions, letter runs, single digits, runs of other visible characters.
-PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{WHITE}\p{{L}}\p{{N}}]+")
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PIECE = regex.compile(PATTERN.replace(r"\s", WHITE))
+# Libraries know different versions of Unicode. Texts with characters from here on are split by the tokenizers library.
+RECENT = regex.compile(r"[^\x00-\u052f]")
+NORMALIZER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+SPLITTER = pre_tokenizers.Split(Regex(PATTERN), behavior="removed", invert=True)
 
 
 def byte_characters() -> list[str]:
@@ -157,6 +163,8 @@ class TrieEncoder:
     @staticmethod
     def pieces(text: str) -> list[str]:
         """The words of a text after composing and lower-casing its characters one by one."""
+        if RECENT.search(text):
+            return [piece for piece, _ in SPLITTER.pre_tokenize_str(NORMALIZER.normalize_str(text))]
         return PIECE.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:

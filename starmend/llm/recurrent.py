@@ -239,7 +239,9 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.nd
 
 def train_copy(net: Network, squares: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
     """One pass over some texts: a step of Adagrad after each window."""
-    inputs, begins, targets, place = lanes(ids, bounds, min(LANES, len(bounds) - 1))
+    # Fewer lanes for few tokens, so that these too make about 64 steps.
+    count = min(LANES, len(bounds) - 1, max(4, len(ids) // (64 * WINDOW)))
+    inputs, begins, targets, place = lanes(ids, bounds, count)
     h = np.zeros((inputs.shape[1], HIDDEN), np.float32)
     for t in range(0, len(inputs), WINDOW):
         window = slice(t, t + WINDOW)
