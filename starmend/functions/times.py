@@ -13,7 +13,7 @@ EASTERN = "America/New_York"
 
 # An instant is yyyy-MM-dd, 'T' or one space, HH:mm:ss, then 'Z', +HH:MM,
 # -HH:MM or nothing (meaning UTC).
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 

@@ -58,7 +58,7 @@ class ChangeSummary:
 
     table: str
     rows_by_file_action: dict[tuple[str, str], int] = field(default_factory=dict)
-    # (file, example spellings, rows) per file holding invalid actions.
+    # (file, spelling, rows) of every invalid action.
     invalid: list[tuple[str | None, str, int]] = field(default_factory=list)
     max_key_bytes: int = 0
 
@@ -77,12 +77,12 @@ class ChangeSummary:
 
     @property
     def files(self) -> list[str]:
-        return sorted({f for f, _ in self.rows_by_file_action})
+        return sorted({f or "" for f, _ in self.rows_by_file_action})
 
     def raise_if_invalid(self) -> None:
         if self.invalid:
             shown = ", ".join(
-                f"{raw} in {src!r} ({n} rows)" for src, raw, n in self.invalid[:20]
+                f"{raw} in {src!r} ({n} rows)" for src, raw, n in self.invalid
             )
             raise InvalidActionError(
                 f"Invalid action(s) found in {self.table} changes: {shown}; "
@@ -103,13 +103,8 @@ def _summary_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
             (~valid).alias("bad"),
             F.octet_length(F.col(spec.key)).alias("key_bytes"),
         )
-        .groupBy("src", "action", "bad")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max("key_bytes").alias("key_bytes"),
-            F.min("raw").alias("raw_min"),
-            F.max("raw").alias("raw_max"),
-        )
+        .groupBy("src", "action", "bad", "raw")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("key_bytes").alias("key_bytes"))
         .withColumn("log", F.lit(spec.changes_name))
     )
 
@@ -117,9 +112,8 @@ def _summary_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:
 def summarize_many(logs: dict[str, tuple[DataFrame, TableSpec]]) -> dict[str, ChangeSummary]:
     """:func:`summarize_changes` for several change logs in one aggregate job.
 
-    The result has at most four rows per change file (three valid actions and
-    one row for every invalid spelling, with its count and two example
-    values), so it is bounded by the number of files whatever the rows hold.
+    The result has three rows per change file at most, and one for each distinct
+    spelling of an invalid action, all of which the error has to name.
     """
     if not logs:
         return {}
@@ -132,8 +126,7 @@ def summarize_many(logs: dict[str, tuple[DataFrame, TableSpec]]) -> dict[str, Ch
     for r in union.collect():
         s = by_log[r["log"]]
         if r["bad"]:
-            examples = sorted({r["raw_min"], r["raw_max"]})
-            s.invalid.append((r["src"], " / ".join(repr(e) for e in examples), int(r["n"])))
+            s.invalid.append((r["src"], repr(r["raw"]), int(r["n"])))
         else:
             s.rows_by_file_action[(r["src"], r["action"])] = int(r["n"])
             s.max_key_bytes = max(s.max_key_bytes, int(r["key_bytes"] or 0))
@@ -242,6 +235,7 @@ def replay(
             ch = ch.withColumn(SOURCE_FILE, F.lit(""))
         ch = ch.withColumn(_ORDER, replay_order(summary.files))
         winners = ch.groupBy(F.col(key).alias(_WKEY)).agg(F.max(_ORDER).alias(_WIN))
+        shared_root(winners.sparkSession)  # asked for whatever the size, so that small and large logs need the same
         # At most one winner per change row: bound its size by the row count.
         bound = summary.rows * (summary.max_key_bytes + ROW_OVERHEAD + 16)
         if bound <= broadcast_limit(winners.sparkSession):
@@ -250,7 +244,6 @@ def replay(
             # Too big to broadcast: both joins below read the winners, so they are
             # materialized once in the shared checkpoint folder, which also cuts
             # the lineage back to the change log and keeps their hash partitioning.
-            shared_root(winners.sparkSession)
             winners = winners.checkpoint(eager=True)
         survivors = snapshot.join(winners, _null_safe(snapshot, key, _WKEY), "left_anti")
         kept = (

@@ -53,7 +53,9 @@ def read_log(spark: SparkSession, state_dir: str) -> list:
     """Rows of the applied-files log (one per applied file); empty before the first run."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(_log_path(state_dir)).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
 
 
@@ -98,7 +100,11 @@ def merge_new_files(
         if st.version >= 0 and summary.rows == 0:
             continue
         base = snapshots[name] if st.version < 0 else load_state(spark, state_dir, st)
-        merged = replay(base, pending[name], spec, summary, fill=False) if summary.rows else base
+        if st.applied and summary.rows and summary.files[0] < max(st.applied):
+            # A new file goes before one applied earlier, which wins where both touch a key: start over.
+            merged = replay(snapshots[name], changes[name], spec, fill=False)
+        else:
+            merged = replay(base, pending[name], spec, summary, fill=False) if summary.rows else base
         version = st.version + 1
         merged.write.mode("overwrite").parquet(version_path(state_dir, name, version))
         rows = [(name, f, version, f in summary.filling_files) for f in summary.files]

@@ -59,8 +59,8 @@ from starmend.schema import (
     INTERACTIONS,
     SOURCE_FILE,
     TABLES,
-    missing_columns,
 )
+from starmend.schema import require_columns as demand_columns
 from starmend.sources.files import publish, read_published
 from starmend.sources.locations import new_run_folder
 from starmend.sources.tables import load_changes, load_snapshot, load_star, read_parquet_table
@@ -88,8 +88,11 @@ def replay_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_dimension(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table after its replay, published as <table>_final and read back."""
     spec = TABLES[table]
-    return replay(load_snapshot(spark, data_dir, table), load_changes(spark, data_dir, table), spec)
+    path = f"{new_run_folder(spark, 'final')}/{table}_final"
+    publish(replay(load_snapshot(spark, data_dir, table), load_changes(spark, data_dir, table), spec), path)
+    return read_published(spark, path, "parquet")
 
 
 def final_agents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +199,14 @@ def _end_month() -> Column:
     return local_month(parse_utc("interaction_end"))
 
 
+def _replayed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final interactions before key repair, which changes neither rows nor times nor channels."""
+    return replay(load_snapshot(spark, data_dir, "interactions"), load_changes(spark, data_dir, "interactions"), INTERACTIONS)
+
+
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final interaction's Eastern reporting month and its UTC month."""
-    _, fact = _repaired(spark, data_dir)
+    fact = _replayed_fact(spark, data_dir)
     end = parse_utc("interaction_end")
     return fact.select("interaction_id", local_month(end).alias("month"), utc_month(end).alias("utc_month"))
 
@@ -215,7 +223,7 @@ def utc_eastern_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final interactions whose start and end carry different Eastern offsets."""
-    _, fact = _repaired(spark, data_dir)
+    fact = _replayed_fact(spark, data_dir)
     timed = fact.select(
         "interaction_id", parse_utc("interaction_start").alias("_s"), parse_utc("interaction_end").alias("_e")
     ).where(F.col("_s").isNotNull() & F.col("_e").isNotNull())
@@ -230,7 +238,7 @@ def clock_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final fact rows per channel spelling, with whether the report counts it as a call."""
-    _, fact = _repaired(spark, data_dir)
+    fact = _replayed_fact(spark, data_dir)
     return fact.groupBy("channel").agg(F.count(F.lit(1)).alias("rows")).select(
         "channel", is_call("channel").alias("is_call"), "rows"
     )
@@ -436,7 +444,7 @@ def _all_changes(spark: SparkSession, data_dir: str):
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema-only check of the nine columns the refresh and the report need."""
+    """Schema-only check of the nine columns the refresh and the report need; raises at the first missing one."""
     needs = [
         ("interactions", "interaction_id"),
         ("agents", "agent_id"),
@@ -450,8 +458,8 @@ def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     rows = []
     for table, column in needs:
-        df = read_parquet_table(spark, data_dir, table)
-        rows.append((table, column, not missing_columns(df, [column])))
+        demand_columns(read_parquet_table(spark, data_dir, table), table, [column])
+        rows.append((table, column, True))
     return spark.createDataFrame(rows, "table string, required_column string, present boolean")
 
 

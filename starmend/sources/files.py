@@ -13,6 +13,7 @@ and a lone space in a numeric field becomes null instead of failing the load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmend.schema import TableSpec
@@ -34,6 +35,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
     "encoding": "UTF-8",
+    # Values may hold line feeds, so a file is read by one task: keep files moderate.
+    "maxRecordsPerFile": "500000",
 }
 
 CSV_READ_OPTIONS = {
@@ -95,15 +98,33 @@ def read_csv_text(
         opts.update(nullValue=_NO_NULL_TOKEN, emptyValue="")
     if multi_line:
         opts["multiLine"] = "true"
-    return spark.read.options(**opts).csv(path)
+    df = spark.read.options(**opts).csv(path)
+    last = df.columns[-1] if df.columns else ""
+    if last.endswith("\r"):
+        # Lines end in CR LF: the CR belongs to neither the last name nor its values.
+        bare = F.regexp_replace(F.col(f"`{last}`"), r"\r\z", "")
+        if empty_as_null:
+            bare = F.nullif(bare, F.lit(""))
+        df = df.select(*(F.col(f"`{c}`") for c in df.columns[:-1]), bare.alias(last[:-1]))
+    return df
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType, array: bool = False) -> DataFrame:
-    """JSON with a declared schema: JSON Lines, or documents holding an array of records."""
-    reader = spark.read.schema(schema).option("dateFormat", "yyyy-MM-dd")
+    """JSON Lines, or documents holding an array of records, with declared types.
+
+    The columns are those that the records have: declared ones first, in their
+    order, then others as text. Only a dataset without records has all declared
+    columns.
+    """
+    reader = spark.read.option("primitivesAsString", "true")
     if array:
         reader = reader.option("multiLine", "true")
-    return reader.json(path)
+    df = reader.json(path)
+    if not df.columns:
+        return spark.createDataFrame([], schema)
+    types = {f.name: f.dataType for f in schema.fields}
+    declared = [F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items() if c in df.columns]
+    return df.select(*declared, *(F.col(f"`{c}`") for c in df.columns if c not in types))
 
 
 def read_published(
@@ -122,9 +143,9 @@ def read_published(
     elif fmt == "json":
         if declared is None:
             raise ValueError("reading JSON needs a declared schema")
-        return spark.read.schema(declared).option("dateFormat", "yyyy-MM-dd").json(path)
+        return read_json_records(spark, path, declared)
     else:
-        df = read_csv_text(spark, path, empty_as_null=False)
+        df = read_csv_text(spark, path, empty_as_null=False, multi_line=True)
         if not typed:
             return df
     if spec is not None:
@@ -134,15 +155,19 @@ def read_published(
     return df
 
 
-def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None) -> DataFrame:
-    """Read a file or dataset by its extension: CSV, JSON (an array of records) or Parquet."""
+def read_table(spark: SparkSession, path: str, spec: TableSpec | None = None, json_lines: bool = False) -> DataFrame:
+    """Read a file or dataset by its extension: CSV, JSON or Parquet.
+
+    JSON documents hold an array of records each, or with ``json_lines`` one
+    record per line, as :func:`publish` writes them.
+    """
     fmt = format_of(path)
     if fmt == "csv":
         df = read_csv_text(spark, path)
         return conform(df, spec) if spec is not None else df
     if fmt == "json":
         if spec is None:
-            return spark.read.option("multiLine", "true").json(path)
-        return read_json_records(spark, path, spec.schema, array=True)
+            return spark.read.option("multiLine", str(not json_lines).lower()).json(path)
+        return read_json_records(spark, path, spec.schema, array=not json_lines)
     df = spark.read.parquet(path)
     return conform(df, spec) if spec is not None else df
