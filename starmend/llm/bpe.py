@@ -23,7 +23,7 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 from starmend.llm.texts import tokenizer_file, with_python_columns
 
 END = "</w>"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 CACHED_PAIRS = 100_000
 SLICE = 500_000
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"

@@ -36,7 +36,7 @@ ROUNDS = 2
 RATE = 0.05
 LARGEST = 4.0  # of a weight in the output layer; states lie between -1 and 1
 FREQUENT_WORDS = 400_000  # at most so many counts are sent to each task; those of other words are joined
-SLICE = 12_000_000
+SLICE = 8_000_000
 
 
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

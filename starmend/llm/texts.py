@@ -16,7 +16,7 @@ from starmend.sources.tables import read_parquet_table
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 split_words = re.compile(WORD).findall
 
 

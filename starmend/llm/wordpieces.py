@@ -20,7 +20,7 @@ from starmend.llm.texts import tokenizer_file, with_python_columns
 
 # The split pattern published with byte-level vocabularies: a word takes one space before it along.
 PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 SLICE = 500_000
 
 
