@@ -199,14 +199,14 @@ def _end_month() -> Column:
     return local_month(parse_utc("interaction_end"))
 
 
-def _replayed_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact_alone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final interactions before key repair, which changes neither rows nor times nor channels."""
     return replay(load_snapshot(spark, data_dir, "interactions"), load_changes(spark, data_dir, "interactions"), INTERACTIONS)
 
 
 def month_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each final interaction's Eastern reporting month and its UTC month."""
-    fact = _replayed_fact(spark, data_dir)
+    fact = _fact_alone(spark, data_dir)
     end = parse_utc("interaction_end")
     return fact.select("interaction_id", local_month(end).alias("month"), utc_month(end).alias("utc_month"))
 
@@ -223,7 +223,7 @@ def utc_eastern_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clock_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final interactions whose start and end carry different Eastern offsets."""
-    fact = _replayed_fact(spark, data_dir)
+    fact = _fact_alone(spark, data_dir)
     timed = fact.select(
         "interaction_id", parse_utc("interaction_start").alias("_s"), parse_utc("interaction_end").alias("_e")
     ).where(F.col("_s").isNotNull() & F.col("_e").isNotNull())
@@ -238,7 +238,7 @@ def clock_change_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final fact rows per channel spelling, with whether the report counts it as a call."""
-    fact = _replayed_fact(spark, data_dir)
+    fact = _fact_alone(spark, data_dir)
     return fact.groupBy("channel").agg(F.count(F.lit(1)).alias("rows")).select(
         "channel", is_call("channel").alias("is_call"), "rows"
     )
