@@ -156,27 +156,22 @@ def changes_for_absent_keys(snapshot: DataFrame, changes: DataFrame, spec: Table
     A key is present before file f when the last earlier file touching it left
     it there (its winning action was add or update), or, if no earlier file
     touched it, when the snapshot holds it. That needs only one row per (key,
-    file), ordered per key, instead of replaying the table once per file.
+    file), ordered per key, instead of replaying the table once per file; the
+    row carries its count per action.
     """
     act = normalize_action(F.col(ACTION))
-    per_kfa = changes.groupBy(F.col(spec.key).alias("k"), SOURCE_FILE, act.alias("action")).agg(
+    per_action = changes.groupBy(F.col(spec.key).alias("k"), SOURCE_FILE, act.alias("action")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_kf = per_kfa.groupBy("k", SOURCE_FILE).agg(F.max(action_priority(F.col("action"))).alias("win"))
-    prev = F.lag("win").over(Window.partitionBy("k").orderBy(SOURCE_FILE))
-    per_kf = per_kf.withColumn("prev_win", prev)
-    snap_keys = snapshot.select(F.col(spec.key).alias("sk")).distinct().withColumn("in_snapshot", F.lit(True))
-    state = per_kf.join(snap_keys, per_kf["k"].eqNullSafe(snap_keys["sk"]), "left")
-    present = F.when(F.col("prev_win").isNotNull(), F.col("prev_win") >= 2).otherwise(
-        F.coalesce(F.col("in_snapshot"), F.lit(False))
+    per_file = per_action.groupBy("k", SOURCE_FILE).agg(
+        F.max(action_priority(F.col("action"))).alias("win"), F.collect_list(F.struct("action", "n")).alias("counts")
     )
-    state = state.select(
-        F.col("k").alias("_sk"), F.col(SOURCE_FILE).alias("_sf"), present.alias("present")
-    )
-    joined = per_kfa.join(
-        state, F.col("k").eqNullSafe(F.col("_sk")) & (F.col(SOURCE_FILE) == F.col("_sf")), "inner"
-    )
-    return joined.groupBy(SOURCE_FILE, "action").agg(
+    before = F.lag("win").over(Window.partitionBy("k").orderBy(SOURCE_FILE))
+    held = snapshot.select(F.col(spec.key).alias("sk")).distinct().withColumn("in_snapshot", F.lit(True))
+    state = per_file.withColumn("before", before).join(held, F.col("k").eqNullSafe(F.col("sk")), "left")
+    present = F.coalesce(F.col("before") >= 2, F.col("in_snapshot"), F.lit(False))
+    each = state.select(SOURCE_FILE, present.alias("present"), F.inline("counts"))
+    return each.groupBy(SOURCE_FILE, "action").agg(
         F.sum("n").cast("long").alias("rows"),
         F.coalesce(F.sum(F.when(~F.col("present"), F.col("n"))), F.lit(0)).cast("long").alias("absent_rows"),
     ).select(F.lit(spec.name).alias("table"), SOURCE_FILE, "action", "rows", "absent_rows")

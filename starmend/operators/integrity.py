@@ -7,21 +7,30 @@ member is added to any dimension, and the fact's row count never changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmend.operators.changes import UNKNOWN
-from starmend.operators.sizing import broadcast_if_small
+from starmend.operators.sizing import broadcast_limit, measured_bytes
+from starmend.sources.locations import shared_root
 
 
 def dimension_keys(dim: DataFrame, key: str, size: int | None = None) -> DataFrame:
-    """Distinct non-null keys of a dimension, size-checked for broadcasting.
+    """Distinct non-null keys of a dimension: broadcast if small, otherwise stored.
 
     ``size`` bounds the dimension's size (its keys are smaller still); without
-    it the keys are measured.
+    it the keys are measured. A join right above ``distinct()`` would reuse its
+    partitioning, and adaptive execution cannot split a hot key then; stored
+    keys are shuffled anew, and it can.
     """
     keys = dim.select(F.col(key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-    return broadcast_if_small(keys, size=size)
+    bound = measured_bytes(keys) if size is None else size
+    if bound <= broadcast_limit(keys.sparkSession):
+        return F.broadcast(keys)
+    shared_root(keys.sparkSession)
+    return keys.checkpoint()
 
 
 def repair_foreign_keys(fact: DataFrame, references: list[tuple]) -> DataFrame:
@@ -54,19 +63,15 @@ def repair_foreign_keys(fact: DataFrame, references: list[tuple]) -> DataFrame:
 def orphan_references(fact: DataFrame, references: list[tuple]) -> DataFrame:
     """Per foreign-key column and value missing from its dimension, the rows carrying it.
 
-    Values are first counted per column (a partial aggregation, so a hot value
-    costs no more than a cold one); only the distinct values meet the dimension
-    keys. Nulls are reported as a null ``missing_value``.
+    The foreign keys of a row become rows of their own, so that one pass over
+    the fact counts them all (a partial aggregation: a hot value costs no more
+    than a cold one). Only the distinct values meet the dimension keys. Nulls
+    are reported as a null ``missing_value``.
     """
-    parts = []
-    for ref in references:
-        column, dim, key = ref[:3]
-        counts = fact.groupBy(F.col(column).alias("missing_value")).agg(F.count(F.lit(1)).alias("rows"))
-        # Both sides are aggregates (one row per distinct value): a plain join.
-        keys = dim.select(F.col(key).alias("_dim_key")).where(F.col("_dim_key").isNotNull()).distinct()
-        missing = counts.join(keys, counts["missing_value"] == keys["_dim_key"], "left_anti")
-        parts.append(missing.select(F.lit(column).alias("fk_column"), "missing_value", "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells = F.array(*(F.struct(F.lit(ref[0]).alias("fk_column"), F.col(ref[0]).alias("missing_value")) for ref in references))
+    counts = fact.select(F.explode(cells).alias("cell")).groupBy("cell").agg(F.count(F.lit(1)).alias("rows"))
+    keys = reduce(
+        DataFrame.unionByName,
+        (dim.select(F.lit(column).alias("fk_column"), F.col(key).alias("missing_value")) for column, dim, key, *_ in references),
+    ).distinct()
+    return counts.select("cell.*", "rows").join(keys, ["fk_column", "missing_value"], "left_anti")

@@ -19,7 +19,7 @@ runs gives exactly the rows of one replay over all of them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,8 @@ from starmend.plans.refresh import Replayed, check_inputs, publish_star
 from starmend.schema import SOURCE_FILE, TABLES
 from starmend.sources.files import check_format
 
-LOG_SCHEMA = "table string, source_file string, version int, fills boolean"
+# ``part`` is the path of a landed file, which a stream applies one by one; null in refresh runs.
+LOG_SCHEMA = "table string, source_file string, version int, fills boolean, part string"
 
 
 @dataclass
@@ -39,6 +40,7 @@ class TableState:
     version: int
     applied: set[str]
     fills: bool
+    parts: set[str] = field(default_factory=set)
 
 
 def _log_path(state_dir: str) -> str:
@@ -66,6 +68,8 @@ def table_states(log: list) -> dict[str, TableState]:
         s.version = max(s.version, int(r["version"]))
         if r["source_file"] is not None:
             s.applied.add(r["source_file"])
+        if r["part"] is not None:
+            s.parts.add(r["part"])
         s.fills = s.fills or bool(r["fills"])
     return states
 
@@ -107,8 +111,8 @@ def merge_new_files(
             merged = replay(base, pending[name], spec, summary, fill=False) if summary.rows else base
         version = st.version + 1
         merged.write.mode("overwrite").parquet(version_path(state_dir, name, version))
-        rows = [(name, f, version, f in summary.filling_files) for f in summary.files]
-        log_rows.extend(rows or [(name, None, version, False)])
+        rows = [(name, f, version, f in summary.filling_files, None) for f in summary.files]
+        log_rows.extend(rows or [(name, None, version, False, None)])
     if log_rows:
         spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(state_dir))
     return table_states(read_log(spark, state_dir))

@@ -1,15 +1,18 @@
 """Apply change files continuously with Structured Streaming.
 
-Change files land in a folder, each as one Parquet file holding whole change
-rows (with ``action`` and ``source_file``). A file stream reads them, at most
-``max_files_per_trigger`` files per micro-batch, so a change file is never
-split across micro-batches. Each micro-batch goes to ``foreachBatch``, which
-merges the batch's files into the kept state exactly like the incremental
-refresh: files already in the applied-files log are skipped (a micro-batch
-replayed after a restart applies nothing twice), the rest are checked and
-replayed in ``source_file`` order, a new state version is written, and the
-log row commits it. An invalid action raises inside the batch, which stops
-the query with the error naming the bad values.
+Change files land in a folder as Parquet files holding whole change rows (with
+``action`` and ``source_file``), in any order; a change file may come in
+several parts. A file stream reads them, at most ``max_files_per_trigger`` per
+micro-batch. Each micro-batch goes to ``foreachBatch``, which merges its rows
+into the kept state: landed files already in the applied-files log are skipped
+(a micro-batch replayed after a restart applies nothing twice), the rest are
+checked and kept, a new state version is written, and the log rows commit it.
+Rows of a change file that comes after all applied ones are replayed over the
+latest version. Rows of an earlier one, or of one applied in part, must not
+win over later files, so all kept changes are then replayed over the snapshot
+in ``source_file`` order. Either way the state equals one replay over all that
+has landed. An invalid action raises inside the batch, which stops the query
+with the error naming the bad values.
 
 With ``report`` enabled, the support report is kept current as well: only
 the months touched by the batch (the old months of changed keys and the
@@ -34,15 +37,16 @@ from starmend.operators.sizing import measured_bytes_many
 from starmend.plans.incremental import (
     LOG_SCHEMA,
     TableState,
-    new_changes,
     read_log,
     table_states,
     version_path,
 )
 from starmend.plans.refresh import repair_fact
-from starmend.schema import ACTION, INTERACTIONS, TableSpec
+from starmend.schema import ACTION, INTERACTIONS, SOURCE_FILE, TableSpec
 from starmend.sources.files import publish
 
+LANDED = "_landed_file"
+
 
 def _log_path(state_dir: str) -> str:
     return f"{state_dir.rstrip('/')}/applied_files"
@@ -64,6 +68,11 @@ def _report_path(state_dir: str, version: int) -> str:
     return f"{state_dir.rstrip('/')}/report/v{version:06d}"
 
 
+def _changes_path(state_dir: str, version: int) -> str:
+    """Where the change rows that led to a state version are kept."""
+    return f"{state_dir.rstrip('/')}/changes/v{version:06d}"
+
+
 class ChangeStream:
     """Keeps one table's replayed state (and optionally the support report) current."""
 
@@ -161,28 +170,36 @@ class ChangeStream:
         v0 = TableState(self.spec.name, 0, set(), False)
         if self.dimensions is not None:
             self._write_report(0, None, False, v0, None)
-        self.spark.createDataFrame([(self.spec.name, None, 0, False)], LOG_SCHEMA).coalesce(1).write.mode(
+        self.spark.createDataFrame([(self.spec.name, None, 0, False, None)], LOG_SCHEMA).coalesce(1).write.mode(
             "append"
         ).parquet(_log_path(self.state_dir))
 
     # --- micro-batches ------------------------------------------------------------------
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch's change files that are not applied yet; skip the rest."""
+        """Merge the batch's landed files that are not applied yet; skip the rest."""
         self.initialize()
         st = self.state()
         batch = batch.persist()
         try:
-            pending = new_changes(batch, st)
+            fresh = batch.where(~F.col(LANDED).isin(*sorted(st.parts))) if st.parts else batch
+            pending = fresh.drop(LANDED)
             summary = summarize_changes(pending, self.spec)
             summary.raise_if_invalid()
             if summary.rows == 0:
                 return
             old = self.raw_table(st)
-            merged = replay(old, pending, self.spec, summary, fill=False)
             version = st.version + 1
+            pending.write.mode("overwrite").parquet(_changes_path(self.state_dir, version))
+            if st.applied and summary.files[0] <= max(st.applied):
+                kept = self.spark.read.parquet(*(_changes_path(self.state_dir, v) for v in range(1, version + 1)))
+                first = self.spark.read.parquet(version_path(self.state_dir, self.spec.name, 0))
+                merged = replay(first, kept, self.spec, fill=False)
+            else:
+                merged = replay(old, pending, self.spec, summary, fill=False)
             merged.write.mode("overwrite").parquet(version_path(self.state_dir, self.spec.name, version))
-            rows = [(self.spec.name, f, version, f in summary.filling_files) for f in summary.files]
+            landed = fresh.select(F.coalesce(SOURCE_FILE, F.lit("")), LANDED).distinct().collect()
+            rows = [(self.spec.name, f, version, f in summary.filling_files, part) for f, part in landed]
             new = TableState(
                 self.spec.name, version, st.applied | set(summary.files), st.fills or summary.fills
             )
@@ -209,6 +226,7 @@ class ChangeStream:
             self.spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir)
+            .select("*", F.col("_metadata.file_path").alias(LANDED))
         )
         writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

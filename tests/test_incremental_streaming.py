@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starmend.operators.changes import replay
-from starmend.plans.incremental import incremental_refresh, read_log
+from starmend.plans.incremental import incremental_refresh, read_log, version_path
 from starmend.schema import CONTACT_CENTERS, TABLES
 from starmend.sources.locations import new_run_folder
 from starmend.streaming import ChangeStream
@@ -40,13 +40,13 @@ def expected(spark):
     return rows(replay(spark.createDataFrame(SNAPSHOT, SNAP), spark.createDataFrame(CHANGE_ROWS, CHANGES), CONTACT_CENTERS))
 
 
-def land(folder: str, files: list[str], start: int = 0, extra=None) -> None:
+def land(folder: str, files: list[str], start: int = 0, extra=None, part: str = "") -> None:
     os.makedirs(folder, exist_ok=True)
     names = [c.split()[0] for c in CHANGES.split(", ")]
     for i, f in enumerate(files):
         data = [r for r in (extra or CHANGE_ROWS) if r[4] == f]
         table = pa.table({n: [r[j] for r in data] for j, n in enumerate(names)}, schema=pa.schema([(n, pa.string()) for n in names]))
-        path = os.path.join(folder, f + ".parquet")
+        path = os.path.join(folder, f"{f}{part}.parquet")
         pq.write_table(table, path)
         os.utime(path, (1_700_000_000 + start + i, 1_700_000_000 + start + i))
 
@@ -95,6 +95,26 @@ def test_stream_restart_applies_each_file_once(spark, tmp_path):
     assert s3.state().version == s2.state().version
 
 
+def test_stream_takes_late_files_and_files_in_parts(spark, tmp_path):
+    run = new_run_folder(spark, "stream-late")
+    landing = str(tmp_path / "landing")
+    land(landing, [FILES[1]], extra=CHANGE_ROWS[2:3], part="-1")
+    land(landing, [FILES[2]], start=1)
+    s, schema = _stream(spark, run)
+    s.start(landing, f"{run}/ckpt", schema).awaitTermination()
+    # A version without a log entry, as a run leaves it that stops in between, does not count.
+    left = version_path(f"{run}/state", CONTACT_CENTERS.name, s.state().version + 1)
+    spark.createDataFrame(SNAPSHOT[:1], SNAP).write.parquet(left)
+    land(landing, [FILES[1]], start=2, extra=CHANGE_ROWS[3:4], part="-2")
+    land(landing, [FILES[0]], start=3)
+    again, _ = _stream(spark, run)
+    again.start(landing, f"{run}/ckpt", schema).awaitTermination()
+    assert rows(again.current()) == expected(spark)
+    # Another checkpoint folder reads every landed file anew; none is applied twice.
+    again.start(landing, f"{run}/ckpt2", schema).awaitTermination()
+    assert rows(again.current()) == expected(spark)
+
+
 def test_stream_stops_on_invalid_action(spark, tmp_path):
     run = new_run_folder(spark, "stream-bad")
     landing = str(tmp_path / "landing")
