@@ -4,7 +4,8 @@ A k-mer is five words in a row, labelled with how often it stood earlier in
 the text. Each of several hash functions picks the two k-mers with the smallest
 hashes and keeps them in text order. Texts of high edit similarity are likely
 to share such an ordered pair, texts with the same words in another order are
-not. Texts that share one are aligned word by word within a band.
+not. Texts that share one are aligned word by word within a band, unless other
+texts already link them.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ _random = np.random.default_rng(715_517)
 MULTIPLIERS = _random.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # For the alignment each word is one of these characters, which take two bytes in UTF-8.
 FIRST_CHARACTER, CHARACTERS = 0x80, 0x780
+# A text's marks tell which of these groups of characters it has: a bound on the edits between two texts.
+MARKS = 512
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -70,13 +73,13 @@ def order_sketches(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
-    """``docs`` written to the shared folder with a number per row, a digest of its words, its sketches and its letters.
+    """``docs`` written to the shared folder with a number per row, a digest of its words, its sketches, marks and letters.
 
     Columns of ``carry`` are stored as c0, c1, ...
     """
     own = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(carry)]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), *own, F.col(f"`{text}`").alias("text"))
-    made = [T.StructField("digest", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("letters", T.StringType())]
+    made = [T.StructField("digest", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("marks", T.ArrayType(T.LongType())), T.StructField("letters", T.StringType())]
     schema = T.StructType([*rows.schema.fields[:-1], *made])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,6 +88,8 @@ def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
                 words, starts = word_hashes([t or "" for t in part.column("text").to_pylist()], LETTERS)
                 letters = (words % np.uint64(CHARACTERS)).astype("<u4") + np.uint32(FIRST_CHARACTER)
                 spans = list(zip(starts.tolist(), starts[1:].tolist()))
+                marks = np.zeros((len(spans), MARKS), bool)
+                marks[np.repeat(np.arange(len(spans)), np.diff(starts)), words % np.uint64(CHARACTERS) % np.uint64(MARKS)] = True
                 long, found = order_sketches(words, starts)
                 sketches: list = [[]] * len(spans)
                 for i, values in zip(long.tolist(), found.tolist()):
@@ -92,6 +97,7 @@ def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
                 new = [
                     pa.array([hashlib.md5(words[a:b].tobytes()).digest() for a, b in spans], pa.binary()),
                     pa.array(sketches, pa.list_(pa.int64())),
+                    pa.array(np.packbits(marks, axis=1).view(np.int64).tolist(), pa.list_(pa.int64())),
                     pa.array([letters[a:b].tobytes().decode("utf-32-le") for a, b in spans], pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=schema.names)
@@ -101,27 +107,59 @@ def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
-def link_similar(stored: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between rows of different texts that are at least ``similarity`` alike when aligned.
+def _most_edits(a: str, b: str, similarity: float) -> str:
+    """SQL for the edits allowed between texts of ``a`` and ``b`` words."""
+    return f"cast(floor(greatest({a}, {b}) * {1 - similarity:.6f} + 0.000001) as int)"
 
-    Each text is compared with the first and the last row of every group that
-    shares a sketch, not with all of it: a group costs time in proportion to
-    its size, and its members meet through those two.
-    """
-    heads = stored.groupBy("digest").agg(F.min("row").alias("row")).select("row")
-    slots = stored.select("row", "sketches").join(heads, "row", "left_semi").select("row", F.explode("sketches").alias("slot"))
-    ends = slots.groupBy("slot").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
-    met = slots.join(ends, "slot").select("row", F.explode(F.array("first", "last")).alias("other"))
-    pairs = met.where("row <> other").select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct().checkpoint()
+
+def align(stored: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) of rows that are at least ``similarity`` alike when aligned."""
     wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
     spelled = stored.select("row", "letters").join(broadcast_if_small(wanted), "row", "left_semi")
     sized = pairs
     for side in ("a", "b"):
         sized = sized.join(spelled.select(F.col("row").alias(side), F.col("letters").alias(f"text_{side}")), side)
-    longest = "greatest(length(text_a), length(text_b))"
-    most = f"cast(floor({longest} * {1 - similarity:.6f} + 0.000001) as int)"
+    most = _most_edits("length(text_a)", "length(text_b)", similarity)
     near = sized.where(f"abs(length(text_a) - length(text_b)) <= {most}")
-    return near.where(f"levenshtein(text_a, text_b, {most}) >= 0").select("a", "b")
+    return near.where(f"levenshtein(text_a, text_b, {most}) >= 0").select(*pairs.columns)
+
+
+def similar_classes(stored: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) for rows of different texts that are linked by similar texts.
+
+    Any two rows that share a sketch are compared, unless they are already in one
+    class. First each row meets the first and the last row of its groups, which
+    links most copies in time proportional to a group's size. Where a group then
+    still has several classes, its rows outside the largest meet all others.
+    """
+    heads = stored.groupBy("digest").agg(F.min("row").alias("row")).select("row")
+    slots = stored.select("row", "sketches").join(heads, "row", "left_semi").select("row", F.explode("sketches").alias("slot"))
+    ends = slots.groupBy("slot").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+    shared = slots.join(ends, "slot").checkpoint()
+    met = shared.select("row", F.explode(F.array("first", "last")).alias("other")).where("row <> other")
+    pairs = met.select(F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b")).distinct().checkpoint()
+    classes = connected_components(align(stored, pairs, similarity))
+
+    inner = shared.where("row <> first and row <> last").select("slot", "row")
+    placed = inner.join(classes.withColumnRenamed("node", "row"), "row", "left").select("slot", "row", F.coalesce("component", "row").alias("class"))
+    sizes = placed.groupBy("slot", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("slot")
+    mixed = sizes.agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
+    members = placed.join(mixed.select("slot", "largest"), "slot").checkpoint()
+    if members.isEmpty():
+        return classes
+    looks = stored.select("row", F.length("letters").alias("size"), "marks").join(broadcast_if_small(members.select("row").distinct()), "row")
+    members = members.join(looks, "row").checkpoint()
+    others = members.where("class <> largest").select("slot", *(F.col(c).alias(f"other_{c}") for c in ("row", "class", "size", "marks")))
+    most = _most_edits("size", "other_size", similarity)
+    lacks = lambda x, y: " + ".join(f"bit_count({x}[{i}] & ~{y}[{i}])" for i in range(MARKS // 64))
+    # Each edit takes away one mark at most, and adds one at most.
+    near = f"abs(size - other_size) <= {most} and {lacks('marks', 'other_marks')} <= {most} and {lacks('other_marks', 'marks')} <= {most}"
+    once = "class <> other_class and (class = largest or row < other_row)"
+    met = members.withColumnRenamed("slot", "own_slot").join(broadcast_if_small(others), F.expr(f"own_slot = slot and {once} and {near}"))
+    pairs = met.selectExpr("row as a", "other_row as b", "class", "other_class").distinct().checkpoint()
+    merged = connected_components(align(stored, pairs, similarity).selectExpr("class as a", "other_class as b"))
+    moved = classes.join(merged.toDF("component", "further"), "component", "left").select("node", F.coalesce("further", "component").alias("component"))
+    return moved.union(merged.join(classes, "node", "left_anti")).checkpoint()
 
 
 def _classify(stored: DataFrame, key: str, similarity: float) -> DataFrame:
@@ -129,7 +167,7 @@ def _classify(stored: DataFrame, key: str, similarity: float) -> DataFrame:
 
     That is the row with the smallest key; null keys come last.
     """
-    links = connected_components(link_similar(stored, similarity)).withColumnRenamed("node", "head")
+    links = similar_classes(stored, similarity).withColumnRenamed("node", "head")
     heads = stored.groupBy("digest").agg(F.min("row").alias("head"))
     placed = stored.select("row", "digest", F.col(key).alias("key")).join(heads, "digest").join(links, "head", "left")
     placed = placed.select("row", "key", F.coalesce("component", "head").alias("class"))

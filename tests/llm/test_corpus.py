@@ -44,6 +44,21 @@ def test_near_copies_form_classes(spark):
     assert copies.find_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_within_a_family_of_one_template(spark):
+    # Made-up letters: 100 words in common and 40 of their own. Copies differ in every fifth own word, so that
+    # all runs of five words that they share are the template's.
+    template, texts = prose(40, 100), []
+    for i in range(12):
+        own = prose(50 + i, 40)
+        texts.append(" ".join(template + own))
+        if 0 < i < 11:
+            texts.append(" ".join(template + [f"new{i}" if j % 5 == 2 else w for j, w in enumerate(own)]))
+    classes = collections.defaultdict(list)
+    for r in copies.find_copies(frame(spark, texts)).collect():
+        classes[r.class_id].append(r.doc_id)
+    assert sorted(map(sorted, classes.values())) == [[0], *([i, i + 1] for i in range(1, 21, 2)), [21]]
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
