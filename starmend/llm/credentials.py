@@ -25,8 +25,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_=-]{19,}")
 # Forms that are long and random but public: digests of 128 to 512 bits and UUIDs.
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 UUID = re.compile(r"[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}", re.IGNORECASE)
-# Names in code and paths: parts of letters, or digits alone, joined by _ - or /.
+# Names in code and paths: parts of letters, or digits alone, joined by _ - or /. They are public if all their letters form words.
 IDENTIFIER = re.compile(r"(?:[A-Za-z]+[0-9]{0,4}|[0-9]+)(?:[_/=+-]+(?:[A-Za-z]+[0-9]{0,4}|[0-9]+))*[_/=+-]*")
+LETTERS = re.compile(r"[A-Za-z]+")
 CHARACTERS_PER_TOKEN = 2.0
 # Long strings are judged in parts of this size, which keeps the tokenizer's time linear.
 PART = 200
@@ -37,12 +38,20 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PIECE.pattern, mergeable_ranks={piece: i for i, piece in enumerate(load_ranks(path))}, special_tokens={})
 
 
+def count_tokens(value: str, encoding: tiktoken.Encoding) -> int:
+    return sum(len(encoding.encode_ordinary(value[i : i + PART])) for i in range(0, len(value), PART))
+
+
+def is_name(value: str, encoding: tiktoken.Encoding, least: float) -> bool:
+    """Whether ``value`` has the form of a name, and each run of letters in it is one token or packs ``least`` characters into each."""
+    return IDENTIFIER.fullmatch(value) is not None and all(len(x) >= least * n or n == 1 for x in LETTERS.findall(value) for n in [count_tokens(x, encoding)])
+
+
 def looks_random(value: str, encoding: tiktoken.Encoding, least: float = CHARACTERS_PER_TOKEN) -> bool:
     """Whether ``value`` packs fewer than ``least`` characters into a token and has no public form."""
-    if DIGEST.fullmatch(value) or UUID.fullmatch(value) or IDENTIFIER.fullmatch(value):
+    if DIGEST.fullmatch(value) or UUID.fullmatch(value):
         return False
-    tokens = sum(len(encoding.encode_ordinary(value[i : i + PART])) for i in range(0, len(value), PART))
-    return len(value) < least * tokens
+    return len(value) < least * count_tokens(value, encoding) and not is_name(value, encoding, least)
 
 
 def find_spans(text: str, encoding: tiktoken.Encoding, least: float = CHARACTERS_PER_TOKEN) -> list[tuple[int, int, str]]:
