@@ -112,7 +112,7 @@ def _terms_near(found: DataFrame) -> DataFrame:
 def revealing_spans(docs: DataFrame) -> DataFrame:
     """(id, extra): spans of terms that disclose an entity near them, for rows (id, text).
 
-    Probabilities are shares of documents. A pair of term and entity counts from
+    Probabilities are shares of different texts. A pair of term and entity counts from
     LEAST_CONTEXTS different surroundings on, so that copies of one text prove
     nothing.
     """
@@ -123,9 +123,10 @@ def revealing_spans(docs: DataFrame) -> DataFrame:
     pairs = together.where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "term").checkpoint()
     both = near.join(broadcast_if_small(pairs), ["entity", "term"]).select("entity", "term", "id").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     with_entity = near.select("entity", "id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    counted = both.join(with_entity, "entity").join(with_term, "term").crossJoin(F.broadcast(docs.agg(F.count(F.lit(1)).alias("n"))))
+    words = docs.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    with_term = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    texts = docs.select("id").distinct().agg(F.count(F.lit(1)).alias("n"))
+    counted = both.join(with_entity, "entity").join(with_term, "term").crossJoin(F.broadcast(texts))
     information = F.log(F.col("n") / F.col("n_entity"))
     mutual = F.log(F.col("n_both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
     strong = counted.select("entity", "term", (mutual / F.nullif(information, F.lit(0.0))).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
