@@ -27,7 +27,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"\p{L}{4,}"
-REACH = 80  # characters on either side of an entity whose terms are weighed
+REACH = 80  # characters on either side of an entity whose terms are weighed; those that disclose it are marked in the whole text
 LEAST_CONTEXTS = 5
 GENERALISE, REMOVE = 0.8, 0.95
 MASKS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "related": "[TERM]", "revealing": ""}
@@ -61,8 +61,8 @@ KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
-    """Every match of ``pattern`` in ``text``, as an array of (start, kind, end, value), in code points.
+def matches(text: Column, pattern: str, kind: str, keep: Callable[[Column], Column] = Column.isNotNull) -> Column:
+    """Every match of ``pattern`` in ``text`` whose value satisfies ``keep``, as an array of (start, kind, end, value), in code points.
 
     Splitting at the pattern gives the text between matches, so the lengths of
     both, added up, are the matches' places.
@@ -75,7 +75,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         end = start + F.length(x["value"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value"))
         # What follows the last match has no value, and adds no span.
-        return F.struct(F.coalesce(end, start).alias("at"), F.when(x["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(span))).alias("found"))
+        return F.struct(F.coalesce(end, start).alias("at"), F.when(keep(x["value"]), F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
     begin = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
     return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(hit, begin, place, lambda s: s["found"])).otherwise(none)
@@ -94,23 +94,24 @@ def entities(text: Column) -> Column:
 
 
 def _terms_near(found: DataFrame) -> DataFrame:
-    """(id, entity, context, term, start, end) of each term near an entity, for rows (id, text, e)."""
+    """(id, entity, context, term) of each term near an entity, for rows (id, text, e); an entity without has a null term."""
     e, text = F.col("e"), F.col("text")
     begin = F.greatest(e["start"] - REACH, F.lit(0))
     before = F.substring(text, (begin + 1).cast("int"), (e["start"] - begin).cast("int"))
     after = F.substring(text, (e["end"] + 1).cast("int"), F.lit(REACH))
-    # A term cut by the outer edge is left out; so is one that touches it.
-    left = F.filter(matches(before, TERM, "term"), lambda m: m["start"] > 0)
-    right = F.filter(matches(after, TERM, "term"), lambda m: m["end"] < REACH)
-    shift = lambda spans, by: F.transform(spans, lambda m: F.struct(F.lower(m["value"]).alias("term"), (m["start"] + by).alias("start"), (m["end"] + by).alias("end")))
-    near = F.concat(shift(left, begin), shift(right, e["end"]))
+    # A term cut by the outer edge is left out.
+    letter = F.lit(r"^\p{L}")
+    cut_left = (begin > 0) & F.rlike(F.substring(text, begin.cast("int"), F.lit(1)), letter)
+    cut_right = F.rlike(F.substring(text, (e["end"] + REACH + 1).cast("int"), F.lit(1)), letter)
+    left = F.filter(matches(before, TERM, "term"), lambda m: (m["start"] > 0) | ~cut_left)
+    right = F.filter(matches(after, TERM, "term"), lambda m: (m["end"] < REACH) | ~cut_right)
+    near = F.transform(F.concat(left, right), lambda m: F.lower(m["value"]))
     context = F.xxhash64(F.substring(before, -REACH // 2, REACH // 2), F.substring(after, 1, REACH // 2))
-    rows = found.select("id", F.lower(e["value"]).alias("entity"), context.alias("context"), F.explode(near).alias("t"))
-    return rows.select("id", "entity", "context", "t.*")
+    return found.select("id", F.lower(e["value"]).alias("entity"), context.alias("context"), F.explode_outer(near).alias("term"))
 
 
-def revealing_spans(docs: DataFrame) -> DataFrame:
-    """(id, extra): spans of terms that disclose an entity near them, for rows (id, text).
+def revealing_terms(docs: DataFrame) -> DataFrame:
+    """(id, extra): terms, with their kind, that disclose an entity of the same text, for rows (id, text).
 
     Probabilities are shares of different texts. A pair of term and entity counts from
     LEAST_CONTEXTS different surroundings on, so that copies of one text prove
@@ -119,31 +120,42 @@ def revealing_spans(docs: DataFrame) -> DataFrame:
     shared_root(docs.sparkSession)
     found = docs.select("id", "text", F.explode(entities(F.col("text"))).alias("e"))
     near = _terms_near(found).checkpoint()
-    together = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1))).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
+    together = near.where("term is not null").groupBy("entity", "term", "context").agg(F.count(F.lit(1))).groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"))
     pairs = together.where(F.col("contexts") >= LEAST_CONTEXTS).select("entity", "term").checkpoint()
-    both = near.join(broadcast_if_small(pairs), ["entity", "term"]).select("entity", "term", "id").distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
-    with_entity = near.select("entity", "id").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    holders = near.select("entity", "id").distinct()
+    with_entity = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
     words = docs.select("id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    with_term = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    words = words.join(broadcast_if_small(pairs.select("term").distinct()), "term").distinct().checkpoint()
+    with_term = words.groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    shared = holders.join(broadcast_if_small(pairs), "entity").join(words, ["id", "term"]).select("entity", "term", "id").checkpoint()
+    both = shared.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"))
     texts = docs.select("id").distinct().agg(F.count(F.lit(1)).alias("n"))
     counted = both.join(with_entity, "entity").join(with_term, "term").crossJoin(F.broadcast(texts))
     information = F.log(F.col("n") / F.col("n_entity"))
     mutual = F.log(F.col("n_both") * F.col("n") / (F.col("n_term") * F.col("n_entity")))
     strong = counted.select("entity", "term", (mutual / F.nullif(information, F.lit(0.0))).alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
     kind = F.when(F.col("disclosure") >= REMOVE, "revealing").otherwise("related")
-    spans = near.join(strong, ["entity", "term"]).select("id", F.struct("start", kind.alias("kind"), "end").alias("s"))
-    return spans.groupBy("id").agg(F.collect_set("s").alias("extra"))
+    found = shared.join(strong, ["entity", "term"]).select("id", F.struct("term", kind.alias("kind")).alias("t"))
+    return found.groupBy("id").agg(F.collect_set("t").alias("extra"))
+
+
+def _places(text: Column, terms: Column) -> Column:
+    """Spans of all places in ``text`` of ``terms``, an array of (term, kind)."""
+    names = F.transform(terms, lambda t: t["term"])
+    found = matches(text, TERM, "term", lambda value: F.array_contains(names, F.lower(value)))
+    of_kind = lambda m: F.transform(F.filter(terms, lambda t: t["term"] == F.lower(m["value"])), lambda t: F.struct(m["start"], t["kind"], m["end"]))
+    return F.when(terms.isNotNull(), F.flatten(F.transform(found, of_kind))).otherwise(F.expr(f"cast(array() as {SPANS})"))
 
 
 def find_private(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``private``: an array of (start, kind, end), in code points, end exclusive, by start.
 
     Kinds are those of KINDS, and ``related`` or ``revealing`` for a term that
-    discloses an entity near it. Spans of different kinds may overlap. Null and
+    discloses an entity of the text, wherever it stands. Spans of different kinds may overlap. Null and
     empty texts have none. A column named ``private`` is replaced.
     """
     identity, body = F.xxhash64(F.col(f"`{text}`")), F.coalesce(F.col(f"`{text}`"), F.lit(""))
-    extra = revealing_spans(docs.where(f"`{text}` is not null").select(identity.alias("id"), F.col(f"`{text}`").alias("text"))).checkpoint()
+    extra = revealing_terms(docs.where(f"`{text}` is not null").select(identity.alias("id"), F.col(f"`{text}`").alias("text"))).checkpoint()
     key, more = "_text_id", "_extra"
     while {key, more} & set(docs.columns):
         key, more = f"{key}_", f"{more}_"
@@ -151,7 +163,7 @@ def find_private(docs: DataFrame, text: str = "text") -> DataFrame:
     own = F.transform(entities(body), lambda m: F.struct(m["start"], m["kind"], m["end"]))
     # A stable order: by start, then base kinds as listed, then the others.
     rank = F.array(*map(F.lit, MASKS))
-    ranked = F.transform(F.concat(own, F.coalesce(more, F.expr(f"cast(array() as {SPANS})"))), lambda m: F.struct(m["start"], F.array_position(rank, m["kind"]).alias("rank"), m.alias("m")))
+    ranked = F.transform(F.concat(own, _places(body, F.col(more))), lambda m: F.struct(m["start"], F.array_position(rank, m["kind"]).alias("rank"), m.alias("m")))
     return joined.withColumn("private", F.transform(F.sort_array(ranked), lambda r: r["m"])).drop(key, more)
 
 
