@@ -9,7 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmend.llm import bpe, contamination, copies, credentials, licenses, passages, privacy, quality, recurrent, texts, wordpieces
+from starmend.llm import (
+    bpe,
+    contamination,
+    copies,
+    credentials,
+    fingerprints,
+    licenses,
+    negatives,
+    passages,
+    privacy,
+    quality,
+    recurrent,
+    texts,
+    vectors,
+    whitening,
+    wordpieces,
+)
 from starmend.sources.tables import read_parquet_table
 
 
@@ -111,3 +127,56 @@ def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: words removed because a passage of 35 words or more recurs, and a digest of what is kept."""
     kept = passages.remove_repeated(_texts(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return read_parquet_table(spark, folder, "embeddings")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Per anchor and positive: the rows of other labels that score nearly as high.
+
+    Every fiftieth row is an anchor. Every seventh has its label moved on by
+    one, as if it were mislabelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _vectors(spark, folder).select(
+        F.col("vec_id").cast("long").alias("id"), label.cast("long").alias("label"), vectors.scaled(F.col("embedding"), 256, bits=26).alias("vector")
+    )
+    return negatives.mine_negatives(rows, F.col("id") % 50 == 0)
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint, that of its text with a half replaced, and how alike they are."""
+    compared = fingerprints.compare_neighbours(_texts(spark, folder))
+    return compared.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("fingerprint")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, folder: str, most: int = 8) -> DataFrame:
+    """Per row and leading component: the whitened value, and how much of the variance the component explains."""
+    whole = _vectors(spark, folder).select("vec_id", vectors.scaled(F.col("embedding"), 1024, 100_000).alias("vector"))
+    rows, length = vectors.of_usual_length(whole, "vector")
+    fitted = whitening.fit(rows, "vector", length, most)
+    error = whitening.identity_error(rows, "vector", length, fitted)
+    shares = [float(v / fitted.trace) for v in fitted.values]
+    return (
+        whitening.whiten(rows, "vector", length, fitted)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(fitted.rows).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(shares).cast("array<double>"), F.col("place")).alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
