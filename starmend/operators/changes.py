@@ -151,7 +151,8 @@ def split_by_action(changes: DataFrame, action: str) -> DataFrame:
     return rows.drop(ACTION, SOURCE_FILE)
 
 
-def _null_safe(left: DataFrame, key: str, right_key: str):
+def matches_key(left: DataFrame, key: str, right_key: str) -> Column:
+    """Join condition on equal keys, where null equals null."""
     return left[key].eqNullSafe(F.col(right_key))
 
 
@@ -178,7 +179,7 @@ def fill_unknown(df: DataFrame, spec: TableSpec) -> DataFrame:
 def delete_keys(base: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows of ``base`` whose key equals none of ``keys[key]``; null matches null."""
     k = keys.select(F.col(key).alias(_WKEY)).distinct()
-    return base.join(k, _null_safe(base, key, _WKEY), "left_anti")
+    return base.join(k, matches_key(base, key, _WKEY), "left_anti")
 
 
 def replace_keys(base: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -204,6 +205,20 @@ def output_columns(
     return list(snapshot.columns) + extra
 
 
+def find_winners(changes: DataFrame, key: str, summary: ChangeSummary, order: str, as_key: str, as_order: str) -> DataFrame:
+    """Per changed key the greatest ``order``: broadcast if it is small, else stored once in the checkpoint folder."""
+    winners = changes.groupBy(F.col(key).alias(as_key)).agg(F.max(order).alias(as_order))
+    shared_root(winners.sparkSession)  # asked for whatever the size, so that small and large logs need the same
+    # At most one winner per change row: bound its size by the row count.
+    bound = summary.rows * (summary.max_key_bytes + ROW_OVERHEAD + 16)
+    if bound <= broadcast_limit(winners.sparkSession):
+        return F.broadcast(winners)
+    # Too big to broadcast: several joins read the winners, so they are
+    # materialized once in the shared checkpoint folder, which also cuts
+    # the lineage back to the change log and keeps their hash partitioning.
+    return winners.checkpoint(eager=True)
+
+
 def replay(
     snapshot: DataFrame,
     changes: DataFrame,
@@ -234,20 +249,10 @@ def replay(
         if SOURCE_FILE not in ch.columns:
             ch = ch.withColumn(SOURCE_FILE, F.lit(""))
         ch = ch.withColumn(_ORDER, replay_order(summary.files))
-        winners = ch.groupBy(F.col(key).alias(_WKEY)).agg(F.max(_ORDER).alias(_WIN))
-        shared_root(winners.sparkSession)  # asked for whatever the size, so that small and large logs need the same
-        # At most one winner per change row: bound its size by the row count.
-        bound = summary.rows * (summary.max_key_bytes + ROW_OVERHEAD + 16)
-        if bound <= broadcast_limit(winners.sparkSession):
-            winners = F.broadcast(winners)
-        else:
-            # Too big to broadcast: both joins below read the winners, so they are
-            # materialized once in the shared checkpoint folder, which also cuts
-            # the lineage back to the change log and keeps their hash partitioning.
-            winners = winners.checkpoint(eager=True)
-        survivors = snapshot.join(winners, _null_safe(snapshot, key, _WKEY), "left_anti")
+        winners = find_winners(ch, key, summary, _ORDER, _WKEY, _WIN)
+        survivors = snapshot.join(winners, matches_key(snapshot, key, _WKEY), "left_anti")
         kept = (
-            ch.join(winners, _null_safe(ch, key, _WKEY), "inner")
+            ch.join(winners, matches_key(ch, key, _WKEY), "inner")
             .where((F.col(_ORDER) == F.col(_WIN)) & (F.col(ACTION) != DELETE))
         )
         types = {f.name: f.dataType for f in ch.schema.fields}

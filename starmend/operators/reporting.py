@@ -83,3 +83,38 @@ def support_report(
 def sort_report(report: DataFrame) -> DataFrame:
     """Order by month, center name and department, ascending with nulls last."""
     return report.orderBy(*[F.asc_nulls_last(c) for c in REPORT_KEYS])
+
+
+def report_restatements(before: DataFrame, after: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """Per month, how a new state of the report differs from the one before.
+
+    A month is listed if any of its rows appears, vanishes or changes a measure;
+    call minutes that differ by up to ``tolerance`` count as unchanged.
+    ``changed_rows`` counts these rows, ``first_reported`` says that the month
+    had none before, and the changes are the month's totals after minus before.
+    """
+    measures = ["total_interactions", "total_calls", "total_call_duration"]
+
+    def signed(report: DataFrame, sign: int) -> DataFrame:
+        return report.select(*REPORT_KEYS, *((F.col(m) * sign).alias(m) for m in measures), F.lit(sign).alias("side"))
+
+    rows = (
+        signed(before, -1)
+        .unionByName(signed(after, 1))
+        .groupBy(*REPORT_KEYS)
+        .agg(*(F.sum(m).alias(m) for m in measures), F.min("side").alias("first"), F.max("side").alias("last"))
+    )
+    changed = (
+        (F.col("first") == F.col("last"))
+        | (F.col("total_interactions") != 0)
+        | (F.col("total_calls") != 0)
+        | (F.abs("total_call_duration") > tolerance)
+    )
+    months = rows.groupBy("month").agg(
+        (F.min("first") == 1).alias("first_reported"),
+        F.count_if(changed).alias("changed_rows"),
+        F.sum("total_interactions").alias("interactions_change"),
+        F.sum("total_calls").alias("calls_change"),
+        F.sum("total_call_duration").alias("call_duration_change"),
+    )
+    return months.where(F.col("changed_rows") > 0)

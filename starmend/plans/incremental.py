@@ -1,82 +1,24 @@
 """Incremental refresh: keep the replayed state between runs and merge only new change files.
 
-State folder layout::
-
-    <state>/tables/<table>/v000001/   Parquet: the table after every applied file,
-                                      before the ``Unknown`` fill and key repair
-    <state>/applied_files/            Parquet log, one row per applied file:
-                                      table, source_file, version, fills
-
-A run lists the change files not yet in the log, checks all of their actions
-(raising before any write), replays them over the latest state version in one
-pass, writes the next version, and then appends the log rows. The log append
-is the commit point: a run that dies before it leaves an unreferenced
-version, which the next run overwrites. The fill is not baked into the state;
-whether some applied file triggered it is kept in the log, and the fill is
-applied when the final tables are published. So merging files in several
-runs gives exactly the rows of one replay over all of them.
+A run lists the change files not yet in the state's log, checks all of their
+actions (raising before any write), and merges them into the partitions of the
+state that hold their keys (:mod:`starmend.plans.state`). The ``Unknown`` fill
+is not baked into the state: the log says whether some applied file triggered
+it, and it is applied when the final tables are published. So merging files in
+several runs, in whatever order, gives the rows of one replay over all of them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmend.operators.changes import fill_unknown, replay, summarize_many
+from starmend.operators.changes import summarize_many
 from starmend.plans.refresh import Replayed, check_inputs, publish_star
+from starmend.plans.state import TableState, append_log, apply_changes, as_table, read_log, state_rows, table_states
 from starmend.schema import SOURCE_FILE, TABLES
 from starmend.sources.files import check_format
 
-# ``part`` is the path of a landed file, which a stream applies one by one; null in refresh runs.
-LOG_SCHEMA = "table string, source_file string, version int, fills boolean, part string"
-
-
-@dataclass
-class TableState:
-    table: str
-    version: int
-    applied: set[str]
-    fills: bool
-    parts: set[str] = field(default_factory=set)
-
-
-def _log_path(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/applied_files"
-
-
-def version_path(state_dir: str, table: str, version: int) -> str:
-    return f"{state_dir.rstrip('/')}/tables/{table}/v{version:06d}"
-
-
-def read_log(spark: SparkSession, state_dir: str) -> list:
-    """Rows of the applied-files log (one per applied file); empty before the first run."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(state_dir)).collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return []
-
-
-def table_states(log: list) -> dict[str, TableState]:
-    states = {t: TableState(t, -1, set(), False) for t in TABLES}
-    for r in log:
-        s = states[r["table"]]
-        s.version = max(s.version, int(r["version"]))
-        if r["source_file"] is not None:
-            s.applied.add(r["source_file"])
-        if r["part"] is not None:
-            s.parts.add(r["part"])
-        s.fills = s.fills or bool(r["fills"])
-    return states
-
-
-def load_state(spark: SparkSession, state_dir: str, state: TableState) -> DataFrame:
-    return spark.read.parquet(version_path(state_dir, state.table, state.version))
-
 
 def new_changes(changes: DataFrame, state: TableState) -> DataFrame:
     """Change rows of files not applied yet (a ``NOT IN`` filter the Parquet scan can use)."""
@@ -90,8 +32,13 @@ def merge_new_files(
     snapshots: dict[str, DataFrame],
     changes: dict[str, DataFrame],
     state_dir: str,
+    partitions: int = 0,
 ) -> dict[str, TableState]:
-    """Apply every change file not yet in the log to the kept state; returns the new states."""
+    """Apply every change file not yet in the log to the kept state; returns the new states.
+
+    ``partitions`` is the number of partitions that each table is kept in from
+    the first run on; 0 lets the size of its snapshot decide.
+    """
     check_inputs(snapshots, changes)
     states = table_states(read_log(spark, state_dir))
     pending = {n: new_changes(changes[n], states[n]) for n in TABLES}
@@ -100,31 +47,21 @@ def merge_new_files(
         s.raise_if_invalid()
     log_rows = []
     for name, spec in TABLES.items():
-        st, summary = states[name], summaries[name]
-        if st.version >= 0 and summary.rows == 0:
+        state, summary = states[name], summaries[name]
+        if state.version < 0:
+            state.partitions = partitions
+        elif summary.rows == 0:
             continue
-        base = snapshots[name] if st.version < 0 else load_state(spark, state_dir, st)
-        if st.applied and summary.rows and summary.files[0] < max(st.applied):
-            # A new file goes before one applied earlier, which wins where both touch a key: start over.
-            merged = replay(snapshots[name], changes[name], spec, fill=False)
-        else:
-            merged = replay(base, pending[name], spec, summary, fill=False) if summary.rows else base
-        version = st.version + 1
-        merged.write.mode("overwrite").parquet(version_path(state_dir, name, version))
-        rows = [(name, f, version, f in summary.filling_files, None) for f in summary.files]
-        log_rows.extend(rows or [(name, None, version, False, None)])
-    if log_rows:
-        spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(state_dir))
+        log_rows += apply_changes(spark, state_dir, state, snapshots[name], pending[name], spec, summary)
+    if not log_rows:
+        return states
+    append_log(spark, state_dir, log_rows)
     return table_states(read_log(spark, state_dir))
 
 
 def current_tables(spark: SparkSession, state_dir: str, states: dict[str, TableState]) -> dict[str, DataFrame]:
     """The kept state of every table with the ``Unknown`` fill applied where it is due."""
-    out = {}
-    for name, st in states.items():
-        df = load_state(spark, state_dir, st)
-        out[name] = fill_unknown(df, TABLES[name]) if st.fills else df
-    return out
+    return {n: as_table(state_rows(spark, state_dir, s), TABLES[n], s.fills) for n, s in states.items()}
 
 
 def incremental_refresh(
@@ -134,9 +71,10 @@ def incremental_refresh(
     state_dir: str,
     out_dir: str,
     fmt: str = "parquet",
+    partitions: int = 0,
 ) -> dict[str, DataFrame]:
     """Merge newly arrived change files into the kept state and publish the four final tables."""
     check_format(fmt)
-    states = merge_new_files(spark, snapshots, changes, state_dir)
+    states = merge_new_files(spark, snapshots, changes, state_dir, partitions)
     tables = current_tables(spark, state_dir, states)
     return publish_star(spark, Replayed(tables, {}), out_dir, fmt)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep the replayed tables and the report current."""
 
-from starmend.streaming.replay_stream import ChangeStream
+from starmend.streaming.replay_stream import ChangeStream, announce
 
-__all__ = ["ChangeStream"]
+__all__ = ["ChangeStream", "announce"]

@@ -1,55 +1,59 @@
 """Apply change files continuously with Structured Streaming.
 
-Change files land in a folder as Parquet files holding whole change rows (with
-``action`` and ``source_file``), in any order; a change file may come in
-several parts. A file stream reads them, at most ``max_files_per_trigger`` per
-micro-batch. Each micro-batch goes to ``foreachBatch``, which merges its rows
-into the kept state: landed files already in the applied-files log are skipped
-(a micro-batch replayed after a restart applies nothing twice), the rest are
-checked and kept, a new state version is written, and the log rows commit it.
-Rows of a change file that comes after all applied ones are replayed over the
-latest version. Rows of an earlier one, or of one applied in part, must not
-win over later files, so all kept changes are then replayed over the snapshot
-in ``source_file`` order. Either way the state equals one replay over all that
-has landed. An invalid action raises inside the batch, which stops the query
-with the error naming the bad values.
-
-With ``report`` enabled, the support report is kept current as well: only
-the months touched by the batch (the old months of changed keys and the
-months of their new rows) are recomputed; the other months are carried over
-from the previous report version. When the first file with adds or updates
-arrives, the ``Unknown`` fill changes rows in every month, so all months are
-recomputed once.
+Change files hold whole change rows (with ``action`` and ``source_file``) as
+Parquet. A producer announces each one when all of it is written
+(:func:`announce`), and the stream applies it as a whole. Without announcements
+the stream watches the landing folder itself; each Parquet file there is then
+applied on its own, also if it is a part of a change file.
+
+Each micro-batch goes to ``foreachBatch``, which merges its rows into the kept
+state (:mod:`starmend.plans.state`) and so rewrites only the partitions that
+hold keys of the batch. Files already in the applied-files log are skipped, so
+a micro-batch replayed after a restart applies nothing twice. Files may come in
+any order: the state equals one replay over all that has landed. An invalid
+action raises inside the batch, which stops the query with the error naming the
+bad values.
+
+With ``dimensions``, the support report is kept current as well: only the
+months touched by a file (the old months of changed keys and the months of
+their new rows) are recomputed; the other months are carried over from the
+previous report version. When the first file with adds or updates arrives, the
+``Unknown`` fill changes rows in every month, so all months are recomputed
+once. What each file restated in the report is stored with it.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmend.functions.actions import ADD, UPDATE, normalize_action
 from starmend.functions.times import local_month, parse_utc
-from starmend.operators.changes import fill_unknown, replay, summarize_changes
-from starmend.operators.reporting import sort_report, support_report
+from starmend.operators.changes import matches_key, summarize_changes
+from starmend.operators.reporting import report_restatements, sort_report, support_report
 from starmend.operators.sizing import measured_bytes_many
-from starmend.plans.incremental import (
-    LOG_SCHEMA,
+from starmend.plans.refresh import repair_fact
+from starmend.plans.state import (
     TableState,
+    append_log,
+    apply_changes,
+    as_table,
+    from_snapshot,
     read_log,
+    state_rows,
     table_states,
-    version_path,
 )
-from starmend.plans.refresh import repair_fact
 from starmend.schema import ACTION, INTERACTIONS, SOURCE_FILE, TableSpec
 from starmend.sources.files import publish
 
 LANDED = "_landed_file"
+ANNOUNCEMENT = "path string"
 
 
-def _log_path(state_dir: str) -> str:
-    return f"{state_dir.rstrip('/')}/applied_files"
+def announce(spark: SparkSession, arrivals_dir: str, path: str) -> None:
+    """Tell a stream over ``arrivals_dir`` that the change file at ``path``, a Parquet file or folder, is complete."""
+    spark.createDataFrame([(path,)], ANNOUNCEMENT).coalesce(1).write.mode("append").parquet(arrivals_dir)
 
 
 def _in_months(month: Column, months: list) -> Column:
@@ -64,15 +68,6 @@ def _end_month() -> Column:
     return local_month(parse_utc(F.col("interaction_end")))
 
 
-def _report_path(state_dir: str, version: int) -> str:
-    return f"{state_dir.rstrip('/')}/report/v{version:06d}"
-
-
-def _changes_path(state_dir: str, version: int) -> str:
-    """Where the change rows that led to a state version are kept."""
-    return f"{state_dir.rstrip('/')}/changes/v{version:06d}"
-
-
 class ChangeStream:
     """Keeps one table's replayed state (and optionally the support report) current."""
 
@@ -84,6 +79,7 @@ class ChangeStream:
         spec: TableSpec = INTERACTIONS,
         dimensions: dict[str, DataFrame] | None = None,
         report_dir: str | None = None,
+        partitions: int = 0,
     ):
         self.spark = spark
         self.snapshot = snapshot
@@ -91,6 +87,7 @@ class ChangeStream:
         self.spec = spec
         self.dimensions = dimensions
         self.report_dir = report_dir
+        self.partitions = partitions
         self._dimension_sizes: dict[str, int] | None = None
 
     # --- state --------------------------------------------------------------------
@@ -98,116 +95,118 @@ class ChangeStream:
     def state(self) -> TableState:
         return table_states(read_log(self.spark, self.state_dir))[self.spec.name]
 
-    def raw_table(self, st: TableState | None = None) -> DataFrame:
-        st = st or self.state()
-        if st.version < 0:
-            return self.snapshot
-        return self.spark.read.parquet(version_path(self.state_dir, self.spec.name, st.version))
+    def _table(self, state: TableState, only: set[int] | None = None) -> DataFrame:
+        """The table in a state, filled where it is due; ``only`` limits it to some partitions."""
+        return as_table(state_rows(self.spark, self.state_dir, state, only), self.spec, state.fills)
 
     def current(self) -> DataFrame:
         """The table after every applied file, with the fill applied where it is due."""
-        st = self.state()
-        df = self.raw_table(st)
-        return fill_unknown(df, self.spec) if st.fills else df
+        state = self.state()
+        return self.snapshot if state.version < 0 else self._table(state)
 
     # --- report ---------------------------------------------------------------------
 
-    def _repaired(self, fact: DataFrame) -> DataFrame:
+    def _report_path(self, version: int) -> str:
+        return f"{self.state_dir}/report/v{version:06d}"
+
+    def _restatements_path(self, version: int) -> str:
+        return f"{self.state_dir}/restatements/v{version:06d}"
+
+    def _report_of(self, fact: DataFrame) -> DataFrame:
         d = self.dimensions
         if self._dimension_sizes is None:
             # The dimensions do not change while the stream runs: size them once.
             self._dimension_sizes = measured_bytes_many(d)
-        return repair_fact(fact, d["agents"], d["contact_centers"], d["service_categories"], self._dimension_sizes)
-
-    def _months(self, rows: DataFrame) -> DataFrame:
-        return rows.select(_end_month().alias("month"))
-
-    def _write_report(self, version: int, old: DataFrame | None, old_fills: bool, new: TableState, touched):
-        d = self.dimensions
-        new_fact = self.raw_table(new)
-        filled = fill_unknown(new_fact, self.spec) if new.fills else new_fact
-        previous = None
-        if old is not None and old_fills == new.fills:
-            try:
-                previous = self.spark.read.parquet(_report_path(self.state_dir, version - 1))
-            except AnalysisException:
-                previous = None
-        if previous is None:
-            report = support_report(
-                self._repaired(filled), d["contact_centers"], d["service_categories"], month=_end_month()
-            )
+        repaired = repair_fact(fact, d["agents"], d["contact_centers"], d["service_categories"], self._dimension_sizes)
+        return support_report(repaired, d["contact_centers"], d["service_categories"], month=_end_month())
+
+    def _restated_months(self, old: TableState, new: TableState, changes: DataFrame) -> list:
+        """Months that rows with changed keys were counted in, or are now."""
+        keys = changes.select(F.col(self.spec.key).alias("_tk")).distinct()
+        touched = {p for p, version in new.places.items() if version == new.version}
+        before = self._table(old, touched)
+        was = before.join(keys, matches_key(before, self.spec.key, "_tk"), "left_semi")
+        # The new rows of touched keys are among the adds and updates, so their
+        # months cover every month that the file can add rows to.
+        brought = changes.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE))
+        months = (rows.select(_end_month().alias("month")) for rows in (was, brought))
+        return [r["month"] for r in next(months).unionByName(next(months)).distinct().collect()]
+
+    def _write_report(self, old: TableState | None, new: TableState, changes: DataFrame | None) -> None:
+        """Store the report of a state that is not committed yet, and what it restates."""
+        fact = self._table(new)
+        before = None if old is None else self.spark.read.parquet(self._report_path(old.version))
+        if before is None or old.fills != new.fills:
+            report = self._report_of(fact)
         else:
-            key = self.spec.key
-            k = touched.select(F.col(key).alias("_tk")).distinct()
-            was = old.join(k, old[key].eqNullSafe(F.col("_tk")), "left_semi")
-            # The new rows of touched keys are among the batch's adds and updates,
-            # so their months cover every month the batch can add rows to.
-            brought = touched.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE))
-            months = [r[0] for r in self._months(was).unionByName(self._months(brought)).distinct().collect()]
-            # Only rows of the touched months are repaired and counted again.
-            fresh = support_report(
-                self._repaired(filled.where(_in_months(_end_month(), months))),
-                d["contact_centers"],
-                d["service_categories"],
-                month=_end_month(),
-            )
-            report = previous.where(~_in_months(F.col("month"), months)).unionByName(fresh)
-        report.write.mode("overwrite").parquet(_report_path(self.state_dir, version))
+            months = self._restated_months(old, new, changes)
+            # Only rows of these months are repaired and counted again.
+            fresh = self._report_of(fact.where(_in_months(_end_month(), months)))
+            report = before.where(~_in_months(F.col("month"), months)).unionByName(fresh)
+        report.write.mode("overwrite").parquet(self._report_path(new.version))
+        stored = self.spark.read.parquet(self._report_path(new.version))
+        if before is not None:
+            restated = report_restatements(before, stored)
+            files = ", ".join(sorted(new.applied - old.applied)) or max(new.applied)
+            restated.select(F.lit(files).alias(SOURCE_FILE), "*").write.mode("overwrite").parquet(self._restatements_path(new.version))
         if self.report_dir:
-            stored = self.spark.read.parquet(_report_path(self.state_dir, version))
             publish(sort_report(stored), f"{self.report_dir.rstrip('/')}/support_report", "parquet")
 
     def report(self) -> DataFrame:
-        st = self.state()
-        return sort_report(self.spark.read.parquet(_report_path(self.state_dir, max(st.version, 0))))
+        return sort_report(self.spark.read.parquet(self._report_path(max(self.state().version, 0))))
+
+    def restatements(self) -> DataFrame:
+        """Per applied file and report month, what the file changed in the report."""
+        versions = range(1, self.state().version + 1)
+        if not versions:
+            report = self.report()
+            return report_restatements(report, report).select(F.lit("").alias(SOURCE_FILE), "*")
+        return self.spark.read.parquet(*map(self._restatements_path, versions))
 
     def initialize(self) -> None:
         """Write version 0 (the snapshot) and, with a report, its first report, once."""
-        st = self.state()
-        if st.version >= 0:
+        if self.state().version >= 0:
             return
-        self.snapshot.write.mode("overwrite").parquet(version_path(self.state_dir, self.spec.name, 0))
-        v0 = TableState(self.spec.name, 0, set(), False)
+        first = TableState(self.spec.name, partitions=self.partitions)
+        nothing = from_snapshot(self.snapshot).limit(0)
+        rows = apply_changes(
+            self.spark, self.state_dir, first, self.snapshot, nothing, self.spec, summarize_changes(nothing, self.spec)
+        )
         if self.dimensions is not None:
-            self._write_report(0, None, False, v0, None)
-        self.spark.createDataFrame([(self.spec.name, None, 0, False, None)], LOG_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).parquet(_log_path(self.state_dir))
+            self._write_report(None, table_states(rows)[self.spec.name], None)
+        append_log(self.spark, self.state_dir, rows)
 
     # --- micro-batches ------------------------------------------------------------------
 
+    def _apply(self, changes: DataFrame, landed: list[tuple[str, str]]) -> None:
+        """Merge change rows that came from the ``landed`` (source file, path) and commit them."""
+        log = read_log(self.spark, self.state_dir)
+        old = table_states(log)[self.spec.name]
+        summary = summarize_changes(changes, self.spec)
+        rows = apply_changes(self.spark, self.state_dir, old, self.snapshot, changes, self.spec, summary, landed)
+        if self.dimensions is not None:
+            self._write_report(old, table_states([*log, *rows])[self.spec.name], changes)
+        append_log(self.spark, self.state_dir, rows)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch's landed files that are not applied yet; skip the rest."""
+        """Merge the batch's landed files that are not applied yet; skip the rest.
+
+        All actions are checked first. With a report, change files are applied
+        one by one in order, so that each one's restatements are known.
+        """
         self.initialize()
-        st = self.state()
+        parts = self.state().parts
         batch = batch.persist()
         try:
-            fresh = batch.where(~F.col(LANDED).isin(*sorted(st.parts))) if st.parts else batch
-            pending = fresh.drop(LANDED)
-            summary = summarize_changes(pending, self.spec)
-            summary.raise_if_invalid()
-            if summary.rows == 0:
-                return
-            old = self.raw_table(st)
-            version = st.version + 1
-            pending.write.mode("overwrite").parquet(_changes_path(self.state_dir, version))
-            if st.applied and summary.files[0] <= max(st.applied):
-                kept = self.spark.read.parquet(*(_changes_path(self.state_dir, v) for v in range(1, version + 1)))
-                first = self.spark.read.parquet(version_path(self.state_dir, self.spec.name, 0))
-                merged = replay(first, kept, self.spec, fill=False)
-            else:
-                merged = replay(old, pending, self.spec, summary, fill=False)
-            merged.write.mode("overwrite").parquet(version_path(self.state_dir, self.spec.name, version))
-            landed = fresh.select(F.coalesce(SOURCE_FILE, F.lit("")), LANDED).distinct().collect()
-            rows = [(self.spec.name, f, version, f in summary.filling_files, part) for f, part in landed]
-            new = TableState(
-                self.spec.name, version, st.applied | set(summary.files), st.fills or summary.fills
-            )
-            if self.dimensions is not None:
-                self._write_report(version, old, st.fills, new, pending)
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-                _log_path(self.state_dir)
-            )
+            fresh = batch.where(~F.col(LANDED).isin(*sorted(parts))) if parts else batch
+            summarize_changes(fresh, self.spec).raise_if_invalid()
+            name = F.coalesce(SOURCE_FILE, F.lit(""))
+            landed = sorted(map(tuple, fresh.select(name, LANDED).distinct().collect()))
+            if self.dimensions is None and landed:
+                self._apply(fresh.drop(LANDED), landed)
+            elif landed:
+                for file in sorted({f for f, _ in landed}):
+                    self._apply(fresh.where(name == file).drop(LANDED), [(f, path) for f, path in landed if f == file])
         finally:
             batch.unpersist()
 
@@ -219,15 +218,26 @@ class ChangeStream:
         max_files_per_trigger: int = 1,
         available_now: bool = True,
         processing_time: str = "1 minute",
+        announced: bool = False,
     ) -> StreamingQuery:
-        """Start the file stream over ``landing_dir``; ``available_now`` processes what is there and stops."""
+        """Start the file stream over ``landing_dir``; ``available_now`` processes what is there and stops.
+
+        With ``announced``, the folder holds announcements of change files, each of which is then read as a whole.
+        """
         self.initialize()
+
+        def apply_announced(batch: DataFrame, batch_id: int) -> None:
+            for path in sorted(r["path"] for r in batch.distinct().collect()):
+                self.apply_batch(self.spark.read.schema(schema).parquet(path).withColumn(LANDED, F.lit(path)), batch_id)
+
         stream = (
-            self.spark.readStream.schema(schema)
+            self.spark.readStream.schema(ANNOUNCEMENT if announced else schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir)
-            .select("*", F.col("_metadata.file_path").alias(LANDED))
         )
-        writer = stream.writeStream.foreachBatch(self.apply_batch).option("checkpointLocation", checkpoint_dir)
+        if not announced:
+            stream = stream.select("*", F.col("_metadata.file_path").alias(LANDED))
+        apply = apply_announced if announced else self.apply_batch
+        writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
         return writer.start()

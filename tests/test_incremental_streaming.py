@@ -8,14 +8,17 @@ from collections import Counter
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from starmend.operators.changes import replay
-from starmend.plans.incremental import incremental_refresh, read_log, version_path
+from starmend.operators.changes import replay, summarize_changes
+from starmend.plans.incremental import incremental_refresh, merge_new_files
+from starmend.plans.state import as_table, from_snapshot, merge_rows, read_log, state_rows, version_path
 from starmend.schema import CONTACT_CENTERS, TABLES
 from starmend.sources.locations import new_run_folder
-from starmend.streaming import ChangeStream
+from starmend.streaming import ChangeStream, announce
 
 SNAP = "contact_center_id string, contact_center_name string, location string"
 CHANGES = SNAP + ", action string, source_file string"
@@ -124,3 +127,59 @@ def test_stream_stops_on_invalid_action(spark, tmp_path):
     q = s.start(landing, f"{run}/ckpt", schema)
     with pytest.raises(StreamingQueryException, match="upsert"):
         q.awaitTermination()
+
+
+def test_a_small_file_rewrites_few_partitions(spark):
+    folder = f"{new_run_folder(spark, 'state-test')}/state"
+    snapshots = {t: spark.createDataFrame([], TABLES[t].schema) for t in TABLES}
+    logs = {t: spark.createDataFrame([], TABLES[t].schema.add("action", "string").add("source_file", "string")) for t in TABLES}
+    centers = [(f"C{i}", f"name {i}", None) for i in range(200)]
+    snapshots["contact_centers"] = spark.createDataFrame(centers, SNAP)
+    merge_new_files(spark, snapshots, logs, folder, partitions=16)
+    small = [("C7", "seven", "x", "update", FILES[0]), ("C8", None, None, "delete", FILES[0])]
+    logs["contact_centers"] = spark.createDataFrame(small, CHANGES)
+    state = merge_new_files(spark, snapshots, logs, folder)["contact_centers"]
+    assert state.partitions == 16
+    written = set(os.listdir(version_path(folder.removeprefix("file:"), "contact_centers", 1)))
+    assert 1 <= len([name for name in written if name.startswith("key_partition")]) <= 2
+    assert 1 <= sum(v == 1 for v in state.places.values()) <= 2
+    got = rows(as_table(state_rows(spark, folder, state), CONTACT_CENTERS, state.fills))
+    assert got == rows(replay(snapshots["contact_centers"], logs["contact_centers"], CONTACT_CENTERS))
+    # A file that empties its partition, and one that brings an earlier file's rows later.
+    everything = [(f"C{i}", None, None, "delete", FILES[2]) for i in range(200)] + [("C9", "late", "y", "add", FILES[1])]
+    logs["contact_centers"] = spark.createDataFrame(small + everything, CHANGES)
+    state = merge_new_files(spark, snapshots, logs, folder)["contact_centers"]
+    assert rows(as_table(state_rows(spark, folder, state), CONTACT_CENTERS, state.fills)) == Counter()
+
+
+@given(st.lists(st.tuples(st.sampled_from(["C1", "C2", None]), st.sampled_from(["add", "update", "delete"]), st.integers(0, 3)), min_size=1, max_size=9), st.randoms())
+@settings(max_examples=12, deadline=None)
+def test_parts_merged_in_any_order_equal_one_replay(spark, changes, order):
+    """Every row is a part of its own, merged in random order."""
+    snapshot = spark.createDataFrame(SNAPSHOT, SNAP)
+    made = [(key, f"name {i}", None, action, f"contact_centers_{file}.csv") for i, (key, action, file) in enumerate(changes)]
+    want = rows(replay(snapshot, spark.createDataFrame(made, CHANGES), CONTACT_CENTERS, fill=False))
+    order.shuffle(made)
+    kept, applied = from_snapshot(snapshot), set()
+    for part in made:
+        change = spark.createDataFrame([part], CHANGES)
+        kept = merge_rows(kept, change, CONTACT_CENTERS, summarize_changes(change, CONTACT_CENTERS), applied)
+        applied.add(part[4])
+        kept = spark.createDataFrame(kept.collect(), kept.schema)
+    assert rows(as_table(kept, CONTACT_CENTERS, False)) == want
+
+
+def test_an_announced_file_in_three_parts_is_applied_once(spark, tmp_path):
+    run = new_run_folder(spark, "stream-announced")
+    for f in FILES:
+        data = spark.createDataFrame([r for r in CHANGE_ROWS if r[4] == f], CHANGES)
+        data.repartition(3).write.parquet(f"{run}/landing/{f}")
+    s, schema = _stream(spark, run)
+    # The first file is complete; the second lies there unannounced.
+    announce(spark, f"{run}/arrivals", f"{run}/landing/{FILES[0]}")
+    s.start(f"{run}/arrivals", f"{run}/ckpt", schema, announced=True).awaitTermination()
+    assert (s.state().version, s.state().applied) == (1, {FILES[0]})
+    for f in (FILES[1], FILES[1], FILES[2]):
+        announce(spark, f"{run}/arrivals", f"{run}/landing/{f}")
+    s.start(f"{run}/arrivals", f"{run}/ckpt", schema, announced=True).awaitTermination()
+    assert s.state().version == 3 and rows(s.current()) == expected(spark)
