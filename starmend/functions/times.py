@@ -109,3 +109,13 @@ def local_month(instant: Column | str, zone: str = EASTERN) -> Column:
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed minutes between two instants (not between wall clocks), as a double."""
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(60_000_000.0)
+
+
+def local_midnight(day: Column | str, zone: str = EASTERN) -> Column:
+    """Instant at which a calendar day begins in ``zone``."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * 86_400), zone)
+
+
+def local_day(instant: Column | str, zone: str = EASTERN) -> Column:
+    """Calendar day in ``zone`` at an instant."""
+    return local_wall_clock(instant, zone).cast("date")

@@ -34,7 +34,10 @@ from starmend.operators.changes import (
     replace_keys,
     replay,
     split_by_action,
+    summarize_many,
 )
+from starmend.operators.feeds import table_changes
+from starmend.operators.history import value_history
 from starmend.operators.integrity import orphan_references
 from starmend.operators.reporting import (
     join_contact_center as _join_center,
@@ -436,6 +439,39 @@ def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     return localize_fact(load_snapshot(spark, data_dir, "interactions"))
 
 
+# --- history and feeds ------------------------------------------------------------------
+
+
+def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of agents' home centers and of centers' names, with the files and months that began and ended them."""
+    tracked = {"agents": "contact_center_id", "contact_centers": "contact_center_name"}
+    logs = {table: (load_changes(spark, data_dir, table), TABLES[table]) for table in tracked}
+    for summary in summarize_many(logs).values():
+        summary.raise_if_invalid()
+    return _union(
+        [
+            value_history(load_snapshot(spark, data_dir, table), logs[table][0], TABLES[table], column).select(
+                F.lit(table).alias("dimension"), "*"
+            )
+            for table, column in tracked.items()
+        ]
+    )
+
+
+def export_fact_changes(spark: SparkSession, data_dir: str, months: str = "202601, 202602") -> DataFrame:
+    """What the latest refresh changed in the final interactions since one with the files of ``months`` only.
+
+    The rows are written as a change file, which is read back.
+    """
+    snapshots, changes = load_star(spark, data_dir)
+    out = new_run_folder(spark, "feed")
+    old = refresh(spark, snapshots, changes, f"{out}/old", "parquet", months=months)["interactions"]
+    new = refresh(spark, snapshots, changes, f"{out}/new", "parquet")["interactions"]
+    feed = f"{out}/delta/interactions_delta_feed.csv"
+    publish(table_changes(old, new, INTERACTIONS.key), feed, "csv")
+    return read_published(spark, feed, "csv", INTERACTIONS)
+
+
 # --- audits --------------------------------------------------------------------------
 
 

@@ -569,7 +569,109 @@ LOAD_SNAPSHOT_CSV_SQL = "SELECT " + ", ".join(
     for c in FACT_COLUMNS
 ) + " FROM interactions"
 
+# --- staffing, history and feeds ---------------------------------------------------------------------------
+
+
+def _midnight(day: str) -> str:
+    """Naive UTC TIMESTAMP at which a day begins in America/New_York."""
+    return f"timezone('UTC', timezone('America/New_York', CAST({day} AS TIMESTAMP)))"
+
+
+def _day_slices(table: str, key: str, end: str, condition: str) -> str:
+    """CTEs ending in ``slices``: the time from interaction_start to ``end``, cut at Eastern midnight."""
+    return f"""spans AS (
+  SELECT {key} AS k, {_instant('interaction_start')} AS s, {_instant(end)} AS e FROM interactions_replayed
+  WHERE {key} IN (SELECT {key} FROM {table}_replayed) AND {condition}
+),
+days AS (
+  SELECT k, s, e, CAST(unnest(generate_series(date_trunc('day', {_eastern('s')}),
+                                              date_trunc('day', {_eastern("e - INTERVAL 1 MICROSECOND")}), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM spans WHERE e > s
+),
+slices AS (SELECT k, day, greatest(s, {_midnight('day')}) AS s, least(e, {_midnight('day + 1')}) AS e FROM days)"""
+
+
+PEAK_CONCURRENT_CALLS_SQL = _with(
+    _replay_ctes("interactions"),
+    _replay_ctes("contact_centers"),
+    _day_slices("contact_centers", "contact_center_id", "interaction_end", "lower(channel) = 'phone'"),
+    "starts AS (SELECT DISTINCT k, day, s FROM slices)",
+    "counts AS (SELECT a.k, a.day, a.s, count(*) AS n FROM starts a JOIN slices b "
+    "ON a.k = b.k AND a.day = b.day AND b.s <= a.s AND b.e > a.s GROUP BY a.k, a.day, a.s)",
+) + """SELECT k AS contact_center_id, day, n AS peak_calls, s AS peak_start FROM counts
+QUALIFY row_number() OVER (PARTITION BY k, day ORDER BY n DESC, s) = 1"""
+
+# Handled time: each slice adds what lies behind the latest end before it.
+AGENT_UTILIZATION_SQL = _with(
+    _replay_ctes("interactions"),
+    _replay_ctes("agents"),
+    _day_slices("agents", "agent_id", "agent_resolution_timestamp", "TRUE"),
+    "covered AS (SELECT k, day, s, e, max(e) OVER (PARTITION BY k, day ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) "
+    "AS before FROM slices)",
+    "totals AS (SELECT k, day, count(*) AS n, sum(greatest(date_diff('microsecond', greatest(s, coalesce(before, s)), e), 0)) / 60e6 AS busy, "
+    "date_diff('microsecond', min(s), max(e)) / 60e6 AS whole FROM covered GROUP BY k, day)",
+) + """SELECT k AS agent_id, day, n AS interactions, busy AS handled_minutes, whole AS working_minutes, busy / whole AS utilization
+FROM totals"""
+
+
+def _history_sql(table: str, column: str) -> str:
+    """Versions found state by state: every member's values after every file."""
+    log, key, _, _ = TABLES[table]
+    act = _norm("action")
+    month = "substr({m}, 1, 4) || '-' || substr({m}, 5, 2)"
+    return f"""(WITH files AS (
+  SELECT CAST(NULL AS VARCHAR) AS file, 0 AS i
+  UNION ALL SELECT source_file, row_number() OVER (ORDER BY source_file) FROM (SELECT DISTINCT source_file FROM {log})
+),
+touched AS (
+  SELECT {key} AS k, i, source_file, max(CASE {act} WHEN 'add' THEN 3 WHEN 'update' THEN 2 ELSE 1 END) AS p
+  FROM {log} JOIN files ON file = source_file GROUP BY ALL
+),
+members AS (SELECT {key} AS k FROM {table} UNION SELECT k FROM touched),
+latest AS (
+  SELECT m.k, f.i, max(t.i) AS at FROM members m CROSS JOIN files f
+  LEFT JOIN touched t ON t.k IS NOT DISTINCT FROM m.k AND t.i <= f.i GROUP BY m.k, f.i
+),
+present AS (
+  SELECT DISTINCT l.k, l.i, coalesce(s.{column}, 'Unknown') AS v
+  FROM latest l JOIN {table} s ON s.{key} IS NOT DISTINCT FROM l.k WHERE l.at IS NULL
+  UNION
+  SELECT l.k, l.i, coalesce(c.{column}, 'Unknown')
+  FROM latest l JOIN touched t ON t.k IS NOT DISTINCT FROM l.k AND t.i = l.at
+  JOIN {log} c ON c.{key} IS NOT DISTINCT FROM t.k AND c.source_file = t.source_file
+    AND CASE {_norm('c.action')} WHEN 'add' THEN 3 WHEN 'update' THEN 2 ELSE 1 END = t.p
+  WHERE t.p > 1
+),
+runs AS (SELECT *, i - row_number() OVER (PARTITION BY k, v ORDER BY i) AS run FROM present),
+versions AS (SELECT k, v, min(i) AS first, max(i) + 1 AS behind FROM runs GROUP BY k, v, run)
+SELECT '{table}' AS dimension, k AS member_id, v AS value, a.file AS from_file, b.file AS to_file,
+       {month.replace('{m}', _batch_month('a.file'))} AS from_month, {month.replace('{m}', _batch_month('b.file'))} AS to_month
+FROM versions JOIN files a ON a.i = first LEFT JOIN files b ON b.i = behind)"""
+
+
+DIMENSION_HISTORY_SQL = (
+    _history_sql("agents", "contact_center_id") + "\nUNION ALL\n" + _history_sql("contact_centers", "contact_center_name")
+)
+
+_STAR_BEFORE = _with(_star_ctes(_months_filter(["202601", "202602"]))) + "SELECT * FROM final_fact"
+_STAR_NOW = _with(STAR) + "SELECT * FROM final_fact"
+
+EXPORT_FACT_CHANGES_SQL = f"""WITH was AS MATERIALIZED ({_STAR_BEFORE}),
+now AS MATERIALIZED ({_STAR_NOW}),
+ids AS (SELECT DISTINCT interaction_id AS id FROM (SELECT * FROM was EXCEPT ALL SELECT * FROM now)
+        UNION SELECT interaction_id FROM (SELECT * FROM now EXCEPT ALL SELECT * FROM was))
+SELECT now.*, CASE WHEN EXISTS (SELECT 1 FROM was WHERE was.interaction_id IS NOT DISTINCT FROM now.interaction_id)
+                   THEN 'update' ELSE 'add' END AS action
+FROM now JOIN ids ON now.interaction_id IS NOT DISTINCT FROM id
+UNION ALL
+SELECT id, {', '.join('NULL' for _ in FACT_COLUMNS[1:])}, 'delete' FROM ids
+WHERE NOT EXISTS (SELECT 1 FROM now WHERE now.interaction_id IS NOT DISTINCT FROM id)"""
+
 REFERENCE_SQL = {
+    "peak_concurrent_calls": PEAK_CONCURRENT_CALLS_SQL,
+    "agent_utilization": AGENT_UTILIZATION_SQL,
+    "dimension_history": DIMENSION_HISTORY_SQL,
+    "export_fact_changes": EXPORT_FACT_CHANGES_SQL,
     "replay_interactions": REPLAY_INTERACTIONS_SQL,
     "stream_interaction_changes": REPLAY_INTERACTIONS_SQL,
     "final_agents": FINAL_AGENTS_SQL,
