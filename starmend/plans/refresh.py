@@ -11,13 +11,14 @@ their replay.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmend.functions.times import localize_text, parse_utc
-from starmend.operators.changes import ChangeSummary, replay, summarize_many
+from starmend.operators.changes import UNKNOWN, ChangeSummary, replay, summarize_many
 from starmend.operators.sizing import measured_bytes_many
 from starmend.operators.integrity import repair_foreign_keys
 from starmend.operators.reporting import sort_report, support_report
@@ -31,11 +32,12 @@ from starmend.schema import (
     SERVICE_CATEGORIES,
     TABLES,
     StarSchemaError,
+    TableSpec,
     require_columns,
 )
 from starmend.sources.batches import select_months
 from starmend.sources.changefiles import load_star_csv
-from starmend.sources.files import check_format, publish, read_published
+from starmend.sources.files import NULL_SPELLINGS, check_format, publish, read_published
 
 FINAL_SUFFIX = "_final"
 REPORT_NAME = "support_report"
@@ -153,19 +155,45 @@ def final_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}{FINAL_SUFFIX}"
 
 
+def unknown_in_text(df: DataFrame) -> DataFrame:
+    """Every column as text, with ``Unknown`` for each null."""
+    return df.select(*(F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in df.columns))
+
+
+def _read_final(spark: SparkSession, out_dir: str, spec: TableSpec, fmt: str) -> DataFrame:
+    """A final table with its declared types; times written as ``Unknown`` are null again, like other typed values."""
+    table = read_published(spark, final_path(out_dir, spec.name), fmt, spec)
+    times = [c for c in spec.time_columns if c in table.columns]
+    return table.withColumns({c: F.nullif(F.col(c), F.lit(UNKNOWN)) for c in times}) if times else table
+
+
 def publish_star(
-    spark: SparkSession, replayed: Replayed, out_dir: str, fmt: str = "parquet", bad_times: str = "null"
+    spark: SparkSession,
+    replayed: Replayed,
+    out_dir: str,
+    fmt: str = "parquet",
+    bad_times: str = "null",
+    unknown_typed: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the four final tables and return them as read back from storage.
 
+    With ``unknown_typed``, tables whose replay filled null text with ``Unknown``
+    show missing numbers, dates and times that way too; only CSV can hold that.
+
     The dimensions are written first and sized from what was written, so the
     fact's repair joins read stored tables instead of replaying them again.
     """
+    if unknown_typed and fmt != "csv":
+        raise ValueError(f"{UNKNOWN} in typed columns needs CSV, not {fmt}")
+
+    def exported(df: DataFrame, table: str) -> DataFrame:
+        return unknown_in_text(df) if unknown_typed and replayed.summaries[table].fills else df
+
     final = {}
     for spec in DIMENSIONS:
         path = final_path(out_dir, spec.name)
-        publish(replayed.tables[spec.name], path, fmt)
-        final[spec.name] = read_published(spark, path, fmt, spec)
+        publish(exported(replayed.tables[spec.name], spec.name), path, fmt)
+        final[spec.name] = _read_final(spark, out_dir, spec, fmt)
     sizes = replayed.sizes or measured_bytes_many({d.name: final[d.name] for d in DIMENSIONS})
     fact = localize_fact(
         repair_fact(
@@ -178,8 +206,8 @@ def publish_star(
         bad_times,
     )
     path = final_path(out_dir, INTERACTIONS.name)
-    publish(fact, path, fmt)
-    final[INTERACTIONS.name] = read_published(spark, path, fmt, INTERACTIONS)
+    publish(exported(fact, INTERACTIONS.name), path, fmt)
+    final[INTERACTIONS.name] = _read_final(spark, out_dir, INTERACTIONS, fmt)
     return final
 
 
@@ -208,16 +236,20 @@ def refresh_folder(
     fmt: str = "csv",
     months: str | None = None,
     bad_times: str = "null",
+    nulls: Collection[str] = NULL_SPELLINGS,
+    unknown_typed: bool = False,
 ) -> dict[str, DataFrame]:
     """Refresh from a folder of CSV files: ``initial/<table>.csv`` and ``delta/<table>_*.csv``.
 
     Change files of unselected months are never opened. Files are read by
     header name, so their columns may be reordered, missing or extra; a new
     column is kept when a file holding adds or updates brings it. Every action
-    of every selected file is checked before anything is written.
+    of every selected file is checked before anything is written. ``nulls`` are
+    the texts that stand for a missing value, besides the empty one;
+    ``unknown_typed`` is passed to :func:`publish_star`.
     """
     check_format(fmt)
-    snapshots, files = load_star_csv(spark, data_dir, months)
+    snapshots, files = load_star_csv(spark, data_dir, months, nulls)
     summaries = summarize_many({n: (files[n].rows, TABLES[n]) for n in TABLES})
     for s in summaries.values():
         s.raise_if_invalid()
@@ -225,12 +257,12 @@ def refresh_folder(
         n: replay(snapshots[n], files[n].rows, spec, summaries[n], columns=files[n].kept_columns(snapshots[n].columns, summaries[n]))
         for n, spec in TABLES.items()
     }
-    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt, bad_times)
+    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt, bad_times, unknown_typed)
 
 
 def load_final(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four published final tables of a refresh, read with their declared types."""
-    return {n: read_published(spark, final_path(out_dir, n), fmt, s) for n, s in TABLES.items()}
+    return {n: _read_final(spark, out_dir, s, fmt) for n, s in TABLES.items()}
 
 
 def build_report(

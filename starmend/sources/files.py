@@ -12,6 +12,8 @@ and a lone space in a numeric field becomes null instead of failing the load.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,6 +54,13 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Texts that exports commonly write for a missing value.
+NULL_SPELLINGS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+
 def check_format(fmt: str) -> str:
     if fmt not in FORMATS:
         raise ValueError(f"Unsupported format: {fmt!r}; use one of {', '.join(FORMATS)}")
@@ -84,14 +93,21 @@ def publish(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def read_csv_text(
-    spark: SparkSession, path: str | list[str], empty_as_null: bool = True, multi_line: bool = False
+    spark: SparkSession,
+    path: str | list[str],
+    empty_as_null: bool = True,
+    multi_line: bool = False,
+    nulls: Collection[str] = (),
+    path_column: str | None = None,
 ) -> DataFrame:
     """CSV with a header, every column as text under its header name.
 
     A bare empty field is null. A quoted empty field is null too unless
     ``empty_as_null`` is false. Lines end at LF only, so a CR inside a value is
     kept; ``multi_line`` also allows LF inside quoted values, at the cost of one
-    task per file.
+    task per file. A field whose whole text is one of ``nulls`` is null, quoted
+    or not. ``path_column`` names a further column for the path of each row's
+    file. Several files must have the same header.
     """
     opts = dict(CSV_READ_OPTIONS)
     if not empty_as_null:
@@ -99,14 +115,17 @@ def read_csv_text(
     if multi_line:
         opts["multiLine"] = "true"
     df = spark.read.options(**opts).csv(path)
+    values = {c: F.col(f"`{c}`") for c in df.columns}
     last = df.columns[-1] if df.columns else ""
     if last.endswith("\r"):
         # Lines end in CR LF: the CR belongs to neither the last name nor its values.
-        bare = F.regexp_replace(F.col(f"`{last}`"), r"\r\z", "")
-        if empty_as_null:
-            bare = F.nullif(bare, F.lit(""))
-        df = df.select(*(F.col(f"`{c}`") for c in df.columns[:-1]), bare.alias(last[:-1]))
-    return df
+        bare = F.regexp_replace(values.pop(last), r"\r\z", "")
+        values[last[:-1]] = F.nullif(bare, F.lit("")) if empty_as_null else bare
+    if nulls:
+        values = {c: F.when(~v.isin(*nulls), v) for c, v in values.items()}
+    if path_column:
+        values[path_column] = F.col("_metadata.file_path")
+    return df.select(*(v.alias(c) for c, v in values.items()))
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType, array: bool = False) -> DataFrame:
