@@ -2,13 +2,17 @@
 
 The last token of a prefix's encoding is fixed by the prefix alone, and a
 token sequence is an encoding exactly when each neighbouring pair is. So the
-distinct words go into a trie, and a depth-first walk gives each node its last
+distinct words form a trie, and a depth-first walk gives each node its last
 token from those of its ancestors: words that share a prefix share its work.
+In sorted order the words are that walk, and the path to the current node is
+all of the trie that is held. An automaton over the vocabulary tells which
+tokens end at a node.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import struct
 import unicodedata
 from functools import lru_cache
@@ -24,14 +28,29 @@ from starmend.llm.texts import tokenizer_file, with_python_columns
 
 END = "</w>"
 CACHED_WORDS = 100_000
-CACHED_PAIRS = 100_000
+CACHED_PAIRS = 300_000
 SLICE = 500_000
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # The vocabulary's split pattern: contractions, letter runs, single digits, runs of other visible characters.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-PIECE = regex.compile(PATTERN.replace(r"\s", WHITE))
 # Libraries know different versions of Unicode. Texts with characters from here on are split by the tokenizers library.
 RECENT = regex.compile(r"[^\x00-\u052f]")
+
+
+def _characters(kind: str) -> str:
+    """Characters that match ``kind``, as the inside of a character class.
+
+    Composing and lower-casing turn some characters into others further on, all of them before U+3000.
+    """
+    return "".join(f"\\u{ord(c):04x}" for c in map(chr, range(0x3000)) if regex.match(kind, c))
+
+
+# The split pattern for all other texts, spelled out for the standard library, which is faster.
+PIECE = re.compile(
+    PATTERN.replace(r"[\p{L}]", f"[{_characters(r'\p{L}')}]")
+    .replace(r"[\p{N}]", f"[{_characters(r'\p{N}')}]")
+    .replace(r"\s\p{L}\p{N}", WHITE + _characters(r"[\p{L}\p{N}]"))
+)
 NORMALIZER = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 SPLITTER = pre_tokenizers.Split(Regex(PATTERN), behavior="removed", invert=True)
 
@@ -56,16 +75,46 @@ class TrieEncoder:
         self.lengths = {i: len(self._symbols(name)) for name, i in vocabulary.items()}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.bytes = byte_characters()
-        self.suffixes: dict = {}
         self.edges: dict[int, tuple | None] = {}
         self.pairs: dict[tuple[int | None, int], bool] = {}
-        for name, token in vocabulary.items():
-            node = self.suffixes
-            for symbol in reversed(self._symbols(name)):
-                node = node.setdefault(symbol, {})
-            node[None] = token
+        self._build_automaton(vocabulary)
         self.words: dict[str, bytes] = {}  # token ids as 32-bit integers
 
+    def _build_automaton(self, vocabulary: dict[str, int]) -> None:
+        """A state per beginning of a token: where each symbol leads, the longest shorter state, and the tokens that end there."""
+        self.steps: list[dict[str, int]] = [{}]
+        own: dict[int, tuple[int, int]] = {}
+        for name, token in vocabulary.items():
+            state, symbols = 0, self._symbols(name)
+            for symbol in symbols:
+                following = self.steps[state].get(symbol)
+                if following is None:
+                    following = self.steps[state][symbol] = len(self.steps)
+                    self.steps.append({})
+                state = following
+            own[state] = len(symbols), token
+        self.shorter = [0] * len(self.steps)
+        # (length, token) of all tokens that end at a state, longest first.
+        self.ends: list[tuple[tuple[int, int], ...]] = [()] * len(self.steps)
+        level = [0]
+        while level:
+            reached = []
+            for state in level:
+                for symbol, following in self.steps[state].items():
+                    shorter = self._step(self.shorter[state], symbol) if state else 0
+                    self.shorter[following] = shorter
+                    self.ends[following] = (own[following], *self.ends[shorter]) if following in own else self.ends[shorter]
+                    reached.append(following)
+            level = reached
+
+    def _step(self, state: int, symbol: str) -> int:
+        """The state for the longest end of what was read, with ``symbol`` added, that begins a token."""
+        while (following := self.steps[state].get(symbol)) is None:
+            if not state:
+                return 0
+            state = self.shorter[state]
+        return following
+
     @staticmethod
     def _symbols(name: str) -> list[str]:
         return [*name[: -len(END) - 1], name[-len(END) - 1 :]] if name.endswith(END) and name != END else [*name]
@@ -113,52 +162,46 @@ class TrieEncoder:
             else:
                 j += 1
 
-    def _last_token(self, path: list[str], last: list[int]) -> int:
-        """The last token of the encoding of ``path``; ``last`` has that of every shorter prefix."""
-        node, found = self.suffixes, []
-        for length in range(1, len(path) + 1):
-            if (node := node.get(path[-length])) is None:
-                break
-            if None in node:
-                found.append((length, node[None]))
-        for length, token in reversed(found):
-            pair = last[-length] if length < len(path) else None, token
-            if (fits := self.pairs.get(pair)) is None:
-                if len(self.pairs) >= CACHED_PAIRS:
-                    self.pairs.clear()
-                fits = self.pairs[pair] = self._follows(*pair)
+    def _last_token(self, state: int, last: list[int]) -> int:
+        """The last token of a path's encoding, given the path's state; ``last`` has that of every shorter prefix."""
+        pairs, size = self.pairs, len(last)
+        for length, token in self.ends[state]:
+            pair = last[-length] if length <= size else None, token
+            fits = pairs.get(pair)
+            if fits is None:
+                if len(pairs) >= CACHED_PAIRS:
+                    pairs.clear()
+                fits = pairs[pair] = self._follows(*pair)
             if fits:
                 return token
-        raise ValueError(f"no token of the vocabulary ends {''.join(path[-20:])!r}")
+        raise ValueError(f"no token of the vocabulary ends a path of {size + 1} symbols")
+
+    def _spelled(self, word: str) -> str:
+        return word if word.isascii() and word.isprintable() else "".join(self.bytes[b] for b in word.encode("utf-8", "replace"))
 
     def add_words(self, words: set[str]) -> None:
         """Encode new words together, each shared prefix once."""
-        trie: dict = {}
-        for word in words:
-            node, spelled = trie, word if word.isascii() and word.isprintable() else "".join(self.bytes[b] for b in word.encode("utf-8", "replace"))
-            for symbol in spelled[:-1]:
-                node = node.setdefault(symbol, {})
-            node.setdefault(spelled[-1] + END, {})[None] = word
-        path, last, walk = [], [], [iter(trie.items())]
-        while walk:
-            for symbol, child in walk[-1]:
-                if symbol is None:
-                    tokens, at = [], len(path)
-                    while at:
-                        tokens.append(last[at - 1])
-                        at -= self.lengths[last[at - 1]]
-                    self.words[child] = struct.pack(f"={len(tokens)}i", *reversed(tokens))
-                    continue
-                path.append(symbol)
-                # last has one entry fewer than path here, so last[-length] ends just before the token.
-                last.append(self._last_token(path, last))
-                walk.append(iter(child.items()))
-                break
-            else:
-                walk.pop()
-                if path:
-                    path.pop()
-                    last.pop()
+        path, states, last = "", [0], []
+        for spelled, word in sorted((self._spelled(word), word) for word in words):
+            # Go back to where this word leaves the path. Its last symbol is one of its own, as it ends a word.
+            body, shared = spelled[:-1], 0
+            for a, b in zip(path, body):
+                if a != b:
+                    break
+                shared += 1
+            path = body
+            del states[shared + 1 :], last[shared:]
+            for symbol in body[shared:]:
+                state = self._step(states[-1], symbol)
+                last.append(self._last_token(state, last))
+                states.append(state)
+            token = self._last_token(self._step(states[-1], spelled[-1] + END), last)
+            tokens, at = [token], len(spelled) - self.lengths[token]
+            while at:
+                token = last[at - 1]
+                tokens.append(token)
+                at -= self.lengths[token]
+            self.words[word] = struct.pack(f"={len(tokens)}i", *reversed(tokens))
 
     @staticmethod
     def pieces(text: str) -> list[str]:
