@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from starmend.sources.locations import new_run_folder
 from starmend.sources.tables import read_parquet_table
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
@@ -24,6 +25,13 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet_table(spark, folder, "documents")
 
 
+def keep(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written to the shared folder and read back, which cuts their lineage."""
+    folder = new_run_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

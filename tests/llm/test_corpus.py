@@ -149,3 +149,27 @@ def test_language_model_beats_counts_on_held_out_texts(spark):
         assert r.score < 0
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
+
+
+def test_copies_with_most_runs_of_words_in_common_are_found(spark):
+    """Of pairs with a Jaccard similarity of five-word runs between 0.8 and 0.9, nine in ten at least are classed together."""
+    source, texts, close = random.Random(8), [], []
+    runs = lambda words: {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    while len(close) < 150:
+        size = source.randrange(60, 400)
+        base = prose(1000 + len(texts), size)
+        other = list(base)
+        if source.random() < 0.5:
+            for _ in range(max(size // 45, 1)):
+                other[source.randrange(size)] = f"new{len(texts)}"
+        else:
+            at = source.randrange(size)
+            other[at:at] = prose(90_000 + len(texts), size // 7)
+        a, b = runs(base), runs(other)
+        if 0.8 <= len(a & b) / len(a | b) < 0.9:
+            close.append(len(texts))
+            texts += [" ".join(base), " ".join(other)]
+    classes = {r.doc_id: r.class_id for r in copies.find_copies(frame(spark, texts)).collect()}
+    assert sum(classes[i] == classes[i + 1] for i in close) >= 0.9 * len(close)
+    # No two pairs are alike.
+    assert len(set(classes.values())) >= len(close)
