@@ -35,9 +35,10 @@ def mask_private(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids in place of the texts."""
-    encoded = bpe.encode_documents(docs, decode=False)
-    return encoded.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
+    """Token ids in place of the texts, with a digest of what they decode to."""
+    encoded = bpe.encode_documents(docs)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
