@@ -170,6 +170,45 @@ def agent_work_time(fact: DataFrame, centers: DataFrame) -> DataFrame:
     )
 
 
+def call_length_drivers(fact: DataFrame, centers: DataFrame) -> DataFrame:
+    """Per center: why its mean phone call is longer or shorter than the mean of all centers.
+
+    A call is the agent's work (start to resolution) and a delay (resolution to
+    end). The difference from the overall mean is the sum of ``delay_effect``,
+    ``mix_effect`` (its calls fall into categories that take longer everywhere)
+    and ``work_effect`` (its agents take longer within the same categories).
+    Only sums per center and category are shuffled or ordered.
+    """
+    calls = _phone(fact).dropna(subset=["interaction_start", "agent_resolution_timestamp", "interaction_end"])
+    parts = calls.groupBy("contact_center_id", "category_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum(minutes_between("interaction_start", "agent_resolution_timestamp")).alias("work"),
+        F.sum(minutes_between("agent_resolution_timestamp", "interaction_end")).alias("delay"),
+    )
+    sums = ["calls", "work", "delay"]
+    named = parts.join(center_names(centers), "contact_center_id").where(F.col("contact_center_name").isNotNull())
+    named = named.groupBy("contact_center_name", "category_id").agg(*(F.sum(c).alias(c) for c in sums))
+    category, everything = Window.partitionBy("category_id"), Window.partitionBy(F.lit(1))
+    usual = F.sum("work").over(category) / F.sum("calls").over(category)
+    compared = named.select(
+        "contact_center_name", *sums, (F.col("calls") * usual).alias("expected"), *(F.sum(c).over(everything).alias(f"all_{c}") for c in sums)
+    )
+    out = compared.groupBy("contact_center_name").agg(
+        *(F.sum(c).alias(c) for c in (*sums, "expected")), *(F.first(f"all_{c}").alias(f"all_{c}") for c in sums)
+    )
+    mean = lambda c: F.col(c) / F.col("calls")
+    overall = lambda c: F.col(f"all_{c}") / F.col("all_calls")
+    return out.select(
+        "contact_center_name",
+        F.col("calls").cast("long").alias("phone_calls"),
+        (mean("work") + mean("delay")).alias("avg_minutes"),
+        (overall("work") + overall("delay")).alias("overall_minutes"),
+        (mean("delay") - overall("delay")).alias("delay_effect"),
+        (mean("expected") - overall("work")).alias("mix_effect"),
+        (mean("work") - mean("expected")).alias("work_effect"),
+    )
+
+
 def call_duration_quantiles(
     fact: DataFrame, centers: DataFrame, accuracy: int = 10_000, centers_size: int | None = None
 ) -> DataFrame:

@@ -39,6 +39,7 @@ from starmend.operators.changes import (
 from starmend.operators.feeds import table_changes
 from starmend.operators.history import value_history
 from starmend.operators.integrity import orphan_references
+from starmend.operators.spelling import restored_rows
 from starmend.operators.reporting import (
     join_contact_center as _join_center,
     join_department as _join_department,
@@ -56,6 +57,7 @@ from starmend.plans.refresh import (
     repair_fact,
     replay_all,
 )
+from starmend.plans.withdrawals import withdraw_file
 from starmend.schema import (
     ACTION,
     AGENTS,
@@ -392,6 +394,12 @@ def agent_work_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.agent_work_time(fact, r.tables["contact_centers"])
 
 
+def call_length_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per center: how call mix, agent work and delay explain its mean call against the overall mean."""
+    r, fact = _repaired_instants(spark, data_dir)
+    return analytics.call_length_drivers(fact, r.tables["contact_centers"])
+
+
 def call_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per center: approximate median, p90 and p99 of phone call minutes."""
     r, fact = _repaired(spark, data_dir)
@@ -472,6 +480,26 @@ def export_fact_changes(spark: SparkSession, data_dir: str, months: str = "20260
     return read_published(spark, feed, "csv", INTERACTIONS)
 
 
+def restore_misspelt_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates for interactions that would lose a reference to 'Unknown' only through letter case or outer white space.
+
+    The rows are written as a change file for the next refresh, which is read back.
+    """
+    t = _replayed_fact(spark, data_dir).tables
+    refs = fact_references(t["agents"], t["contact_centers"], t["service_categories"])
+    path = f"{new_run_folder(spark, 'spelling')}/delta/interactions_delta_spelling.csv"
+    publish(restored_rows(t["interactions"], refs, INTERACTIONS.key), path, "csv")
+    return parse_time_columns(read_published(spark, path, "csv", INTERACTIONS), INTERACTIONS)
+
+
+def withdraw_change_file(spark: SparkSession, data_dir: str, file: str = "interactions_delta_202602.csv") -> DataFrame:
+    """The final interactions republished without one wrongly delivered change file, after all files were applied."""
+    snapshots, changes = load_star(spark, data_dir)
+    out = new_run_folder(spark, "withdrawal")
+    refresh(spark, snapshots, changes, out)
+    return withdraw_file(spark, snapshots, changes, out, file)["interactions"]
+
+
 # --- audits --------------------------------------------------------------------------
 
 

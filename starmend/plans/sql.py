@@ -281,6 +281,8 @@ FROM repaired f LEFT JOIN service_categories_replayed s ON f.category_id = s.cat
 
 REFRESH_STAR_SCHEMA_SQL = _with(STAR) + "SELECT * FROM final_fact"
 
+WITHDRAW_CHANGE_FILE_SQL = _with(_star_ctes("source_file <> 'interactions_delta_202602.csv'")) + "SELECT * FROM final_fact"
+
 REFRESH_SELECTED_MONTHS_SQL = _with(_star_ctes(_months_filter(["202601", "202603"]))) + "SELECT * FROM final_fact"
 
 PUBLISH_TABLES_CSV_SQL = _with(STAR) + "SELECT " + ", ".join(
@@ -423,6 +425,20 @@ FROM named_calls
 WHERE interaction_start IS NOT NULL AND agent_resolution_timestamp IS NOT NULL
 GROUP BY contact_center_name"""
 
+CALL_LENGTH_DRIVERS_SQL = _with(STAR, _NAMED_CALLS) + """, calls AS (
+  SELECT contact_center_name, category_id,
+         date_diff('second', interaction_start, agent_resolution_timestamp) / 60.0 AS work,
+         date_diff('second', agent_resolution_timestamp, interaction_end) / 60.0 AS delay
+  FROM named_calls
+  WHERE interaction_start IS NOT NULL AND agent_resolution_timestamp IS NOT NULL AND interaction_end IS NOT NULL
+), usual AS (SELECT category_id, avg(work) AS category_work FROM calls GROUP BY 1),
+overall AS (SELECT avg(work) AS all_work, avg(delay) AS all_delay FROM calls)
+SELECT contact_center_name, count(*) AS phone_calls, avg(work + delay) AS avg_minutes,
+       any_value(all_work + all_delay) AS overall_minutes, avg(delay) - any_value(all_delay) AS delay_effect,
+       avg(category_work) - any_value(all_work) AS mix_effect, avg(work) - avg(category_work) AS work_effect
+FROM calls JOIN usual ON calls.category_id IS NOT DISTINCT FROM usual.category_id CROSS JOIN overall
+GROUP BY contact_center_name"""
+
 CHANNEL_MIX_BY_CENTER_SQL = _with(STAR) + """
 SELECT c.contact_center_name, lower(f.channel) AS channel, count(*) AS rows
 FROM repaired f LEFT JOIN contact_centers_replayed c ON f.contact_center_id = c.contact_center_id
@@ -656,6 +672,32 @@ DIMENSION_HISTORY_SQL = (
 _STAR_BEFORE = _with(_star_ctes(_months_filter(["202601", "202602"]))) + "SELECT * FROM final_fact"
 _STAR_NOW = _with(STAR) + "SELECT * FROM final_fact"
 
+_REFERENCES = {"agent_id": "agents", "contact_center_id": "contact_centers", "category_id": "service_categories"}
+
+
+def _folded(c: str) -> str:
+    return f"trim(lower({c}), ' ' || chr(9) || chr(10) || chr(13))"
+
+
+def _meant(c: str) -> str:
+    """The key that a misspelt reference means, else NULL."""
+    return f"(SELECT k FROM {c}_keys WHERE folded = {_folded('r.' + c)} AND k <> r.{c} AND r.{c} <> 'Unknown')"
+
+
+RESTORE_MISSPELT_KEYS_SQL = _with(
+    STAR,
+    *(
+        f"{c}_keys AS (SELECT {_folded(c)} AS folded, min({c}) AS k FROM {t}_replayed WHERE {c} IS NOT NULL "
+        f"GROUP BY 1 HAVING count(DISTINCT {c}) = 1)"
+        for c, t in _REFERENCES.items()
+    ),
+    "spelt AS (SELECT r.*, " + ", ".join(f"{_meant(c)} AS {c}_meant" for c in _REFERENCES) + " FROM interactions_replayed r)",
+) + "SELECT " + ", ".join(
+    f"coalesce({c}_meant, {c})" if c in _REFERENCES else _instant(_q(c)) if c in TIME_COLUMNS else _q(c) for c in FACT_COLUMNS
+) + """, 'update' FROM spelt
+WHERE interaction_id <> 'Unknown' AND interaction_id IN (
+  SELECT interaction_id FROM spelt WHERE coalesce(agent_id_meant, contact_center_id_meant, category_id_meant) IS NOT NULL)"""
+
 EXPORT_FACT_CHANGES_SQL = f"""WITH was AS MATERIALIZED ({_STAR_BEFORE}),
 now AS MATERIALIZED ({_STAR_NOW}),
 ids AS (SELECT DISTINCT interaction_id AS id FROM (SELECT * FROM was EXCEPT ALL SELECT * FROM now)
@@ -672,6 +714,9 @@ REFERENCE_SQL = {
     "agent_utilization": AGENT_UTILIZATION_SQL,
     "dimension_history": DIMENSION_HISTORY_SQL,
     "export_fact_changes": EXPORT_FACT_CHANGES_SQL,
+    "call_length_drivers": CALL_LENGTH_DRIVERS_SQL,
+    "withdraw_change_file": WITHDRAW_CHANGE_FILE_SQL,
+    "restore_misspelt_keys": RESTORE_MISSPELT_KEYS_SQL,
     "replay_interactions": REPLAY_INTERACTIONS_SQL,
     "stream_interaction_changes": REPLAY_INTERACTIONS_SQL,
     "final_agents": FINAL_AGENTS_SQL,

@@ -1,4 +1,4 @@
-"""Staffing views over a folder of the star schema's tables: calls at once, and how busy agents are."""
+"""Staffing views over a folder of the star schema's tables: calls at once, calls to expect, and how busy agents are."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmend.functions.measures import is_call, ratio
+from starmend.functions.times import local_wall_clock
 from starmend.operators.changes import replay
+from starmend.operators.forecasts import forecast_days
 from starmend.operators.integrity import dimension_keys
 from starmend.operators.intervals import occupied_time, peak_concurrency
 from starmend.plans.queries import replay_interactions
@@ -29,6 +31,14 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return peaks.withColumnRenamed("peak", "peak_calls")
 
 
+def forecast_daily_calls(spark: SparkSession, data_dir: str, month: str = "2026-03") -> DataFrame:
+    """Phone calls to expect per center and Eastern day of ``month``, beside those that then came."""
+    calls = replay_interactions(spark, data_dir).where(is_call("channel") == 1)
+    calls = calls.select("contact_center_id", F.to_date(local_wall_clock("interaction_start")).alias("day"))
+    days = forecast_days(_of_members(calls, spark, data_dir, "contact_centers"), "contact_center_id", "day", month)
+    return days.withColumnsRenamed({"forecast": "forecast_calls", "actual": "actual_calls"})
+
+
 def agent_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per agent and Eastern day, minutes spent on interactions against the minutes from the first to the last.
 

@@ -69,6 +69,9 @@ LIBRARY_QUERIES = {
     "agent_utilization": staffing.agent_utilization,
     "dimension_history": Q.dimension_history,
     "export_fact_changes": Q.export_fact_changes,
+    "call_length_drivers": Q.call_length_drivers,
+    "restore_misspelt_keys": Q.restore_misspelt_keys,
+    "withdraw_change_file": Q.withdraw_change_file,
 }
 
 
