@@ -31,11 +31,21 @@ _random = np.random.default_rng(715_517)
 MULTIPLIERS = _random.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # For the alignment each word is one of these characters, which take two bytes in UTF-8.
 FIRST_CHARACTER, CHARACTERS = 0x80, 0x780
-# A text's marks tell which of these groups of characters it has: a bound on the edits between two texts.
-MARKS = 512
+# A text's marks tell which words it has and how often, in so many bits: a bound on the edits between two texts.
+MARKS = 4096
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
+def occurrence_numbers(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand before it in the same text; ``text`` numbers the texts."""
+    own = mix(values ^ mix(text.astype(np.uint64)))
+    order = np.argsort(own, kind="stable")
+    fresh = np.concatenate([[True], own[order][1:] != own[order][:-1]])[: len(own)]
+    numbers = np.empty(len(own), np.uint64)
+    numbers[order] = np.arange(len(own)) - np.maximum.accumulate(np.where(fresh, np.arange(len(own)), 0))
+    return numbers
+
+
 def order_sketches(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Texts of at least KMER words, by index, and their sketches: one row each."""
     long = np.flatnonzero(np.diff(starts) >= KMER)
@@ -46,13 +56,9 @@ def order_sketches(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     text = np.repeat(np.arange(len(long)), counts)
     at = np.arange(len(text)) - begins[text] + starts[long][text]
     kmers = run_hashes(words, KMER)[at]
-    # Equal k-mers of one text are neighbours once sorted; each is told apart by its number.
-    own = mix(kmers ^ mix(text.astype(np.uint64)))
-    order = np.argsort(own, kind="stable")
-    fresh = np.concatenate([[True], own[order][1:] != own[order][:-1]])
-    number = np.arange(len(own)) - np.maximum.accumulate(np.where(fresh, np.arange(len(own)), 0))
-    again = order[number > 0]
-    kmers[again] = mix(kmers[again] + number[number > 0].astype(np.uint64))
+    number = occurrence_numbers(kmers, text)
+    again = number > 0
+    kmers[again] = mix(kmers[again] + number[again])
     sketches = np.empty((len(long), SKETCHES), np.uint64)
     for j, multiplier in enumerate(MULTIPLIERS):
         hashed = kmers * multiplier
@@ -85,10 +91,12 @@ def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 words, starts = word_hashes([t or "" for t in part.column("text").to_pylist()], LETTERS)
-                letters = (words % np.uint64(CHARACTERS)).astype("<u4") + np.uint32(FIRST_CHARACTER)
+                characters = words % np.uint64(CHARACTERS)
+                letters = characters.astype("<u4") + np.uint32(FIRST_CHARACTER)
                 spans = list(zip(starts.tolist(), starts[1:].tolist()))
                 marks = np.zeros((len(spans), MARKS), bool)
-                marks[np.repeat(np.arange(len(spans)), np.diff(starts)), words % np.uint64(CHARACTERS) % np.uint64(MARKS)] = True
+                text = np.repeat(np.arange(len(spans)), np.diff(starts))
+                marks[text, mix(characters + np.uint64(CHARACTERS) * occurrence_numbers(characters, text)) % np.uint64(MARKS)] = True
                 long, found = order_sketches(words, starts)
                 sketches: list = [[]] * len(spans)
                 for i, values in zip(long.tolist(), found.tolist()):
@@ -127,7 +135,8 @@ def similar_classes(stored: DataFrame, similarity: float) -> DataFrame:
     Any two rows that share a sketch are compared, unless they are already in one
     class. First each row meets the first and the last row of its groups, which
     links most copies in time proportional to a group's size. Where a group then
-    still has several classes, its rows outside the largest meet all others.
+    still has several classes, its rows outside the largest meet all others; their
+    words are counted first, and only pairs that may be similar are aligned.
     """
     heads = stored.groupBy("digest").agg(F.min("row").alias("row")).select("row")
     slots = stored.select("row", "sketches").join(heads, "row", "left_semi").select("row", F.explode("sketches").alias("slot"))
@@ -144,17 +153,23 @@ def similar_classes(stored: DataFrame, similarity: float) -> DataFrame:
     members = keep(placed.join(mixed.select("slot", "largest"), "slot"), "copies")
     if members.isEmpty():
         return classes
-    looks = stored.select("row", F.length("letters").alias("size"), "marks").join(broadcast_if_small(members.select("row").distinct()), "row")
-    members = keep(members.join(looks, "row"), "copies")
-    others = members.where("class <> largest").select("slot", *(F.col(c).alias(f"other_{c}") for c in ("row", "class", "size", "marks")))
+    looks = stored.select("row", F.length("letters").alias("size"), "marks", "sketches", "letters").join(broadcast_if_small(members.select("row").distinct()), "row")
+    # Dealt by row, since one group may hold most rows.
+    members = keep(members.join(looks, "row").repartition("row"), "copies")
+    about = ("row", "class", "size", "marks", "sketches", "letters")
+    others = members.where("class <> largest").select("slot", *(F.col(c).alias(f"other_{c}") for c in about))
     most = _most_edits("size", "other_size", similarity)
-    lacks = lambda x, y: " + ".join(f"bit_count({x}[{i}] & ~{y}[{i}])" for i in range(MARKS // 64))
-    # Each edit takes away one mark at most, and adds one at most.
-    near = f"abs(size - other_size) <= {most} and {lacks('marks', 'other_marks')} <= {most} and {lacks('other_marks', 'marks')} <= {most}"
-    once = "class <> other_class and (class = largest or row < other_row)"
-    met = members.withColumnRenamed("slot", "own_slot").join(broadcast_if_small(others), F.expr(f"own_slot = slot and {once} and {near}"))
-    pairs = keep(met.selectExpr("row as a", "other_row as b", "class", "other_class").distinct(), "copies")
-    merged = connected_components(align(stored, pairs, similarity).selectExpr("class as a", "other_class as b"))
+    lacks = lambda x, y: f"aggregate(zip_with({x}, {y}, (m, n) -> bit_count(m & ~n)), 0, (m, n) -> m + n)"
+    tests = [
+        "own_slot = slot and class <> other_class and (class = largest or row < other_row)",
+        # Each edit takes away one mark at most, and adds one at most.
+        f"abs(size - other_size) <= {most} and {lacks('marks', 'other_marks')} <= {most} and {lacks('other_marks', 'marks')} <= {most}",
+        # Rows that share several sketches are aligned for one of them.
+        "array_min(array_intersect(sketches, other_sketches)) = own_slot",
+        f"levenshtein(letters, other_letters, {most}) >= 0",
+    ]
+    alike = members.withColumnRenamed("slot", "own_slot").join(broadcast_if_small(others), F.expr(" and ".join(tests)))
+    merged = connected_components(alike.selectExpr("class as a", "other_class as b"))
     moved = classes.join(merged.toDF("component", "further"), "component", "left").select("node", F.coalesce("further", "component").alias("component"))
     return keep(moved.union(merged.join(classes, "node", "left_anti")), "copies")
 
