@@ -33,6 +33,8 @@ MULTIPLIERS = _random.integers(1, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint6
 FIRST_CHARACTER, CHARACTERS = 0x80, 0x780
 # A text's marks tell which words it has and how often, in so many bits: a bound on the edits between two texts.
 MARKS = 4096
+# Texts are hashed in slices of so many bytes, since each word takes some hundred bytes meanwhile.
+HASHED_BYTES = 250_000
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -77,6 +79,20 @@ def order_sketches(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, n
     return long, sketches.view(np.int64)
 
 
+def word_marks(characters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text, MARKS bits in 64-bit integers: one bit is set for each character and how often it stood before."""
+    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    bit = mix(characters + np.uint64(CHARACTERS) * occurrence_numbers(characters, text)) % np.uint64(MARKS)
+    marks = np.zeros((len(starts) - 1) * (MARKS // 64), np.uint64)
+    np.bitwise_or.at(marks, text * (MARKS // 64) + (bit >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return marks.view(np.int64)
+
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """``values`` cut into one list per size."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values.ravel(), pa.int64()))
+
+
 def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
     """``docs`` written to the shared folder with a number per row, a digest of its words, its sketches, marks and letters.
 
@@ -89,22 +105,18 @@ def _store(docs: DataFrame, text: str, carry: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", HASHED_BYTES):
                 words, starts = word_hashes([t or "" for t in part.column("text").to_pylist()], LETTERS)
                 characters = words % np.uint64(CHARACTERS)
                 letters = characters.astype("<u4") + np.uint32(FIRST_CHARACTER)
                 spans = list(zip(starts.tolist(), starts[1:].tolist()))
-                marks = np.zeros((len(spans), MARKS), bool)
-                text = np.repeat(np.arange(len(spans)), np.diff(starts))
-                marks[text, mix(characters + np.uint64(CHARACTERS) * occurrence_numbers(characters, text)) % np.uint64(MARKS)] = True
                 long, found = order_sketches(words, starts)
-                sketches: list = [[]] * len(spans)
-                for i, values in zip(long.tolist(), found.tolist()):
-                    sketches[i] = values
+                n_sketches = np.zeros(len(spans), np.int64)
+                n_sketches[long] = SKETCHES
                 new = [
                     pa.array([hashlib.md5(words[a:b].tobytes()).digest() for a, b in spans], pa.binary()),
-                    pa.array(sketches, pa.list_(pa.int64())),
-                    pa.array(np.packbits(marks, axis=1).view(np.int64).tolist(), pa.list_(pa.int64())),
+                    _lists(found, n_sketches),
+                    _lists(word_marks(characters, starts), np.full(len(spans), MARKS // 64)),
                     pa.array([letters[a:b].tobytes().decode("utf-32-le") for a, b in spans], pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *new], names=schema.names)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -59,6 +60,25 @@ def test_near_copies_within_a_family_of_one_template(spark):
     assert sorted(map(sorted, classes.values())) == [[0], *([i, i + 1] for i in range(1, 21, 2)), [21]]
 
 
+def test_unlike_texts_are_told_apart_before_they_are_aligned():
+    source = random.Random(5)
+    words = lambda n: np.array([source.randrange(copies.CHARACTERS) for _ in range(n)], np.uint64)
+    text, other = words(200), words(200)
+    edited = np.concatenate([text[:50], words(7), text[60:]])
+    starts = np.cumsum([0, len(text), len(edited), len(other)])
+    marks = copies.word_marks(np.concatenate([text, edited, other]), starts).reshape(3, -1)
+    lacks = lambda a, b: sum(int(x & ~y & 0xFFFFFFFFFFFFFFFF).bit_count() for x, y in zip(marks[a].tolist(), marks[b].tolist()))
+    assert max(lacks(0, 1), lacks(1, 0)) <= 10 and lacks(0, 2) > 40
+
+
+def test_marks_of_many_short_texts_take_little_memory():
+    characters, starts = np.arange(100_000, dtype=np.uint64) % np.uint64(copies.CHARACTERS), np.arange(0, 100_001, 5)
+    tracemalloc.start()
+    copies.word_marks(characters, starts)
+    assert tracemalloc.get_traced_memory()[1] < 30_000_000
+    tracemalloc.stop()
+
+
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 140)] + [(200, 201), (201, 202), (202, 200), (7, 7)]
     rows = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
