@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from starmend.llm.components import connected_components
 from starmend.llm.texts import keep, slices
 from starmend.llm.wordhash import LETTERS, mix, run_hashes, word_hashes
-from starmend.operators.sizing import broadcast_if_small
+from starmend.operators.sizing import broadcast_if_small, broadcast_limit, measured_bytes
 
 KMER = 5
 SIMILARITY = 0.8
@@ -35,6 +35,8 @@ FIRST_CHARACTER, CHARACTERS = 0x80, 0x780
 MARKS = 4096
 # Texts are hashed in slices of so many bytes, since each word takes some hundred bytes meanwhile.
 HASHED_BYTES = 250_000
+# A group that shares a sketch is compared in parts of so many rows.
+PART_ROWS = 2000
 LARGEST = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -129,16 +131,78 @@ def _most_edits(a: str, b: str, similarity: float) -> str:
     return f"cast(floor(greatest({a}, {b}) * {1 - similarity:.6f} + 0.000001) as int)"
 
 
+def _may_be_alike(similarity: float, own: str = "", other: str = "other_") -> list[str]:
+    """SQL tests that hold for any two texts that are at least ``similarity`` alike when aligned.
+
+    Each side has the columns size and marks behind its prefix.
+    """
+    most = _most_edits(f"{own}size", f"{other}size", similarity)
+    lacks = lambda x, y: f"aggregate(zip_with({x}marks, {y}marks, (m, n) -> bit_count(m & ~n)), 0, (m, n) -> m + n) <= {most}"
+    # Each edit takes away one mark at most, and adds one at most.
+    return [f"abs({own}size - {other}size) <= {most}", lacks(own, other), lacks(other, own)]
+
+
+def _shared_start(a: str, b: str) -> int:
+    """How many characters ``a`` and ``b`` begin with in common."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether ``most`` insertions, deletions and replacements of characters turn ``a`` into ``b``.
+
+    The differences between neighbouring cells of the alignment's table are kept
+    as bits, one whole column in an integer.
+    """
+    same = _shared_start(a, b)
+    a, b = a[same:], b[same:]
+    same = _shared_start(a[::-1], b[::-1])
+    a, b = a[: len(a) - same], b[: len(b) - same]
+    if not a or not b or max(len(a), len(b)) <= most:
+        return max(len(a), len(b)) <= most
+    places: dict[str, int] = {}
+    for i, c in enumerate(a):
+        places[c] = places.get(c, 0) | 1 << i
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, edits = full, 0, len(a)
+    for left, c in zip(range(len(b) - 1, -1, -1), b):
+        equal = places.get(c, 0)
+        level = (((equal & up) + up) ^ up) | equal | down
+        more, fewer = down | (full & ~(level | up)), up & level
+        if more & last:
+            edits += 1
+        elif fewer & last:
+            edits -= 1
+        if edits - left > most:
+            return False
+        more, fewer = more << 1 | 1, fewer << 1
+        flat = equal | down
+        up, down = (fewer | ~(flat | more)) & full, more & flat & full
+    return edits <= most
+
+
 def align(stored: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) of rows that are at least ``similarity`` alike when aligned."""
     wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    spelled = stored.select("row", "letters").join(broadcast_if_small(wanted), "row", "left_semi")
+    spelled = stored.select("row", F.length("letters").alias("size"), "marks", "letters").join(broadcast_if_small(wanted), "row", "left_semi")
     sized = pairs
     for side in ("a", "b"):
-        sized = sized.join(spelled.select(F.col("row").alias(side), F.col("letters").alias(f"text_{side}")), side)
-    most = _most_edits("length(text_a)", "length(text_b)", similarity)
-    near = sized.where(f"abs(length(text_a) - length(text_b)) <= {most}")
-    return near.where(f"levenshtein(text_a, text_b, {most}) >= 0").select(*pairs.columns)
+        sized = sized.join(spelled.select(F.col("row").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in ("size", "marks", "letters"))), side)
+    near = sized.where(" and ".join(_may_be_alike(similarity, "a_", "b_")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = [within_edits(x.as_py(), y.as_py(), most.as_py()) for x, y, most in zip(*batch.columns[2:])]
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    rows = near.select("a", "b", "a_letters", "b_letters", F.expr(_most_edits("a_size", "b_size", similarity)).alias("most"))
+    return rows.mapInArrow(run, pairs.select("a", "b").schema)
 
 
 def similar_classes(stored: DataFrame, similarity: float) -> DataFrame:
@@ -161,26 +225,30 @@ def similar_classes(stored: DataFrame, similarity: float) -> DataFrame:
     inner = shared.where("row <> first and row <> last").select("slot", "row")
     placed = inner.join(classes.withColumnRenamed("node", "row"), "row", "left").select("slot", "row", F.coalesce("component", "row").alias("class"))
     sizes = placed.groupBy("slot", "class").agg(F.count(F.lit(1)).alias("n")).groupBy("slot")
-    mixed = sizes.agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes")).where("classes > 1")
-    members = keep(placed.join(mixed.select("slot", "largest"), "slot"), "copies")
+    parts = (F.lit(1) + F.floor(F.sum("n") / PART_ROWS)).cast("int").alias("parts")
+    mixed = sizes.agg(F.max(F.struct("n", "class"))["class"].alias("largest"), F.count(F.lit(1)).alias("classes"), parts).where("classes > 1")
+    members = keep(placed.join(mixed.select("slot", "largest", "parts"), "slot"), "copies")
     if members.isEmpty():
         return classes
     looks = stored.select("row", F.length("letters").alias("size"), "marks", "sketches", "letters").join(broadcast_if_small(members.select("row").distinct()), "row")
     # Dealt by row, since one group may hold most rows.
     members = keep(members.join(looks, "row").repartition("row"), "copies")
     about = ("row", "class", "size", "marks", "sketches", "letters")
-    others = members.where("class <> largest").select("slot", *(F.col(c).alias(f"other_{c}") for c in about))
-    most = _most_edits("size", "other_size", similarity)
-    lacks = lambda x, y: f"aggregate(zip_with({x}, {y}, (m, n) -> bit_count(m & ~n)), 0, (m, n) -> m + n)"
+    others = members.where("class <> largest").select("slot", "parts", *(F.col(c).alias(f"other_{c}") for c in about))
     tests = [
         "own_slot = slot and class <> other_class and (class = largest or row < other_row)",
-        # Each edit takes away one mark at most, and adds one at most.
-        f"abs(size - other_size) <= {most} and {lacks('marks', 'other_marks')} <= {most} and {lacks('other_marks', 'marks')} <= {most}",
+        *_may_be_alike(similarity),
         # Rows that share several sketches are aligned for one of them.
         "array_min(array_intersect(sketches, other_sketches)) = own_slot",
-        f"levenshtein(letters, other_letters, {most}) >= 0",
+        f"levenshtein(letters, other_letters, {_most_edits('size', 'other_size', similarity)}) >= 0",
     ]
-    alike = members.withColumnRenamed("slot", "own_slot").join(broadcast_if_small(others), F.expr(" and ".join(tests)))
+    members = members.withColumnRenamed("slot", "own_slot").withColumn("own_part", F.expr("pmod(xxhash64(row), parts)").cast("int")).drop("parts")
+    size = measured_bytes(others)
+    if size > broadcast_limit(stored.sparkSession):
+        # A join by sketch alone would leave a large group to one task.
+        others = others.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        tests.insert(0, "own_part = part")
+    alike = members.join(broadcast_if_small(others, size=size), F.expr(" and ".join(tests)))
     merged = connected_components(alike.selectExpr("class as a", "other_class as b"))
     moved = classes.join(merged.toDF("component", "further"), "component", "left").select("node", F.coalesce("further", "component").alias("component"))
     return keep(moved.union(merged.join(classes, "node", "left_anti")), "copies")

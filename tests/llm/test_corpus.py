@@ -60,6 +60,22 @@ def test_near_copies_within_a_family_of_one_template(spark):
     assert sorted(map(sorted, classes.values())) == [[0], *([i, i + 1] for i in range(1, 21, 2)), [21]]
 
 
+def test_a_large_group_is_compared_in_parts(spark, monkeypatch):
+    # Made-up letters: a family as above, whose rows share the template's sketches.
+    template, texts = prose(40, 100), []
+    for i in range(8):
+        own = prose(70 + i, 40)
+        texts += [" ".join(template + own), " ".join(template + [f"new{i}" if j % 5 == 2 else w for j, w in enumerate(own)])]
+    expected = {(r.doc_id, r.class_id) for r in copies.find_copies(frame(spark, texts)).collect()}
+    monkeypatch.setattr(copies, "PART_ROWS", 3)
+    spark.conf.set("starmend.broadcast.maxBytes", "1")
+    try:
+        found = {(r.doc_id, r.class_id) for r in copies.find_copies(frame(spark, texts)).collect()}
+    finally:
+        spark.conf.unset("starmend.broadcast.maxBytes")
+    assert found == expected == {(i, i - i % 2) for i in range(16)}
+
+
 def test_unlike_texts_are_told_apart_before_they_are_aligned():
     source = random.Random(5)
     words = lambda n: np.array([source.randrange(copies.CHARACTERS) for _ in range(n)], np.uint64)
@@ -71,6 +87,18 @@ def test_unlike_texts_are_told_apart_before_they_are_aligned():
     assert max(lacks(0, 1), lacks(1, 0)) <= 10 and lacks(0, 2) > 40
 
 
+def test_edits_are_counted_as_by_a_full_table():
+    source = random.Random(8)
+    for _ in range(1500):
+        a, b = ("".join(source.choice("abc") for _ in range(source.randrange(12))) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            above, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        assert [copies.within_edits(a, b, most) for most in range(13)] == [row[-1] <= most for most in range(13)]
+
+
 def test_marks_of_many_short_texts_take_little_memory():
     characters, starts = np.arange(100_000, dtype=np.uint64) % np.uint64(copies.CHARACTERS), np.arange(0, 100_001, 5)
     tracemalloc.start()
