@@ -8,6 +8,29 @@ from pyspark.sql import functions as F
 from starmend.functions.actions import ADD, DELETE, UPDATE
 from starmend.operators.changes import matches_key
 from starmend.schema import ACTION
+from starmend.sources.locations import shared_root
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """(_key, _old, _new) for each key whose rows differ, with the number of its rows in either version.
+
+    The rows of a key are compared by sums over two 64-bit hashes of each row,
+    so that only these travel. A hash passes over nulls, so it also takes in
+    which columns are null.
+    """
+    columns = old.columns
+
+    def side(table: DataFrame, was: int) -> DataFrame:
+        nulls = F.concat(*(F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns))
+        hashes = [F.xxhash64(F.lit(seed), nulls, *columns) for seed in (1, 2)]
+        # Halves of 32 bits, whose sums stay within 64 bits.
+        halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+        signed = ((-half if was else half).alias(f"_h{i}") for i, half in enumerate(halves))
+        return table.select(F.col(key).alias("_key"), F.lit(was).alias("_was"), F.lit(1 - was).alias("_is"), *signed)
+
+    sums = [F.sum(f"_h{i}").alias(f"_h{i}") for i in range(4)]
+    totals = side(old, 1).unionByName(side(new, 0)).groupBy("_key").agg(F.sum("_was").alias("_old"), F.sum("_is").alias("_new"), *sums)
+    return totals.where("_old <> _new or _h0 <> 0 or _h1 <> 0 or _h2 <> 0 or _h3 <> 0").select("_key", "_old", "_new")
 
 
 def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -21,21 +44,13 @@ def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     and updates.
     """
     columns = old.columns
-    sides = old.select(*columns, F.lit(1).alias("_was"), F.lit(0).alias("_is")).unionByName(
-        new.select(*columns, F.lit(0).alias("_was"), F.lit(1).alias("_is"))
-    )
-    rows = sides.groupBy(*columns).agg(F.sum("_was").alias("_was"), F.sum("_is").alias("_is"))
-    keys = (
-        rows.groupBy(F.col(key).alias("_key"))
-        .agg(F.max(F.col("_was") != F.col("_is")).alias("_differs"), F.sum("_was").alias("_old"), F.sum("_is").alias("_new"))
-        .where("_differs")
-    )
+    shared_root(old.sparkSession)
+    # Stored, as both kinds of rows below are looked up in it.
+    keys = changed_keys(old, new, key).checkpoint()
     gone = keys.where("_new = 0").select(
         *(F.col("_key").alias(c) if c == key else F.lit(None).cast(old.schema[c].dataType).alias(c) for c in columns),
         F.lit(DELETE).alias(ACTION),
     )
-    held = rows.where("_is > 0")
-    brought = held.join(keys, matches_key(held, key, "_key"))
-    repeated = brought.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_is"))))
+    brought = new.join(keys.where("_new > 0"), matches_key(new, key, "_key"))
     action = F.when(F.col("_old") > 0, UPDATE).otherwise(ADD).alias(ACTION)
-    return repeated.select(*columns, action).unionByName(gone)
+    return brought.select(*columns, action).unionByName(gone)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmend.functions.times import parse_utc, utc_wall_clock
-from starmend.operators.feeds import table_changes
+from starmend.operators.feeds import changed_keys, table_changes
 from starmend.operators.history import value_history
 from starmend.operators.intervals import occupied_time, peak_concurrency
 from starmend.schema import CONTACT_CENTERS
@@ -129,3 +129,10 @@ def test_a_feed_turns_old_into_new(spark, seed):
         before, after = Counter(r for r in old if r[0] == key), Counter(r for r in new if r[0] == key)
         assert (key in listed) == (before != after)
         assert {r[3] for r in feed if r[0] == key} == ({("update" if before else "add") if after else "delete"} if before != after else set())
+
+
+def test_versions_are_compared_without_moving_their_rows(spark):
+    old = [("a", None, "x"), ("b", "p", "q"), ("b", "p", "q"), ("c", "s", "t"), (None, "u", "v"), ("d", "w", "w")]
+    new = [("a", "x", None), ("b", "r", "q"), ("b", "r", "q"), ("c", "s", "t"), (None, "u", "v"), ("d", "w", "w"), ("d", "w", "w")]
+    keys = changed_keys(spark.createDataFrame(old, "k string, m string, n string"), spark.createDataFrame(new, "k string, m string, n string"), "k")
+    assert {tuple(r) for r in keys.collect()} == {("a", 1, 1), ("b", 2, 2), ("d", 1, 2)}
