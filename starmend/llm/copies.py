@@ -1,11 +1,11 @@
-"""Near-copies of documents by Order MinHash and banded alignment.
+"""Near-copies of documents by Order MinHash and alignment.
 
 A k-mer is five words in a row, labelled with how often it stood earlier in
 the text. Each of several hash functions picks the two k-mers with the smallest
 hashes and keeps them in text order. Texts of high edit similarity are likely
 to share such an ordered pair, texts with the same words in another order are
-not. Texts that share one are aligned word by word within a band, unless other
-texts already link them.
+not. Texts that share one are aligned word by word, unless other texts already
+link them.
 """
 
 from __future__ import annotations
