@@ -11,15 +11,17 @@ Folder layout::
     <state>/tables/<table>/state_version=3/key_partition=17/   rows of one partition
     <state>/applied_files/                                     Parquet log, a row per applied file
 
-A merge reads and writes only the partitions that hold keys of the new files.
-The log says which partitions each version wrote; the newest one counts. It is
-appended to last, which commits the version: what a run leaves behind that dies
-before is not referred to, and the next run replaces it.
+A merge adds the rows of the new files to the partitions that hold their keys,
+as a further layer; readers keep the rows that decide each key. A partition with
+MOST_LAYERS layers is written anew instead, as one. The log says which partitions
+each version wrote. It is appended to last, which commits the version: what a run
+leaves behind that dies before is not referred to, and the next run replaces it.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -36,19 +38,21 @@ from starmend.operators.changes import (
     normalized,
     output_columns,
     replay_order,
+    summarize_changes,
 )
 from starmend.schema import ACTION, SOURCE_FILE, TABLES, TableSpec
 
 # ``part`` is the path of a landed file, which a stream applies one by one; null in refresh runs.
 LOG_SCHEMA = (
     "table string, source_file string, version int, fills boolean, part string, "
-    "partitions int, written array<int>, schema string"
+    "partitions int, written array<int>, schema string, added boolean"
 )
 VERSION = "state_version"
 PARTITION = "key_partition"
 # A new state gets one partition for so many snapshot rows, unless the caller sets their number.
 PARTITION_ROWS = 100_000
 MOST_PARTITIONS = 4096
+MOST_LAYERS = 12
 _ORDER, _WIN, _WKEY = "_state_order", "_state_winner", "_state_key"
 
 
@@ -61,9 +65,12 @@ class TableState:
     applied: set[str] = field(default_factory=set)
     fills: bool = False
     parts: set[str] = field(default_factory=set)
-    # Number of partitions (0: not yet decided), and the version that holds each one's rows.
+    # Number of partitions (0: not yet decided), the version that last wrote to each, and all that hold its rows.
     partitions: int = 0
     places: dict[int, int] = field(default_factory=dict)
+    layers: dict[int, list[int]] = field(default_factory=dict)
+    # Files that the first layers may hold rows of.
+    merged: set[str] = field(default_factory=set)
     schema: T.StructType | None = None
 
 
@@ -100,8 +107,13 @@ def table_states(log: list) -> dict[str, TableState]:
         s = states[r["table"]]
         s.version, s.partitions, s.schema = r["version"], r["partitions"], T.StructType.fromJson(json.loads(r["schema"]))
         s.places.update(dict.fromkeys(r["written"], r["version"]))
+        for partition in r["written"]:
+            below = s.layers.get(partition, []) if r["added"] else []
+            s.layers[partition] = [*(v for v in below if v != r["version"]), r["version"]]
         if r["source_file"] is not None:
             s.applied.add(r["source_file"])
+        if not r["added"]:
+            s.merged |= s.applied
         if r["part"] is not None:
             s.parts.add(r["part"])
         s.fills = s.fills or r["fills"]
@@ -112,12 +124,15 @@ def key_partition(key: Column, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
-def state_rows(spark: SparkSession, state_dir: str, state: TableState, only: set[int] | None = None) -> DataFrame:
-    """The kept rows with their action and file, of all partitions or of some; one scan that skips the others."""
+def stored_rows(
+    spark: SparkSession, state_dir: str, state: TableState, only: set[int] | None = None, layers: slice = slice(None)
+) -> DataFrame:
+    """Rows in some or all layers, also those that later ones replace; one scan that skips other partitions."""
     chosen: dict[int, list[int]] = {}
-    for partition, version in state.places.items():
+    for partition, versions in state.layers.items():
         if only is None or partition in only:
-            chosen.setdefault(version, []).append(partition)
+            for version in versions[layers]:
+                chosen.setdefault(version, []).append(partition)
     if not chosen:
         return spark.createDataFrame([], state.schema)
     schema = T.StructType([*state.schema.fields, T.StructField(VERSION, T.IntegerType()), T.StructField(PARTITION, T.IntegerType())])
@@ -129,6 +144,26 @@ def state_rows(spark: SparkSession, state_dir: str, state: TableState, only: set
     return rows.where(held).drop(VERSION, PARTITION)
 
 
+def state_rows(
+    spark: SparkSession,
+    state_dir: str,
+    state: TableState,
+    only: set[int] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The rows that decide their keys, with their action and file, of all partitions or of some.
+
+    ``prepare`` may replace values other than the key, the action and the file
+    by shorter ones, before layers are merged and so shuffled.
+    """
+    first = prepare(stored_rows(spark, state_dir, state, only, slice(1)))
+    if all(len(v) == 1 for p, v in state.layers.items() if only is None or p in only):
+        return first
+    added, spec = prepare(stored_rows(spark, state_dir, state, only, slice(1, None))), TABLES[state.table]
+    summary = summarize_changes(added, spec)
+    return merge_rows(first, added, spec, summary, state.merged) if summary.rows else first
+
+
 def as_table(rows: DataFrame, spec: TableSpec, fill: bool) -> DataFrame:
     """The table that kept rows stand for, with the ``Unknown`` fill if it is due."""
     table = rows.where(~F.col(ACTION).eqNullSafe(DELETE)).drop(ACTION, SOURCE_FILE)
@@ -170,10 +205,20 @@ def merge_rows(old: DataFrame, changes: DataFrame, spec: TableSpec, summary: Cha
     return aligned(kept).unionByName(aligned(brought))
 
 
+def added_rows(changes: DataFrame, schema: T.StructType, summary: ChangeSummary) -> DataFrame:
+    """Change rows as a layer over kept rows of ``schema``, to which they may bring new columns."""
+    rows = normalized(changes).withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, F.lit("")))
+    types = {f.name: f.dataType for f in [*rows.schema.fields, *schema.fields]}
+    kept = [n for n in schema.names if n not in (ACTION, SOURCE_FILE)]
+    new = [n for n in rows.columns if n not in schema.names] if summary.fills else []
+    names = [*kept, *new, ACTION, SOURCE_FILE]
+    return rows.select(*((F.col(n) if n in rows.columns else F.lit(None)).cast(types[n]).alias(n) for n in names))
+
+
 def write_rows(rows: DataFrame, spec: TableSpec, state_dir: str, version: int, partitions: int) -> None:
     """Store a version, each partition in files of moderate size."""
     placed = rows.withColumn(PARTITION, key_partition(F.col(spec.key), partitions)).hint("rebalance", F.col(PARTITION))
-    placed.write.mode("overwrite").partitionBy(PARTITION).parquet(version_path(state_dir, spec.name, version))
+    placed.write.mode("overwrite").option("compression", "zstd").partitionBy(PARTITION).parquet(version_path(state_dir, spec.name, version))
 
 
 def apply_changes(
@@ -191,18 +236,21 @@ def apply_changes(
     The first version takes ``snapshot`` as its start. ``parts`` lists
     (source file, landed path) where files come in parts.
     """
-    version, partitions = state.version + 1, state.partitions
+    version, partitions, added = state.version + 1, state.partitions, False
     if state.version < 0:
         partitions = partitions or min(1 + snapshot.count() // PARTITION_ROWS, MOST_PARTITIONS)
-        old, touched = from_snapshot(snapshot), set(range(partitions))
+        rows, touched = from_snapshot(snapshot), set(range(partitions))
     else:
         found = changes.select(key_partition(F.col(spec.key), partitions).alias("p")).distinct().collect()
         touched = {r["p"] for r in found}
-        old = state_rows(spark, state_dir, state, touched)
-    rows = merge_rows(old, changes, spec, summary, state.applied) if summary.rows else old
+        added = all(len(state.layers.get(p, [])) < MOST_LAYERS for p in touched)
+        rows = added_rows(changes, state.schema, summary) if added else state_rows(spark, state_dir, state, touched)
+    if summary.rows and not added:
+        rows = merge_rows(rows, changes, spec, summary, state.applied)
     write_rows(rows, spec, state_dir, version, partitions)
     about = {
         "table": spec.name, "version": version, "partitions": partitions, "written": sorted(touched), "schema": rows.schema.json(),
+        "added": added,
     }
     files = parts if parts is not None else [(f, None) for f in summary.files]
     filling = {f or "" for f in summary.filling_files}

@@ -152,6 +152,26 @@ def test_a_small_file_rewrites_few_partitions(spark):
     assert rows(as_table(state_rows(spark, folder, state), CONTACT_CENTERS, state.fills)) == Counter()
 
 
+def test_a_file_is_stored_as_a_layer_until_there_are_many(spark, monkeypatch):
+    folder = f"{new_run_folder(spark, 'layer-test')}/state"
+    snapshots = {t: spark.createDataFrame([], TABLES[t].schema) for t in TABLES}
+    logs = {t: spark.createDataFrame([], TABLES[t].schema.add("action", "string").add("source_file", "string")) for t in TABLES}
+    snapshots["contact_centers"] = spark.createDataFrame(SNAPSHOT, SNAP)
+    merge_new_files(spark, snapshots, logs, folder, partitions=1)
+    stored = []
+    monkeypatch.setattr("starmend.plans.state.MOST_LAYERS", 3)
+    # The first file comes last, after the others have been merged.
+    for arrived in (FILES[1:2], FILES[1:], [*FILES[1:], "contact_centers_z.csv"], [*FILES, "contact_centers_z.csv"]):
+        made = [*CHANGE_ROWS, ("C5", "five", None, "add", "contact_centers_z.csv")]
+        logs["contact_centers"] = spark.createDataFrame([r for r in made if r[4] in arrived], CHANGES)
+        state = merge_new_files(spark, snapshots, logs, folder)["contact_centers"]
+        stored.append(spark.read.parquet(version_path(folder, "contact_centers", state.version)).count())
+        got = rows(as_table(state_rows(spark, folder, state), CONTACT_CENTERS, state.fills))
+        assert got == rows(replay(snapshots["contact_centers"], logs["contact_centers"], CONTACT_CENTERS))
+    # Two changes, three changes, all seven kept rows, two changes.
+    assert stored == [2, 3, 7, 2]
+
+
 @given(st.lists(st.tuples(st.sampled_from(["C1", "C2", None]), st.sampled_from(["add", "update", "delete"]), st.integers(0, 3)), min_size=1, max_size=9), st.randoms())
 @settings(max_examples=12, deadline=None)
 def test_parts_merged_in_any_order_equal_one_replay(spark, changes, order):
