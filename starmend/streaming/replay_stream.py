@@ -7,8 +7,8 @@ the stream watches the landing folder itself; each Parquet file there is then
 applied on its own, also if it is a part of a change file.
 
 Each micro-batch goes to ``foreachBatch``, which merges its rows into the kept
-state (:mod:`starmend.plans.state`) and so rewrites only the partitions that
-hold keys of the batch. Files already in the applied-files log are skipped, so
+state (:mod:`starmend.plans.state`), which adds them to the partitions that
+hold their keys. Files already in the applied-files log are skipped, so
 a micro-batch replayed after a restart applies nothing twice. Files may come in
 any order: the state equals one replay over all that has landed. An invalid
 action raises inside the batch, which stops the query with the error naming the
@@ -42,6 +42,7 @@ from starmend.plans.state import (
     from_snapshot,
     read_log,
     state_rows,
+    stored_rows,
     table_states,
 )
 from starmend.schema import ACTION, INTERACTIONS, SOURCE_FILE, TableSpec
@@ -68,6 +69,11 @@ def _end_month() -> Column:
     return local_month(parse_utc(F.col("interaction_end")))
 
 
+def _with_months(rows: DataFrame) -> DataFrame:
+    """``rows`` with the reporting month in place of the end time."""
+    return rows.withColumn("interaction_end", _end_month())
+
+
 class ChangeStream:
     """Keeps one table's replayed state (and optionally the support report) current."""
 
@@ -95,14 +101,10 @@ class ChangeStream:
     def state(self) -> TableState:
         return table_states(read_log(self.spark, self.state_dir))[self.spec.name]
 
-    def _table(self, state: TableState, only: set[int] | None = None) -> DataFrame:
-        """The table in a state, filled where it is due; ``only`` limits it to some partitions."""
-        return as_table(state_rows(self.spark, self.state_dir, state, only), self.spec, state.fills)
-
     def current(self) -> DataFrame:
         """The table after every applied file, with the fill applied where it is due."""
         state = self.state()
-        return self.snapshot if state.version < 0 else self._table(state)
+        return self.snapshot if state.version < 0 else as_table(state_rows(self.spark, self.state_dir, state), self.spec, state.fills)
 
     # --- report ---------------------------------------------------------------------
 
@@ -113,35 +115,36 @@ class ChangeStream:
         return f"{self.state_dir}/restatements/v{version:06d}"
 
     def _report_of(self, fact: DataFrame) -> DataFrame:
+        """The report on rows from :func:`_with_months`."""
         d = self.dimensions
         if self._dimension_sizes is None:
             # The dimensions do not change while the stream runs: size them once.
             self._dimension_sizes = measured_bytes_many(d)
         repaired = repair_fact(fact, d["agents"], d["contact_centers"], d["service_categories"], self._dimension_sizes)
-        return support_report(repaired, d["contact_centers"], d["service_categories"], month=_end_month())
+        return support_report(repaired, d["contact_centers"], d["service_categories"], month=F.col("interaction_end"))
 
     def _restated_months(self, old: TableState, new: TableState, changes: DataFrame) -> list:
-        """Months that rows with changed keys were counted in, or are now."""
+        """Months that rows with changed keys were counted in, or are now; others, where such rows were before, may be among them."""
         keys = changes.select(F.col(self.spec.key).alias("_tk")).distinct()
         touched = {p for p, version in new.places.items() if version == new.version}
-        before = self._table(old, touched)
+        # All that is stored of these keys, so that nothing has to be merged for it.
+        before = stored_rows(self.spark, self.state_dir, old, touched).select(self.spec.key, _end_month().alias("month"))
         was = before.join(keys, matches_key(before, self.spec.key, "_tk"), "left_semi")
         # The new rows of touched keys are among the adds and updates, so their
         # months cover every month that the file can add rows to.
-        brought = changes.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE))
-        months = (rows.select(_end_month().alias("month")) for rows in (was, brought))
-        return [r["month"] for r in next(months).unionByName(next(months)).distinct().collect()]
+        brought = changes.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE)).select(_end_month().alias("month"))
+        return [r["month"] for r in was.select("month").unionByName(brought).distinct().collect()]
 
     def _write_report(self, old: TableState | None, new: TableState, changes: DataFrame | None) -> None:
         """Store the report of a state that is not committed yet, and what it restates."""
-        fact = self._table(new)
+        fact = as_table(state_rows(self.spark, self.state_dir, new, prepare=_with_months), self.spec, new.fills)
         before = None if old is None else self.spark.read.parquet(self._report_path(old.version))
         if before is None or old.fills != new.fills:
             report = self._report_of(fact)
         else:
             months = self._restated_months(old, new, changes)
             # Only rows of these months are repaired and counted again.
-            fresh = self._report_of(fact.where(_in_months(_end_month(), months)))
+            fresh = self._report_of(fact.where(_in_months(F.col("interaction_end"), months)))
             report = before.where(~_in_months(F.col("month"), months)).unionByName(fresh)
         report.write.mode("overwrite").parquet(self._report_path(new.version))
         stored = self.spark.read.parquet(self._report_path(new.version))
