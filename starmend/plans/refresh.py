@@ -174,11 +174,13 @@ def publish_star(
     fmt: str = "parquet",
     bad_times: str = "null",
     unknown_typed: bool = False,
+    compression: str | None = None,
 ) -> dict[str, DataFrame]:
     """Write the four final tables and return them as read back from storage.
 
     With ``unknown_typed``, tables whose replay filled null text with ``Unknown``
     show missing numbers, dates and times that way too; only CSV can hold that.
+    ``compression`` is passed to :func:`~starmend.sources.files.publish`.
 
     The dimensions are written first and sized from what was written, so the
     fact's repair joins read stored tables instead of replaying them again.
@@ -192,9 +194,10 @@ def publish_star(
     final = {}
     for spec in DIMENSIONS:
         path = final_path(out_dir, spec.name)
-        publish(exported(replayed.tables[spec.name], spec.name), path, fmt)
+        publish(exported(replayed.tables[spec.name], spec.name), path, fmt, compression)
         final[spec.name] = _read_final(spark, out_dir, spec, fmt)
-    sizes = replayed.sizes or measured_bytes_many({d.name: final[d.name] for d in DIMENSIONS})
+    # The repair needs no more of a dimension than its keys.
+    sizes = replayed.sizes or measured_bytes_many({d.name: final[d.name].select(d.key) for d in DIMENSIONS})
     fact = localize_fact(
         repair_fact(
             replayed.tables[INTERACTIONS.name],
@@ -206,7 +209,7 @@ def publish_star(
         bad_times,
     )
     path = final_path(out_dir, INTERACTIONS.name)
-    publish(exported(fact, INTERACTIONS.name), path, fmt)
+    publish(exported(fact, INTERACTIONS.name), path, fmt, compression)
     final[INTERACTIONS.name] = _read_final(spark, out_dir, INTERACTIONS, fmt)
     return final
 
@@ -219,14 +222,17 @@ def refresh(
     fmt: str = "parquet",
     months: str | frozenset[str] | None = None,
     bad_times: str = "null",
+    compression: str | None = None,
 ) -> dict[str, DataFrame]:
     """Replay, repair, localize and publish; returns the four published tables.
 
     ``months`` is a comma list of ``YYYYMM`` (a set, not a cutoff; empty means
-    every file); ``bad_times`` is passed to :func:`localize_fact`.
+    every file); ``bad_times`` is passed to :func:`localize_fact` and
+    ``compression`` to :func:`publish_star`.
     """
     check_format(fmt)
-    return publish_star(spark, replay_all(snapshots, changes, months, measure=False), out_dir, fmt, bad_times)
+    replayed = replay_all(snapshots, changes, months, measure=False)
+    return publish_star(spark, replayed, out_dir, fmt, bad_times, compression=compression)
 
 
 def refresh_folder(
@@ -238,6 +244,7 @@ def refresh_folder(
     bad_times: str = "null",
     nulls: Collection[str] = NULL_SPELLINGS,
     unknown_typed: bool = False,
+    compression: str | None = None,
 ) -> dict[str, DataFrame]:
     """Refresh from a folder of CSV files: ``initial/<table>.csv`` and ``delta/<table>_*.csv``.
 
@@ -246,7 +253,7 @@ def refresh_folder(
     column is kept when a file holding adds or updates brings it. Every action
     of every selected file is checked before anything is written. ``nulls`` are
     the texts that stand for a missing value, besides the empty one;
-    ``unknown_typed`` is passed to :func:`publish_star`.
+    ``unknown_typed`` and ``compression`` are passed to :func:`publish_star`.
     """
     check_format(fmt)
     snapshots, files = load_star_csv(spark, data_dir, months, nulls)
@@ -257,7 +264,7 @@ def refresh_folder(
         n: replay(snapshots[n], files[n].rows, spec, summaries[n], columns=files[n].kept_columns(snapshots[n].columns, summaries[n]))
         for n, spec in TABLES.items()
     }
-    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt, bad_times, unknown_typed)
+    return publish_star(spark, Replayed(tables, summaries), out_dir, fmt, bad_times, unknown_typed, compression)
 
 
 def load_final(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:

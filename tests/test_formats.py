@@ -29,6 +29,16 @@ def test_round_trip(spark, fmt):
     assert Counter(tuple(r) for r in back.collect()) == Counter(TRICKY)
 
 
+@pytest.mark.parametrize("fmt, codec, ending", [("csv", "gzip", ".csv.gz"), ("json", "gzip", ".json.gz"), ("parquet", None, ".zstd.parquet")])
+def test_compressed_files_read_back(spark, fmt, codec, ending):
+    df = spark.createDataFrame(TRICKY, AGENTS.schema)
+    path = new_run_folder(spark, "fmt") + "/agents_final"
+    publish(df, path, fmt, codec)
+    back = read_published(spark, path, fmt, AGENTS)
+    assert Counter(tuple(r) for r in back.collect()) == Counter(TRICKY)
+    assert all(name.endswith(ending) for name in back.inputFiles())
+
+
 def test_unknown_format_fails_before_writing(spark):
     with pytest.raises(ValueError):
         check_format("xlsx")
