@@ -596,7 +596,7 @@ def malformed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_as(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
     snapshots, changes = load_star(spark, data_dir)
     out = new_run_folder(spark, f"publish-{fmt}")
-    refresh(spark, snapshots, changes, out, fmt)
+    refresh(spark, snapshots, changes, out, fmt, compression="gzip" if fmt == "json" else None)
     return read_published(spark, final_path(out, "interactions"), fmt, INTERACTIONS, typed=fmt != "csv")
 
 
@@ -606,7 +606,7 @@ def publish_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_tables_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four final tables as JSON Lines; the final fact read back typed."""
+    """Publish the four final tables as gzipped JSON Lines; the final fact read back typed."""
     return _publish_as(spark, data_dir, "json")
 
 
@@ -627,7 +627,7 @@ def report_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_folder(spark, "round-trip")
     stored = {}
     for name, df in replayed.tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/replayed/{name}")
+        publish(df, f"{out}/replayed/{name}")
         stored[name] = spark.read.parquet(f"{out}/replayed/{name}")
     replayed = Replayed(stored, replayed.summaries)
     reports = []

@@ -54,3 +54,7 @@ def test_no_change_files_means_no_fill(spark, star):
     assert final["I3"]["interaction_end"] is None and final["I3"]["agent_resolution_timestamp"] is None
     months = {r["interaction_id"]: (r["month"], r["utc_month"]) for r in Q.month_bucket(spark, star).collect()}
     assert months == {"I1": ("2025-11", "2025-11"), "I2": ("2026-03", "2026-03"), "I3": (None, None)}
+
+
+def test_text_tables_are_compressed(spark, star):
+    assert all(name.endswith(".json.gz") for name in Q.publish_tables_json(spark, star).inputFiles())
