@@ -596,12 +596,12 @@ def malformed_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish_as(spark: SparkSession, data_dir: str, fmt: str) -> DataFrame:
     snapshots, changes = load_star(spark, data_dir)
     out = new_run_folder(spark, f"publish-{fmt}")
-    refresh(spark, snapshots, changes, out, fmt, compression="gzip" if fmt == "json" else None)
+    refresh(spark, snapshots, changes, out, fmt, compression=None if fmt == "parquet" else "gzip")
     return read_published(spark, final_path(out, "interactions"), fmt, INTERACTIONS, typed=fmt != "csv")
 
 
 def publish_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the four final tables as CSV; the final fact read back as text."""
+    """Publish the four final tables as gzipped CSV; the final fact read back as text."""
     return _publish_as(spark, data_dir, "csv")
 
 

@@ -58,3 +58,4 @@ def test_no_change_files_means_no_fill(spark, star):
 
 def test_text_tables_are_compressed(spark, star):
     assert all(name.endswith(".json.gz") for name in Q.publish_tables_json(spark, star).inputFiles())
+    assert all(name.endswith(".csv.gz") for name in Q.publish_tables_csv(spark, star).inputFiles())
