@@ -632,7 +632,7 @@ def report_format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     replayed = Replayed(stored, replayed.summaries)
     reports = []
     for fmt in ("csv", "json", "parquet"):
-        publish_star(spark, replayed, f"{out}/{fmt}/final", fmt)
+        publish_star(spark, replayed, f"{out}/{fmt}/final", fmt, compression=None if fmt == "parquet" else "gzip")
         report = build_report(spark, f"{out}/{fmt}/final", f"{out}/{fmt}/report", fmt)
         reports.append(report.select(F.lit(fmt).alias("format"), "*"))
     return _union(reports)

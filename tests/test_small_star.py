@@ -59,3 +59,12 @@ def test_no_change_files_means_no_fill(spark, star):
 def test_text_tables_are_compressed(spark, star):
     assert all(name.endswith(".json.gz") for name in Q.publish_tables_json(spark, star).inputFiles())
     assert all(name.endswith(".csv.gz") for name in Q.publish_tables_csv(spark, star).inputFiles())
+
+
+def test_round_trip_publishes_compressed_text(spark, star, monkeypatch):
+    used = {}
+    publish_star = Q.publish_star
+    monkeypatch.setattr(Q, "publish_star", lambda s, r, out, fmt, **more: used.update({fmt: publish_star(s, r, out, fmt, **more)}))
+    assert Q.report_format_round_trip(spark, star).count() > 0
+    endings = {fmt: {name.rsplit("/", 1)[-1].split(".", 1)[1] for name in tables["interactions"].inputFiles()} for fmt, tables in used.items()}
+    assert endings == {"csv": {"csv.gz"}, "json": {"json.gz"}, "parquet": {"zstd.parquet"}}
