@@ -37,7 +37,7 @@ def merge_new_files(
     """Apply every change file not yet in the log to the kept state; returns the new states.
 
     ``partitions`` is the number of partitions that each table is kept in from
-    the first run on; 0 lets the size of its snapshot decide.
+    the first run on; 0 means one.
     """
     check_inputs(snapshots, changes)
     states = table_states(read_log(spark, state_dir))

@@ -13,7 +13,10 @@ Folder layout::
 
 A merge adds the rows of the new files to the partitions that hold their keys,
 as a further layer; readers keep the rows that decide each key. A partition with
-MOST_LAYERS layers is written anew instead, as one. The log says which partitions
+MOST_LAYERS layers is written anew instead, as one. A table has one partition
+unless the caller asks for more: its rows are then stored where they are read,
+while several partitions need a shuffle for each layer, which pays where the
+files are small and each one touches few of the partitions. The log says which partitions
 each version wrote. It is appended to last, which commits the version: what a run
 leaves behind that dies before is not referred to, and the next run replaces it.
 """
@@ -49,11 +52,8 @@ LOG_SCHEMA = (
 )
 VERSION = "state_version"
 PARTITION = "key_partition"
-# A new state gets one partition for so many snapshot rows, unless the caller sets their number.
-PARTITION_ROWS = 100_000
-MOST_PARTITIONS = 4096
 MOST_LAYERS = 12
-_ORDER, _WIN, _WKEY = "_state_order", "_state_winner", "_state_key"
+_ORDER, _WIN, _WKEY, _NEW = "_state_order", "_state_winner", "_state_key", "_state_new"
 
 
 @dataclass
@@ -182,27 +182,30 @@ def merge_rows(old: DataFrame, changes: DataFrame, spec: TableSpec, summary: Cha
     key, names = spec.key, output_columns(old.drop(ACTION, SOURCE_FILE), changes, summary)
     files = sorted(applied | set(summary.files))
 
+    types = {f.name: f.dataType for f in [*changes.schema.fields, *old.schema.fields]}
+    names = [*names, ACTION, SOURCE_FILE]
+
     def ordered(rows: DataFrame) -> DataFrame:
         # Snapshot rows have no action and come before any change.
         return rows.withColumn(_ORDER, F.coalesce(replay_order(files), F.lit(-4)))
 
-    new = normalized(changes).withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, F.lit("")))
-    new, old = ordered(new), ordered(old)
+    def aligned(rows: DataFrame, new: bool) -> DataFrame:
+        columns = ((F.col(n) if n in rows.columns else F.lit(None)).cast(types[n]).alias(n) for n in names)
+        return rows.select(*columns, _ORDER, F.lit(new).alias(_NEW))
+
+    new = ordered(normalized(changes).withColumn(SOURCE_FILE, F.coalesce(SOURCE_FILE, F.lit(""))))
+    old = ordered(old)
     winners = find_winners(new, key, summary, _ORDER, _WKEY, _WIN)
-    kept = old.join(winners, matches_key(old, key, _WKEY), "left").where(F.col(_WIN).isNull() | (F.col(_ORDER) >= F.col(_WIN)))
-    brought = new.join(winners, matches_key(new, key, _WKEY)).where(F.col(_ORDER) == F.col(_WIN)).drop(_WKEY, _WIN)
+    brought = aligned(new, True)
     if applied and summary.files[0] <= max(applied):
         # A new file comes before an applied one, which wins where both touch a key.
         beaten = old.join(winners, matches_key(old, key, _WKEY)).where(F.col(_ORDER) > F.col(_WIN))
         beaten = beaten.select(F.col(key).alias("_beaten")).distinct()
         brought = brought.join(beaten, matches_key(brought, key, "_beaten"), "left_anti")
-    types = {f.name: f.dataType for f in [*changes.schema.fields, *old.schema.fields]}
-    names = [*names, ACTION, SOURCE_FILE]
-
-    def aligned(rows: DataFrame) -> DataFrame:
-        return rows.select(*((F.col(n) if n in rows.columns else F.lit(None)).cast(types[n]).alias(n) for n in names))
-
-    return aligned(kept).unionByName(aligned(brought))
+    # Kept and new rows meet the winners in one join, so that these are shuffled once.
+    rows = aligned(old, False).unionByName(brought)
+    decides = F.when(F.col(_NEW), F.col(_ORDER) == F.col(_WIN)).otherwise(F.col(_WIN).isNull() | (F.col(_ORDER) >= F.col(_WIN)))
+    return rows.join(winners, matches_key(rows, key, _WKEY), "left").where(decides).select(*names)
 
 
 def added_rows(changes: DataFrame, schema: T.StructType, summary: ChangeSummary) -> DataFrame:
@@ -216,8 +219,11 @@ def added_rows(changes: DataFrame, schema: T.StructType, summary: ChangeSummary)
 
 
 def write_rows(rows: DataFrame, spec: TableSpec, state_dir: str, version: int, partitions: int) -> None:
-    """Store a version, each partition in files of moderate size."""
-    placed = rows.withColumn(PARTITION, key_partition(F.col(spec.key), partitions)).hint("rebalance", F.col(PARTITION))
+    """Store a version: as it comes if there is one partition, else each partition in files of moderate size."""
+    if partitions == 1:
+        placed = rows.withColumn(PARTITION, F.lit(0))
+    else:
+        placed = rows.withColumn(PARTITION, key_partition(F.col(spec.key), partitions)).hint("rebalance", F.col(PARTITION))
     placed.write.mode("overwrite").option("compression", "zstd").partitionBy(PARTITION).parquet(version_path(state_dir, spec.name, version))
 
 
@@ -238,7 +244,7 @@ def apply_changes(
     """
     version, partitions, added = state.version + 1, state.partitions, False
     if state.version < 0:
-        partitions = partitions or min(1 + snapshot.count() // PARTITION_ROWS, MOST_PARTITIONS)
+        partitions = partitions or 1
         rows, touched = from_snapshot(snapshot), set(range(partitions))
     else:
         found = changes.select(key_partition(F.col(spec.key), partitions).alias("p")).distinct().collect()

@@ -24,6 +24,8 @@ once. What each file restated in the report is stored with it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,10 +103,15 @@ class ChangeStream:
     def state(self) -> TableState:
         return table_states(read_log(self.spark, self.state_dir))[self.spec.name]
 
-    def current(self) -> DataFrame:
-        """The table after every applied file, with the fill applied where it is due."""
+    def current(self, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table after every applied file, with the fill applied where it is due.
+
+        ``prepare`` may shorten values before files are merged, as in :func:`~starmend.plans.state.state_rows`.
+        """
         state = self.state()
-        return self.snapshot if state.version < 0 else as_table(state_rows(self.spark, self.state_dir, state), self.spec, state.fills)
+        if state.version < 0:
+            return prepare(self.snapshot)
+        return as_table(state_rows(self.spark, self.state_dir, state, prepare=prepare), self.spec, state.fills)
 
     # --- report ---------------------------------------------------------------------
 

@@ -203,3 +203,15 @@ def test_an_announced_file_in_three_parts_is_applied_once(spark, tmp_path):
         announce(spark, f"{run}/arrivals", f"{run}/landing/{f}")
     s.start(f"{run}/arrivals", f"{run}/ckpt", schema, announced=True).awaitTermination()
     assert s.state().version == 3 and rows(s.current()) == expected(spark)
+
+
+def test_a_table_in_one_partition_is_stored_without_a_shuffle(spark):
+    folder = f"{new_run_folder(spark, 'one-partition')}/state"
+    made = spark.range(600).selectExpr("concat('C', id) as contact_center_id", "'x' as contact_center_name", "'y' as location")
+    stream = ChangeStream(spark, made.repartition(3), folder, CONTACT_CENTERS)
+    stream.initialize()
+    # The three parts of the snapshot stay apart; a shuffle would make one small file of them.
+    stored = version_path(folder.removeprefix("file:"), CONTACT_CENTERS.name, 0)
+    assert [n for n in os.listdir(stored) if n.startswith("key")] == ["key_partition=0"]
+    assert len([n for n in os.listdir(f"{stored}/key_partition=0") if n.endswith(".parquet")]) == 3
+    assert stream.current().count() == 600
