@@ -33,9 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from starmend.functions.actions import ADD, UPDATE, normalize_action
 from starmend.functions.times import local_month, parse_utc
 from starmend.operators.changes import matches_key, summarize_changes
+from starmend.operators.integrity import repair_foreign_keys
 from starmend.operators.reporting import report_restatements, sort_report, support_report
 from starmend.operators.sizing import measured_bytes_many
-from starmend.plans.refresh import repair_fact
+from starmend.plans.refresh import fact_references
 from starmend.plans.state import (
     TableState,
     append_log,
@@ -47,7 +48,7 @@ from starmend.plans.state import (
     stored_rows,
     table_states,
 )
-from starmend.schema import ACTION, INTERACTIONS, SOURCE_FILE, TableSpec
+from starmend.schema import ACTION, AGENTS, CONTACT_CENTERS, INTERACTIONS, SERVICE_CATEGORIES, SOURCE_FILE, TableSpec
 from starmend.sources.files import publish
 
 LANDED = "_landed_file"
@@ -125,22 +126,27 @@ class ChangeStream:
         """The report on rows from :func:`_with_months`."""
         d = self.dimensions
         if self._dimension_sizes is None:
-            # The dimensions do not change while the stream runs: size them once.
-            self._dimension_sizes = measured_bytes_many(d)
-        repaired = repair_fact(fact, d["agents"], d["contact_centers"], d["service_categories"], self._dimension_sizes)
+            # The dimensions do not change while the stream runs: size their keys once.
+            self._dimension_sizes = measured_bytes_many({s.name: d[s.name].select(s.key) for s in (CONTACT_CENTERS, SERVICE_CATEGORIES)})
+        references = fact_references(d["agents"], d["contact_centers"], d["service_categories"], self._dimension_sizes)
+        # The report does not tell agents apart, so they need no repair.
+        repaired = repair_foreign_keys(fact, [r for r in references if r[0] != AGENTS.key])
         return support_report(repaired, d["contact_centers"], d["service_categories"], month=F.col("interaction_end"))
 
     def _restated_months(self, old: TableState, new: TableState, changes: DataFrame) -> list:
         """Months that rows with changed keys were counted in, or are now; others, where such rows were before, may be among them."""
+        # The new rows of touched keys are among the adds and updates, so their
+        # months cover every month that the file can add rows to.
+        brought = changes.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE)).select(_end_month().alias("month"))
+        months = [r["month"] for r in brought.distinct().collect()]
         keys = changes.select(F.col(self.spec.key).alias("_tk")).distinct()
         touched = {p for p, version in new.places.items() if version == new.version}
-        # All that is stored of these keys, so that nothing has to be merged for it.
+        # All that is stored of these keys, so that nothing has to be merged for
+        # it. Only rows of further months have to meet the keys.
         before = stored_rows(self.spark, self.state_dir, old, touched).select(self.spec.key, _end_month().alias("month"))
+        before = before.where(~_in_months(F.col("month"), months))
         was = before.join(keys, matches_key(before, self.spec.key, "_tk"), "left_semi")
-        # The new rows of touched keys are among the adds and updates, so their
-        # months cover every month that the file can add rows to.
-        brought = changes.where(normalize_action(F.col(ACTION)).isin(ADD, UPDATE)).select(_end_month().alias("month"))
-        return [r["month"] for r in was.select("month").unionByName(brought).distinct().collect()]
+        return months + [r["month"] for r in was.select("month").distinct().collect()]
 
     def _write_report(self, old: TableState | None, new: TableState, changes: DataFrame | None) -> None:
         """Store the report of a state that is not committed yet, and what it restates."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from starmend.operators.reporting import report_restatements
 from starmend.schema import REPORT_SCHEMA, TABLES
 from starmend.sources.locations import new_run_folder
@@ -67,3 +69,21 @@ def test_stream_stores_restatements_per_file(spark):
         ("f1", "2026-02", True, 1, 2, 2, 6.0),
         ("f2", "2026-01", False, 1, -1, -1, -6.0),
     ]
+
+
+def test_the_report_of_a_stream_does_not_read_agents(spark):
+    run = new_run_folder(spark, "report-dimensions")
+    unread = spark.range(1).select(F.raise_error(F.lit("agents were read")).cast("string").alias("agent_id"))
+    dimensions = {
+        "agents": unread,
+        "contact_centers": spark.createDataFrame([("C1", "North", "X")], TABLES["contact_centers"].schema),
+        "service_categories": spark.createDataFrame([("K1", "Billing", "Finance")], TABLES["service_categories"].schema),
+    }
+    end = "2026-01-10T12:00:00Z"
+    calls = [(f"I{i}", end, "phone", "K1", "A1", center, end, end, end, 4.0, None) for i, center in enumerate(["C1", "C1", "C9"])]
+    stream = ChangeStream(spark, spark.createDataFrame(calls, TABLES["interactions"].schema), f"{run}/state", dimensions=dimensions)
+    stream.initialize()
+    assert [tuple(r) for r in stream.report().collect()] == [
+        ("2026-01", "North", "Finance", 2, 2, 8.0),
+        ("2026-01", None, "Finance", 1, 1, 4.0),
+    ]
