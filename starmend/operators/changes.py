@@ -216,7 +216,9 @@ def find_winners(changes: DataFrame, key: str, summary: ChangeSummary, order: st
     # Too big to broadcast: several joins read the winners, so they are
     # materialized once in the shared checkpoint folder, which also cuts
     # the lineage back to the change log and keeps their hash partitioning.
-    return winners.checkpoint(eager=True)
+    # The hint keeps the planner from broadcasting them all the same: it takes
+    # their size from compressed files, many times less than they need in memory.
+    return winners.checkpoint(eager=True).hint("merge")
 
 
 def replay(

@@ -16,9 +16,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starmend.functions.times import localize_text, parse_utc
-from starmend.operators.changes import UNKNOWN, ChangeSummary, replay, summarize_many
+from starmend.functions.times import local_label, localize_text, parse_utc
+from starmend.operators.changes import UNKNOWN, ChangeSummary, parse_time_columns, replay, summarize_many
 from starmend.operators.sizing import measured_bytes_many
 from starmend.operators.integrity import repair_foreign_keys
 from starmend.operators.reporting import sort_report, support_report
@@ -130,7 +131,8 @@ def localize_fact(fact: DataFrame, bad_times: str = "null") -> DataFrame:
     ``"null"`` (default) nulls only that value; ``"keep_column"`` leaves every
     column holding such a value as its original text; ``"raise"`` fails,
     naming the columns and counts. The last two run one aggregate job first.
-    Absent time columns are skipped.
+    Absent time columns are skipped. Columns may hold instants already
+    (:func:`shorter_times`).
     """
     if bad_times not in BAD_TIME_MODES:
         raise ValueError(f"bad_times must be one of {', '.join(BAD_TIME_MODES)}")
@@ -141,9 +143,10 @@ def localize_fact(fact: DataFrame, bad_times: str = "null") -> DataFrame:
             shown = ", ".join(f"{c} ({n} values)" for c, n in sorted(bad.items()))
             raise StarSchemaError(f"unreadable time values in interactions: {shown}")
         keep = set(bad)
+    instants = {f.name for f in fact.schema.fields if f.dataType == T.TimestampType()}
     return fact.select(
         *[
-            localize_text(F.col(c)).alias(c)
+            (local_label(F.col(c)) if c in instants else localize_text(F.col(c))).alias(c)
             if c in INTERACTIONS.time_columns and c not in keep
             else F.col(c)
             for c in fact.columns
@@ -151,6 +154,11 @@ def localize_fact(fact: DataFrame, bad_times: str = "null") -> DataFrame:
     )
 
 
+def shorter_times(fact: DataFrame, bad_times: str) -> DataFrame:
+    """Time text as instants, which take less room in the replay's shuffle, where ``bad_times`` needs no text."""
+    return parse_time_columns(fact, INTERACTIONS) if bad_times == "null" else fact
+
+
 def final_path(out_dir: str, table: str) -> str:
     return f"{out_dir.rstrip('/')}/{table}{FINAL_SUFFIX}"
 
@@ -231,6 +239,10 @@ def refresh(
     ``compression`` to :func:`publish_star`.
     """
     check_format(fmt)
+    fact = INTERACTIONS.name
+    snapshots = snapshots | {fact: shorter_times(snapshots[fact], bad_times)}
+    if fact in changes:
+        changes = changes | {fact: shorter_times(changes[fact], bad_times)}
     replayed = replay_all(snapshots, changes, months, measure=False)
     return publish_star(spark, replayed, out_dir, fmt, bad_times, compression=compression)
 
@@ -260,6 +272,9 @@ def refresh_folder(
     summaries = summarize_many({n: (files[n].rows, TABLES[n]) for n in TABLES})
     for s in summaries.values():
         s.raise_if_invalid()
+    fact = INTERACTIONS.name
+    snapshots[fact] = shorter_times(snapshots[fact], bad_times)
+    files[fact].rows = shorter_times(files[fact].rows, bad_times)
     tables = {
         n: replay(snapshots[n], files[n].rows, spec, summaries[n], columns=files[n].kept_columns(snapshots[n].columns, summaries[n]))
         for n, spec in TABLES.items()

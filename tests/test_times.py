@@ -96,3 +96,15 @@ def test_bad_time_modes(spark):
     assert kept == {"I1": ("2026-01-05 05:00:00-05:00", "tbd"), "I2": ("2026-01-06 05:00:00-05:00", "2026-01-06T10:00:00Z")}
     with pytest.raises(StarSchemaError, match="interaction_end"):
         localize_fact(df, "raise")
+
+
+def test_times_read_before_the_replay_give_the_same_labels(spark):
+    from starmend.plans.refresh import localize_fact, shorter_times
+
+    texts = ["2026-03-08T06:59:59Z", "2026-03-08 07:00:00", "2026-11-01T05:30:00+02:00", "2026-02-30T00:00:00Z", "soon", "", None]
+    df = spark.createDataFrame([(t, t) for t in texts], "interaction_id string, interaction_end string")
+    shorter = shorter_times(df, "null")
+    assert shorter.schema["interaction_end"].dataType.typeName() == "timestamp"
+    assert sorted(map(str, localize_fact(shorter).collect())) == sorted(map(str, localize_fact(df).collect()))
+    # Other modes need the text.
+    assert shorter_times(df, "keep_column").schema == df.schema
